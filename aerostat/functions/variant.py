@@ -57,14 +57,26 @@ def text(v, null_text: str = "None") -> Column:
     return F.coalesce(F.try_variant_get(_col(v), "$", "string"), F.lit(null_text))
 
 
-def _kind(v) -> Column:
-    return F.schema_of_variant(_col(v))
+def _as(v, spark_type: str) -> Column:
+    return F.try_variant_get(_col(v), "$", spark_type)
+
+
+def is_string(v) -> Column:
+    """True for JSON strings: only a string converts to binary."""
+    return _as(v, "binary").isNotNull()
 
 
 def is_number(v) -> Column:
-    """True for JSON numbers (integers, decimals and doubles)."""
-    k = _kind(v)
-    return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
+    """True for JSON numbers (integers, decimals and doubles), without building a schema.
+
+    Strings are excluded by ``is_string``.  Of the rest, only numbers and
+    booleans convert to float, and only numbers convert to a timestamp
+    (seconds since the epoch); a number too large for a timestamp is told
+    apart from a boolean by its magnitude.
+    """
+    v = _col(v)
+    f = _as(v, "double")
+    return ~is_string(v) & f.isNotNull() & (_as(v, "timestamp").isNotNull() | (F.abs(f) > 1.0e12))
 
 
 def integer_or_zero(v) -> Column:
@@ -74,11 +86,10 @@ def integer_or_zero(v) -> Column:
     strings, null, arrays, objects and absent values give 0.
     """
     v = _col(v)
-    castable = is_number(v) | (_kind(v) == "BOOLEAN")
-    return F.when(castable, F.coalesce(F.try_variant_get(v, "$", "bigint"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    return F.when(is_string(v), F.lit(0).cast("bigint")).otherwise(F.coalesce(_as(v, "bigint"), F.lit(0).cast("bigint")))
 
 
 def number_or_null(v, spark_type: str) -> Column:
     """A JSON number cast to ``spark_type``; NULL for anything that is not a number."""
     v = _col(v)
-    return F.when(is_number(v), F.try_variant_get(v, "$", spark_type))
+    return F.when(is_number(v), _as(v, spark_type))

@@ -60,23 +60,64 @@ FLIGHT_COLUMNS = (
 
 
 def trail_points_of(reply: Column) -> Column:
-    """The reply's trail as ``array<variant>``; empty when missing, null or not an array."""
-    return F.coalesce(
-        F.try_variant_get(reply, "$['trail']", "array<variant>"),
-        F.array().cast("array<variant>"),
-    )
+    """The reply's trail as ``array<variant>``; NULL when missing, null or not an array."""
+    return F.try_variant_get(reply, "$['trail']", "array<variant>")
+
+
+# The trail read straight from the reply text with a declared schema.  Every
+# key is read as double (a JSON integer, fraction or exponent alike) and cast
+# afterwards; strings, booleans, objects and arrays come back NULL, and quoted
+# "NaN"/"Infinity" are refused like any other string.
+_TRAIL_TEXT_SCHEMA = "struct<trail: array<struct<" + ", ".join(f"{k}: double" for k, _ in TRAIL_KEYS) + ">>>"
+_TRAIL_TEXT_OPTIONS = {"allowNonNumericNumbers": "false"}
+
+
+def trail_sources(reply: Column, payload: Column) -> list[Column]:
+    """The trail read two ways, as columns ``_trail_typed`` and ``_trail_loose``.
 
+    ``_trail_typed`` comes from the declared-schema JSON reader, one pass over
+    the text; it is NULL when an element is not an object (or there is no
+    array).  ``_trail_loose`` is the parsed reply, whose VARIANT trail is read
+    only for those rows.
+    """
+    typed = F.from_json(payload, _TRAIL_TEXT_SCHEMA, _TRAIL_TEXT_OPTIONS)["trail"]
+    return [typed.alias("_trail_typed"), reply.alias("_trail_loose")]
+
+
+def trail_arrays(df: DataFrame) -> DataFrame:
+    """Replace the two trail sources of ``df`` by the six ``trail_<key>`` arrays.
 
-def reply_columns(reply: Column) -> list[Column]:
-    """The typed flight columns read from one parsed reply."""
+    Kept as its own projection so each source is computed once per row and
+    shared by the six arrays.  A missing, null or non-array trail gives empty
+    arrays.
+    """
+    typed, loose = F.col("_trail_typed"), trail_points_of(F.col("_trail_loose"))
+    cols = []
+    for key, spark_type in TRAIL_KEYS:
+        empty = F.array().cast(f"array<{spark_type}>")
+        fast = F.transform(typed, _typed_reader(key, spark_type))
+        slow = F.transform(loose, _point_reader(key, spark_type))
+        cols.append(
+            F.when(typed.isNotNull(), fast).when(loose.isNotNull(), slow).otherwise(empty).alias(f"trail_{key}")
+        )
+    others = [c for c in df.columns if c not in ("_trail_typed", "_trail_loose")]
+    return df.select(*others, *cols)
+
+
+def reply_columns(reply: Column, payload: Column) -> list[Column]:
+    """The typed flight columns read from one parsed reply and its text (trail still as sources)."""
     cols = [V.text(V.field(reply, k)).alias(k) for k in REPLY_TEXT_KEYS]
     for group, leaf in TIME_DETAIL_LEAVES:
         node = F.try_variant_get(reply, f"$['time_details']['{group}']['{leaf}']", "variant")
         cols.append(V.integer_or_zero(node).alias(f"time_details_{group}_{leaf}"))
-    points = trail_points_of(reply)
-    for key, spark_type in TRAIL_KEYS:
-        cols.append(F.transform(points, _point_reader(key, spark_type)).alias(f"trail_{key}"))
-    return cols
+    return cols + trail_sources(reply, payload)
+
+
+def _typed_reader(key: str, spark_type: str):
+    def read(p: Column) -> Column:
+        return p[key] if spark_type == "double" else p[key].try_cast(spark_type)
+
+    return read
 
 
 def _point_reader(key: str, spark_type: str):
@@ -98,7 +139,7 @@ def clean_flight_records(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     never listed, produce no row.  Both sides are partitioned on the flight
     key, so the join reuses the partitioning of the reply pick.
     """
-    replies = chosen_replies(fetches, reply_columns).drop("fetched_at")
+    replies = chosen_replies(fetches, reply_columns, trail_arrays).drop("fetched_at")
     return replies.join(_listing_side(listing), FLIGHT_KEY, "inner").select(*FLIGHT_COLUMNS)
 
 
@@ -135,7 +176,7 @@ def time_details_long(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     The path joins the keys below ``time_details`` with '_'.
     """
 
-    def project(reply: Column) -> list[Column]:
+    def project(reply: Column, payload: Column) -> list[Column]:
         return [time_detail_leaves(reply).alias("_leaves")]
 
     listed = listing.select(*FLIGHT_KEY).distinct()

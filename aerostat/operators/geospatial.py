@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostat.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector_km
-from aerostat.operators.listing import AIRBORNE, KEY, distinct_rows
+from aerostat.operators.listing import KEY, airborne, distinct_rows
 from aerostat.operators.ranking import pick_per_group
 
 
@@ -54,7 +54,7 @@ def origin_destination_distance(listing: DataFrame, airports: DataFrame) -> Data
 def longest_od_route(listing: DataFrame, airports: DataFrame) -> DataFrame:
     """Per poll, the airborne flight whose airports are farthest apart (ties to the smallest id)."""
     rows = _with_airports(
-        listing.where(AIRBORNE).select(*KEY, "origin_airport_iata", "destination_airport_iata"), airports
+        listing.where(airborne()).select(*KEY, "origin_airport_iata", "destination_airport_iata"), airports
     ).withColumn("od_km", _od_km())
     return pick_per_group(
         rows, ["snapshot_id"], [-F.col("od_km"), F.col("flight_id")],
@@ -65,7 +65,7 @@ def longest_od_route(listing: DataFrame, airports: DataFrame) -> DataFrame:
 def flight_progress(listing: DataFrame, airports: DataFrame) -> DataFrame:
     """Per airborne listing row: route length, distance still to fly and fraction flown."""
     rows = _with_airports(
-        distinct_rows(listing.where(AIRBORNE)).select(
+        distinct_rows(listing.where(airborne())).select(
             *KEY, "latitude", "longitude", "origin_airport_iata", "destination_airport_iata"
         ),
         airports,
@@ -82,7 +82,7 @@ def flight_progress(listing: DataFrame, airports: DataFrame) -> DataFrame:
 
 def position_grid_density(listing: DataFrame) -> DataFrame:
     """Airborne positions per one-degree cell over the week: rows, flights and polls."""
-    rows = distinct_rows(listing.where(AIRBORNE))
+    rows = distinct_rows(listing.where(airborne()))
     return rows.groupBy(
         F.floor("latitude").cast("int").alias("cell_lat"), F.floor("longitude").cast("int").alias("cell_lng")
     ).agg(
@@ -157,7 +157,7 @@ def airborne_proximity_pairs(listing: DataFrame, max_km: float = 9.26, max_feet:
     side is copied to the 27 surrounding cells, so only nearby rows are ever
     compared and the output is exactly the close pairs.
     """
-    rows = distinct_rows(listing.where(AIRBORNE)).select(*KEY, "latitude", "longitude", "altitude")
+    rows = distinct_rows(listing.where(airborne())).select(*KEY, "latitude", "longitude", "altitude")
     a = _home_cell(rows, max_km).select(
         "snapshot_id", *CELL, F.col("flight_id").alias("flight_id_a"),
         F.col("latitude").alias("lat_a"), F.col("longitude").alias("lng_a"), F.col("altitude").alias("alt_a"),

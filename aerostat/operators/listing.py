@@ -17,7 +17,11 @@ from aerostat.functions.time import utc_day
 from aerostat.operators.ranking import global_top_n_with_ties, pick_per_group
 
 KEY = ["snapshot_id", "flight_id"]
-AIRBORNE = F.col("on_ground") == 0
+
+
+def airborne():
+    """Listing rows reported in the air."""
+    return F.col("on_ground") == 0
 
 
 def distinct_rows(listing: DataFrame) -> DataFrame:
@@ -25,17 +29,18 @@ def distinct_rows(listing: DataFrame) -> DataFrame:
     return listing.dropDuplicates(KEY)
 
 
-# Rules a listing row must satisfy, by name.
-LISTING_RULES = {
-    "lat_range": ~F.col("latitude").between(-90, 90),
-    "lng_range": ~F.col("longitude").between(-180, 180),
-    "on_ground_value": F.col("on_ground").isNull() | ~F.col("on_ground").isin(0, 1),
-    "speed_range": F.col("ground_speed").isNull() | ~F.col("ground_speed").between(0, 1000),
-    "heading_range": F.col("heading").isNull() | ~F.col("heading").between(0, 359),
-    "flight_id_format": F.col("flight_id").isNull() | ~F.col("flight_id").rlike("^[0-9a-f]{8}$"),
-    "lost_position": (F.col("latitude") == 0) & (F.col("longitude") == 0),
-    "duplicate_listing": F.col("_copies") > 1,
-}
+def listing_rules() -> dict:
+    """Rules a listing row must satisfy, by name: each maps to its "broken" test."""
+    return {
+        "lat_range": ~F.col("latitude").between(-90, 90),
+        "lng_range": ~F.col("longitude").between(-180, 180),
+        "on_ground_value": F.col("on_ground").isNull() | ~F.col("on_ground").isin(0, 1),
+        "speed_range": F.col("ground_speed").isNull() | ~F.col("ground_speed").between(0, 1000),
+        "heading_range": F.col("heading").isNull() | ~F.col("heading").between(0, 359),
+        "flight_id_format": F.col("flight_id").isNull() | ~F.col("flight_id").rlike("^[0-9a-f]{8}$"),
+        "lost_position": (F.col("latitude") == 0) & (F.col("longitude") == 0),
+        "duplicate_listing": F.col("_copies") > 1,
+    }
 
 
 def validate_listing_rows(listing: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def validate_listing_rows(listing: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in ("latitude", "longitude", "on_ground", "ground_speed", "heading")],
     )
     broken = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in LISTING_RULES.items()]),
+        F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in listing_rules().items()]),
         lambda r: r.isNotNull(),
     )
     return rows.select(*KEY, F.explode(broken).alias("rule"))
@@ -140,7 +145,7 @@ def flight_leg_summary(listing: DataFrame) -> DataFrame:
         F.min("polled_at").alias("first_seen"),
         F.max("polled_at").alias("last_seen"),
         F.count("*").alias("sightings"),
-        F.count(F.when(AIRBORNE, True)).alias("airborne_sightings"),
+        F.count(F.when(airborne(), True)).alias("airborne_sightings"),
         F.max("altitude").alias("max_altitude"),
         F.max("ground_speed").alias("max_ground_speed"),
         F.countDistinct(F.when(F.col("registration") != "N/A", F.col("registration"))).alias("registrations"),
@@ -177,7 +182,7 @@ def airline_daily_activity(listing: DataFrame) -> DataFrame:
     return rows.groupBy(utc_day("polled_at").alias("day"), "airline_icao").agg(
         F.countDistinct("flight_id").alias("flights"),
         F.count("*").alias("sightings"),
-        F.count(F.when(AIRBORNE, True)).alias("airborne_sightings"),
+        F.count(F.when(airborne(), True)).alias("airborne_sightings"),
     )
 
 
@@ -233,7 +238,7 @@ def aircraft_utilization(listing: DataFrame) -> DataFrame:
     rows = distinct_rows(listing.where(F.col("registration") != "N/A"))
     return rows.groupBy("registration").agg(
         F.countDistinct("flight_id").alias("flights"),
-        F.count(F.when(AIRBORNE, True)).alias("airborne_sightings"),
+        F.count(F.when(airborne(), True)).alias("airborne_sightings"),
         F.countDistinct("airline_icao").alias("airlines"),
         F.min("polled_at").alias("first_seen"),
         F.max("polled_at").alias("last_seen"),
@@ -242,7 +247,7 @@ def aircraft_utilization(listing: DataFrame) -> DataFrame:
 
 def cruise_altitude_by_type(listing: DataFrame) -> DataFrame:
     """Per aircraft type: flights, mean of their peak altitudes and the highest altitude."""
-    peaks = listing.where(AIRBORNE).groupBy("flight_id", "aircraft_code").agg(F.max("altitude").alias("_peak"))
+    peaks = listing.where(airborne()).groupBy("flight_id", "aircraft_code").agg(F.max("altitude").alias("_peak"))
     return peaks.groupBy("aircraft_code").agg(
         F.count("*").alias("flights"),
         F.avg("_peak").alias("avg_peak_altitude"),
@@ -253,7 +258,7 @@ def cruise_altitude_by_type(listing: DataFrame) -> DataFrame:
 def busiest_airline_week(listing: DataFrame) -> DataFrame:
     """Over the week, the known airline(s) with the most distinct airborne flights."""
     counts = (
-        listing.where(AIRBORNE & (F.col("airline_icao") != "N/A"))
+        listing.where(airborne() & (F.col("airline_icao") != "N/A"))
         .groupBy("airline_icao")
         .agg(F.countDistinct("flight_id").alias("flights"))
     )

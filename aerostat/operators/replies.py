@@ -50,20 +50,27 @@ def valid_replies(fetches: DataFrame) -> DataFrame:
     Parquet scan and failed requests are never parsed.
     """
     parsed = fetches.where(F.col("http_status") == 200).withColumn("reply", V.parse("payload"))
-    return parsed.where(V.is_json_object("payload", "reply")).drop("payload")
+    return parsed.where(V.is_json_object("payload", "reply"))
 
 
-def chosen_replies(fetches: DataFrame, project: Callable[[Column], list[Column]]) -> DataFrame:
+def chosen_replies(
+    fetches: DataFrame,
+    project: Callable[[Column, Column], list[Column]],
+    refine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The chosen valid reply per (snapshot_id, flight_id), shaped by ``project``.
 
-    ``project`` maps the parsed reply to the columns the caller needs; it runs
-    before the shuffle so bulky keys of the reply are never moved.  The
+    ``project`` maps the parsed reply and its text to the columns the caller needs; it runs
+    before the shuffle so bulky keys of the reply are never moved.  ``refine``
+    may reshape that projection further (still before the shuffle).  The
     per-key pick is a ``row_number() == 1`` window, which Spark plans with a
     partial group limit ahead of the exchange.
     """
     shaped = valid_replies(fetches).select(
-        "snapshot_id", "flight_id", "fetch_id", "fetched_at", *project(F.col("reply"))
+        "snapshot_id", "flight_id", "fetch_id", "fetched_at", *project(F.col("reply"), F.col("payload"))
     )
+    if refine is not None:
+        shaped = refine(shaped)
     w = Window.partitionBy(*FLIGHT_KEY).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
     return shaped.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 

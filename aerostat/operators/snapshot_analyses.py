@@ -17,11 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostat.functions.duck import continent_sql as _c
+from aerostat.functions.duck import haversine_sql as _hav
+from aerostat.functions.duck import known_sql as _k
 from aerostat.functions.geo import trail_length_km
 from aerostat.functions.text import continent, is_known, manufacturer
+from aerostat.operators.cleaning import CLEAN_FLIGHT_RECORDS_SQL as _FLIGHTS
 from aerostat.operators.ranking import one_per_group, pick_per_group, top_n_with_ties, winners
 
-ACTIVE = F.col("on_ground") == "0"
+
+def _active():
+    return F.col("on_ground") == "0"
 
 ROUTE_COLUMNS = (
     "snapshot_id", "flight_id", "airline_name", "aircraft_model", "origin_airport_name",
@@ -33,7 +39,7 @@ ROUTE_COLUMNS = (
 def busiest_airline(flights: DataFrame) -> DataFrame:
     """Per poll, the known airline with the most active flights (ties to the smallest code)."""
     counts = (
-        flights.where(ACTIVE & (F.col("airline_icao") != "N/A"))
+        flights.where(_active() & (F.col("airline_icao") != "N/A"))
         .groupBy("snapshot_id", "airline_icao")
         .count()
     )
@@ -43,7 +49,7 @@ def busiest_airline(flights: DataFrame) -> DataFrame:
 def continent_pair_airline_counts(flights: DataFrame) -> DataFrame:
     """Per poll, active flights of known airlines by origin and destination continent and airline."""
     return (
-        flights.where(ACTIVE & (F.col("airline_icao") != "N/A"))
+        flights.where(_active() & (F.col("airline_icao") != "N/A"))
         .groupBy(
             "snapshot_id",
             continent("origin_airport_timezone_name").alias("origin_airport_continent"),
@@ -56,7 +62,7 @@ def continent_pair_airline_counts(flights: DataFrame) -> DataFrame:
 
 def route_distances(flights: DataFrame) -> DataFrame:
     """Every active flight with the length of its recorded trail in km."""
-    return flights.where(ACTIVE).select(
+    return flights.where(_active()).select(
         *ROUTE_COLUMNS, trail_length_km("trail_lat", "trail_lng").alias("route_distance")
     )
 
@@ -132,7 +138,7 @@ def avg_speed_by_continent(flights: DataFrame) -> DataFrame:
 
     Speeds are text; ``try_cast`` skips non-numbers under any ANSI setting.
     """
-    return flights.where(ACTIVE).groupBy(
+    return flights.where(_active()).groupBy(
         "snapshot_id", continent("origin_airport_timezone_name").alias("origin_airport_continent")
     ).agg(F.avg(F.col("ground_speed").try_cast("double")).alias("avg_ground_speed"))
 
@@ -143,7 +149,7 @@ def regional_airline_leaders(flights: DataFrame) -> DataFrame:
     d = continent("destination_airport_timezone_name")
     counts = (
         flights.where(
-            ACTIVE
+            _active()
             & is_known("airline_icao")
             & is_known("origin_airport_timezone_name")
             & is_known("destination_airport_timezone_name")
@@ -158,7 +164,7 @@ def regional_airline_leaders(flights: DataFrame) -> DataFrame:
 def leading_manufacturer_active(flights: DataFrame) -> DataFrame:
     """Per poll, the manufacturer(s) with the most active flights of a known model."""
     counts = (
-        flights.where(ACTIVE & is_known("aircraft_model"))
+        flights.where(_active() & is_known("aircraft_model"))
         .groupBy("snapshot_id", manufacturer("aircraft_model").alias("aircraft_manufacturer"))
         .count()
     )
@@ -187,7 +193,7 @@ def top_models_by_registration_country(flights: DataFrame, airlines: DataFrame,
         "airline_icao", "registration_country"
     )
     counts = (
-        flights.where(ACTIVE & is_known("aircraft_model"))
+        flights.where(_active() & is_known("aircraft_model"))
         .join(countries, "airline_icao")
         .groupBy("snapshot_id", "registration_country", "aircraft_model")
         .count()
@@ -199,3 +205,141 @@ def greatest_airport_imbalance(flights: DataFrame) -> DataFrame:
     """Per poll, the known airport(s) with the largest |outbound - inbound|, of either sign."""
     flows = _airport_flows(flights, known_only=True).withColumn("_abs", F.abs("flights_inout_difference"))
     return winners(flows, ["snapshot_id"], "_abs").drop("_abs")
+
+
+# DuckDB statements of the analyses over the landed tables; tests compare them
+# with the DataFrame operators.
+
+_W = f"WITH flights AS ({_FLIGHTS})\n"
+_ACTIVE = "on_ground = '0'"
+
+BUSIEST_AIRLINE_SQL = _W + f"""
+SELECT snapshot_id, airline_icao, count FROM (
+  SELECT snapshot_id, airline_icao, count(*) AS count FROM flights
+  WHERE {_ACTIVE} AND airline_icao <> 'N/A' GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY count DESC, airline_icao) = 1
+"""
+
+CONTINENT_PAIR_AIRLINE_COUNTS_SQL = _W + f"""
+SELECT snapshot_id, {_c('origin_airport_timezone_name')} AS origin_airport_continent,
+       {_c('destination_airport_timezone_name')} AS destination_airport_continent, airline_icao, count(*) AS count
+FROM flights WHERE {_ACTIVE} AND airline_icao <> 'N/A' GROUP BY ALL
+"""
+
+_TRAIL_KM = """
+  SELECT snapshot_id, flight_id, sum(CASE WHEN plat IS NULL THEN 0 ELSE {hav} END) AS km FROM (
+    SELECT snapshot_id, flight_id, lat, lng,
+           lag(lat) OVER (PARTITION BY snapshot_id, flight_id ORDER BY i) AS plat,
+           lag(lng) OVER (PARTITION BY snapshot_id, flight_id ORDER BY i) AS plng
+    FROM (SELECT snapshot_id, flight_id, unnest(trail_lat) AS lat, unnest(trail_lng) AS lng,
+                 unnest(range(len(trail_lat))) AS i FROM flights
+          WHERE len(trail_lat) = len(trail_lng))
+    WHERE lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng))
+  GROUP BY ALL
+""".format(hav=_hav("plat", "plng", "lat", "lng"))
+
+ROUTE_DISTANCES_SQL = _W + f""", km AS ({_TRAIL_KM})
+SELECT f.snapshot_id, f.flight_id, airline_name, aircraft_model, origin_airport_name, origin_airport_timezone_name,
+       destination_airport_name, destination_airport_timezone_name, on_ground, ground_speed,
+       coalesce(km.km, 0.0) AS route_distance
+FROM flights f LEFT JOIN km USING (snapshot_id, flight_id) WHERE {_ACTIVE}
+"""
+
+LONGEST_ROUTE_SQL = f"""
+SELECT * FROM ({ROUTE_DISTANCES_SQL})
+QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY route_distance DESC, flight_id) = 1
+"""
+
+AVG_ROUTE_DISTANCE_BY_CONTINENT_SQL = f"""
+SELECT snapshot_id, {_c('origin_airport_timezone_name')} AS origin_airport_continent,
+       avg(route_distance) AS avg_route_distance
+FROM ({ROUTE_DISTANCES_SQL}) GROUP BY ALL
+"""
+
+MANUFACTURER_COUNTS_SQL = _W + """
+SELECT snapshot_id, split_part(aircraft_model, ' ', 1) AS aircraft_manufacturer, count(*) AS count
+FROM flights GROUP BY ALL
+"""
+
+MODEL_COUNTS_SQL = _W + "SELECT snapshot_id, aircraft_model, count(*) AS count FROM flights GROUP BY ALL"
+
+TOP_MODELS_BY_ORIGIN_COUNTRY_SQL = _W + """
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY snapshot_id, origin_airport_country_code ORDER BY count DESC) AS INT)
+         AS rank
+  FROM (SELECT snapshot_id, origin_airport_country_code, aircraft_model, count(*) AS count FROM flights GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+TOP_DESTINATION_BY_CONTINENT_SQL = _W + f"""
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY snapshot_id, destination_airport_continent ORDER BY count DESC) AS INT)
+         AS rank
+  FROM (SELECT snapshot_id, {_c('destination_airport_timezone_name')} AS destination_airport_continent,
+               destination_airport_name, count(*) AS count FROM flights GROUP BY ALL))
+WHERE rank = 1
+"""
+
+AIRPORT_INOUT_DIFFERENCE_SQL = _W + """
+, i AS (SELECT snapshot_id, destination_airport_name AS airport_name, count(*) AS inbound_flights
+        FROM flights GROUP BY ALL),
+  o AS (SELECT snapshot_id, origin_airport_name AS airport_name, count(*) AS outbound_flights
+        FROM flights GROUP BY ALL)
+SELECT snapshot_id, airport_name, inbound_flights, outbound_flights,
+       outbound_flights - inbound_flights AS flights_inout_difference
+FROM i JOIN o USING (snapshot_id, airport_name)
+"""
+
+AVG_SPEED_BY_CONTINENT_SQL = _W + f"""
+SELECT snapshot_id, {_c('origin_airport_timezone_name')} AS origin_airport_continent,
+       avg(TRY_CAST(ground_speed AS DOUBLE)) AS avg_ground_speed
+FROM flights WHERE {_ACTIVE} GROUP BY ALL
+"""
+
+REGIONAL_AIRLINE_LEADERS_SQL = _W + f"""
+SELECT snapshot_id, continent, airline_icao, count FROM (
+  SELECT snapshot_id, {_c('origin_airport_timezone_name')} AS continent, airline_icao, count(*) AS count
+  FROM flights
+  WHERE {_ACTIVE} AND {_k('airline_icao')} AND {_k('origin_airport_timezone_name')}
+    AND {_k('destination_airport_timezone_name')}
+    AND {_c('origin_airport_timezone_name')} = {_c('destination_airport_timezone_name')}
+  GROUP BY ALL)
+QUALIFY rank() OVER (PARTITION BY snapshot_id, continent ORDER BY count DESC) = 1
+"""
+
+LEADING_MANUFACTURER_ACTIVE_SQL = _W + f"""
+SELECT snapshot_id, aircraft_manufacturer, count FROM (
+  SELECT snapshot_id, split_part(aircraft_model, ' ', 1) AS aircraft_manufacturer, count(*) AS count
+  FROM flights WHERE {_ACTIVE} AND {_k('aircraft_model')} GROUP BY ALL)
+QUALIFY rank() OVER (PARTITION BY snapshot_id ORDER BY count DESC) = 1
+"""
+
+TOP_MODEL_BY_ORIGIN_CONTINENT_SQL = _W + f"""
+SELECT snapshot_id, origin_airport_continent, aircraft_model, count FROM (
+  SELECT snapshot_id, {_c('origin_airport_timezone_name')} AS origin_airport_continent, aircraft_model,
+         count(*) AS count
+  FROM flights WHERE {_k('aircraft_model')} AND {_k('origin_airport_timezone_name')} GROUP BY ALL)
+QUALIFY rank() OVER (PARTITION BY snapshot_id, origin_airport_continent ORDER BY count DESC) = 1
+"""
+
+TOP_MODELS_BY_REGISTRATION_COUNTRY_SQL = _W + f"""
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY snapshot_id, registration_country ORDER BY count DESC) AS INT) AS rank
+  FROM (SELECT snapshot_id, a.registration_country, aircraft_model, count(*) AS count
+        FROM flights f JOIN airlines a ON f.airline_icao = a.airline_icao
+        WHERE {_ACTIVE} AND {_k('aircraft_model')} AND a.registration_country IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+GREATEST_AIRPORT_IMBALANCE_SQL = _W + f"""
+, sides AS (
+  SELECT snapshot_id, origin_airport_name AS airport_name, 0 AS i, 1 AS o FROM flights
+  WHERE {_k('origin_airport_name')}
+  UNION ALL
+  SELECT snapshot_id, destination_airport_name, 1, 0 FROM flights WHERE {_k('destination_airport_name')})
+SELECT snapshot_id, airport_name, inbound_flights, outbound_flights, flights_inout_difference FROM (
+  SELECT snapshot_id, airport_name, CAST(sum(i) AS BIGINT) AS inbound_flights,
+         CAST(sum(o) AS BIGINT) AS outbound_flights, CAST(sum(o) - sum(i) AS BIGINT) AS flights_inout_difference
+  FROM sides GROUP BY ALL)
+QUALIFY rank() OVER (PARTITION BY snapshot_id ORDER BY abs(flights_inout_difference) DESC) = 1
+"""
