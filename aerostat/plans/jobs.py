@@ -267,3 +267,23 @@ def airborne_proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def continent_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return geospatial.continent_flow_matrix(read_listing(spark, folder), read_airports(spark, folder))
+
+
+# --- route network ------------------------------------------------------------
+
+def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.graph import airport_pagerank as run
+
+    return run(read_listing(spark, folder))
+
+
+def airport_route_components(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.graph import airport_route_components as run
+
+    return run(read_listing(spark, folder))
+
+
+def hub_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.graph import hub_hop_distance as run
+
+    return run(read_listing(spark, folder))
