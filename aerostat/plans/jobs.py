@@ -287,3 +287,43 @@ def hub_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
     from aerostat.operators.graph import hub_hop_distance as run
 
     return run(read_listing(spark, folder))
+
+
+# --- approximate aggregates -----------------------------------------------------
+
+def approx_distinct_aircraft_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.approx import approx_distinct_aircraft_by_airline as run
+
+    return run(read_listing(spark, folder))
+
+
+def approx_speed_quantiles_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.approx import approx_speed_quantiles_by_continent as run
+
+    return run(flights(spark, folder))
+
+
+def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.approx import approx_top_routes as run
+
+    return run(read_listing(spark, folder))
+
+
+# --- learned models -------------------------------------------------------------
+
+def departure_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.learning import departure_delay_model as run
+
+    return run(flights(spark, folder))
+
+
+def on_ground_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.learning import on_ground_imputation as run
+
+    return run(read_listing(spark, folder))
+
+
+def airspace_position_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.learning import airspace_position_clusters as run
+
+    return run(read_listing(spark, folder))
