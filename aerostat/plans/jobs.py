@@ -327,3 +327,40 @@ def airspace_position_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from aerostat.operators.learning import airspace_position_clusters as run
 
     return run(read_listing(spark, folder))
+
+
+# --- streams --------------------------------------------------------------------
+
+def stream_state_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """Checkpoint and sink folder of a stream over ``folder``, under the session's checkpoint folder.
+
+    The folder is stable for a (stream, input) pair, so running a job again
+    resumes the stream instead of starting over.
+    """
+    import hashlib
+
+    from aerostat.session import require_checkpoint_dir
+
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:16]
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/aerostat-streams/{name}/{digest}"
+
+
+def _stream(name: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        from aerostat.streaming import queries
+
+        return getattr(queries, name)(spark, folder, stream_state_dir(spark, name, folder))
+
+    run.__name__ = name
+    run.__doc__ = f"Run the ``{name}`` stream over everything landed in ``folder`` and return its table."
+    return run
+
+
+stream_clean_flights = _stream("stream_clean_flights")
+stream_active_counts_per_poll = _stream("stream_active_counts_per_poll")
+stream_latest_position = _stream("stream_latest_position")
+stream_fetch_dedup = _stream("stream_fetch_dedup")
+stream_hourly_airline_windows = _stream("stream_hourly_airline_windows")
+stream_late_row_audit = _stream("stream_late_row_audit")
+stream_flight_sessions = _stream("stream_flight_sessions")
+stream_emergency_alerts = _stream("stream_emergency_alerts")
