@@ -173,6 +173,12 @@ def upsert_latest_flight_state(spark: SparkSession, folder: str) -> DataFrame:
     return L.upsert_latest_flight_state(read_listing(spark, folder))
 
 
+def airline_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.reference_checks import airline_name_mismatch as run
+
+    return run(flights(spark, folder), read_airlines(spark, folder))
+
+
 def airline_codes_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     return L.airline_codes_unmatched(read_listing(spark, folder), read_airlines(spark, folder))
 
@@ -364,3 +370,35 @@ stream_hourly_airline_windows = _stream("stream_hourly_airline_windows")
 stream_late_row_audit = _stream("stream_late_row_audit")
 stream_flight_sessions = _stream("stream_flight_sessions")
 stream_emergency_alerts = _stream("stream_emergency_alerts")
+
+
+# --- whole runs -------------------------------------------------------------------
+
+def _work_dir(spark: SparkSession, kind: str, folder: str) -> str:
+    import hashlib
+
+    from aerostat.session import require_checkpoint_dir
+
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:16]
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}/{digest}"
+
+
+def snapshot_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole report run over ``folder``; returns what was written (report, path, rows, files)."""
+    from aerostat.plans.report import run_snapshot_report
+
+    return run_snapshot_report(spark, folder, _work_dir(spark, "aerostat-report-run", folder))
+
+
+def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten analyses written as CSV folders; returns what was written."""
+    from aerostat.plans.report import export_report_csv as run
+
+    return run(spark, folder, _work_dir(spark, "aerostat-report-csv", folder))
+
+
+def load_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the flights table poll by poll (resuming any earlier run) and return it."""
+    from aerostat.plans.incremental import load_flights_incremental as run
+
+    return run(spark, folder, _work_dir(spark, "aerostat-flights-table", folder))
