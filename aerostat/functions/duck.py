@@ -18,3 +18,17 @@ def continent_sql(zone: str) -> str:
 
 def known_sql(c: str) -> str:
     return f"({c} IS NOT NULL AND {c} NOT IN ('', 'N/A', 'None'))"
+
+
+def reply_reason_sql() -> str:
+    """The quarantine reason of a reply row, or NULL when it is valid (DuckDB SQL)."""
+    return (
+        "CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'http_error' "
+        "WHEN json_type(TRY_CAST(payload AS JSON)) IS NULL AND NOT coalesce(json_valid(payload), false) "
+        "THEN 'not_json' WHEN coalesce(json_type(TRY_CAST(payload AS JSON)), 'NULL') <> 'OBJECT' "
+        "THEN 'not_object' END"
+    )
+
+
+def is_valid_reply_sql() -> str:
+    return "(http_status = 200 AND coalesce(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', false))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostat.functions import duck
 from aerostat.operators.replies import FLIGHT_KEY, reply_outcomes
 
 
@@ -24,3 +25,16 @@ def snapshot_completeness(snapshots: DataFrame, listing: DataFrame, fetches: Dat
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("landed_flights", "fetched_flights", "valid_flights")],
     )
+
+
+# DuckDB statement of the poll completeness; tests compare it with the operator.
+SNAPSHOT_COMPLETENESS_SQL = f"""
+WITH k AS (SELECT DISTINCT snapshot_id, flight_id FROM flight_listing),
+     f AS (SELECT snapshot_id, flight_id, max(CASE WHEN {duck.is_valid_reply_sql()} THEN 1 ELSE 0 END) AS v
+           FROM detail_fetches GROUP BY ALL),
+     p AS (SELECT k.snapshot_id, count(*) AS landed, count(f.v) AS fetched, count(*) FILTER (WHERE f.v = 1) AS valid
+           FROM k LEFT JOIN f USING (snapshot_id, flight_id) GROUP BY ALL)
+SELECT s.snapshot_id, status, listed_count, CAST(coalesce(landed, 0) AS BIGINT) AS landed_flights,
+       CAST(coalesce(fetched, 0) AS BIGINT) AS fetched_flights, CAST(coalesce(valid, 0) AS BIGINT) AS valid_flights
+FROM snapshots s LEFT JOIN p USING (snapshot_id)
+"""

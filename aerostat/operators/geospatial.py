@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostat.functions.duck import haversine_sql
 from aerostat.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector_km
 from aerostat.operators.listing import KEY, airborne, distinct_rows
 from aerostat.operators.ranking import pick_per_group
@@ -202,3 +203,71 @@ __all__ = [
     "origin_destination_distance",
     "position_grid_density",
 ]
+
+
+# DuckDB statements of the position analyses; the neighbour searches are
+# stated as brute-force comparisons of every candidate.
+_HAV_OD = haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+_JOIN_OD = (
+    "JOIN airports a ON a.airport_iata = l.origin_airport_iata "
+    "JOIN airports b ON b.airport_iata = l.destination_airport_iata"
+)
+
+ORIGIN_DESTINATION_DISTANCE_SQL = f"""
+WITH l AS (SELECT origin_airport_iata, destination_airport_iata, count(DISTINCT flight_id) AS flights
+           FROM flight_listing GROUP BY ALL)
+SELECT l.origin_airport_iata, l.destination_airport_iata, l.flights, {_HAV_OD} AS od_km FROM l {_JOIN_OD}
+"""
+
+LONGEST_OD_ROUTE_SQL = f"""
+SELECT snapshot_id, flight_id, origin_airport_iata, destination_airport_iata, od_km FROM (
+  SELECT l.snapshot_id, l.flight_id, l.origin_airport_iata, l.destination_airport_iata, {_HAV_OD} AS od_km
+  FROM flight_listing l {_JOIN_OD} WHERE l.on_ground = 0)
+QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY od_km DESC, flight_id) = 1
+"""
+
+FLIGHT_PROGRESS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (l.snapshot_id, l.flight_id) l.snapshot_id, l.flight_id, {_HAV_OD} AS od_km,
+                  {haversine_sql("l.latitude", "l.longitude", "b.latitude", "b.longitude")} AS remaining_km
+           FROM flight_listing l {_JOIN_OD} WHERE l.on_ground = 0)
+SELECT snapshot_id, flight_id, od_km, remaining_km, CASE WHEN od_km <> 0 THEN 1 - remaining_km / od_km END AS progress
+FROM r
+"""
+
+POSITION_GRID_DENSITY_SQL = """
+SELECT CAST(floor(latitude) AS INT) AS cell_lat, CAST(floor(longitude) AS INT) AS cell_lng, count(*) AS positions,
+       count(DISTINCT flight_id) AS flights, count(DISTINCT snapshot_id) AS polls
+FROM (SELECT DISTINCT ON (snapshot_id, flight_id) * FROM flight_listing WHERE on_ground = 0) GROUP BY ALL
+"""
+
+NEAREST_AIRPORT_ON_GROUND_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (snapshot_id, flight_id) snapshot_id, flight_id, latitude, longitude
+           FROM flight_listing WHERE on_ground = 1),
+     d AS (SELECT r.snapshot_id, r.flight_id, a.airport_iata,
+                  {haversine_sql("r.latitude", "r.longitude", "a.latitude", "a.longitude")} AS km
+           FROM r CROSS JOIN airports a),
+     b AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY snapshot_id, flight_id ORDER BY km, airport_iata) = 1)
+SELECT snapshot_id, flight_id, CASE WHEN km <= 10 THEN airport_iata END AS airport_iata,
+       CASE WHEN km <= 10 THEN km END AS km
+FROM b
+"""
+
+AIRBORNE_PROXIMITY_PAIRS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (snapshot_id, flight_id) snapshot_id, flight_id, latitude, longitude, altitude
+           FROM flight_listing WHERE on_ground = 0)
+SELECT * FROM (
+  SELECT a.snapshot_id, a.flight_id AS flight_id_a, b.flight_id AS flight_id_b,
+         {haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS km,
+         abs(a.altitude - b.altitude) AS altitude_diff
+  FROM r a JOIN r b ON a.snapshot_id = b.snapshot_id AND a.flight_id < b.flight_id)
+WHERE km < 9.26 AND altitude_diff < 1000
+"""
+
+CONTINENT_FLOW_MATRIX_SQL = """
+SELECT coalesce(split_part(a.timezone_name, '/', 1), 'unknown') AS origin_continent,
+       coalesce(split_part(b.timezone_name, '/', 1), 'unknown') AS destination_continent,
+       count(DISTINCT flight_id) AS flights
+FROM flight_listing l LEFT JOIN airports a ON a.airport_iata = l.origin_airport_iata
+     LEFT JOIN airports b ON b.airport_iata = l.destination_airport_iata
+GROUP BY ALL
+"""

@@ -32,8 +32,8 @@ def distinct_rows(listing: DataFrame) -> DataFrame:
 def listing_rules() -> dict:
     """Rules a listing row must satisfy, by name: each maps to its "broken" test."""
     return {
-        "lat_range": ~F.col("latitude").between(-90, 90),
-        "lng_range": ~F.col("longitude").between(-180, 180),
+        "lat_range": ~F.coalesce(F.col("latitude").between(-90, 90), F.lit(False)),
+        "lng_range": ~F.coalesce(F.col("longitude").between(-180, 180), F.lit(False)),
         "on_ground_value": F.col("on_ground").isNull() | ~F.col("on_ground").isin(0, 1),
         "speed_range": F.col("ground_speed").isNull() | ~F.col("ground_speed").between(0, 1000),
         "heading_range": F.col("heading").isNull() | ~F.col("heading").between(0, 359),
@@ -50,7 +50,7 @@ def validate_listing_rows(listing: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in ("latitude", "longitude", "on_ground", "ground_speed", "heading")],
     )
     broken = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in listing_rules().items()]),
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in listing_rules().items()]),
         lambda r: r.isNotNull(),
     )
     return rows.select(*KEY, F.explode(broken).alias("rule"))
@@ -283,3 +283,144 @@ def airport_degree(listing: DataFrame) -> DataFrame:
         F.countDistinct(F.when(F.col("out"), F.col("flight_id"))).alias("out_flights"),
         F.countDistinct(F.when(~F.col("out"), F.col("flight_id"))).alias("in_flights"),
     )
+
+
+# DuckDB statements of the listing analyses; tests compare them with the operators.
+_ROWS = "(SELECT DISTINCT ON (snapshot_id, flight_id) * FROM flight_listing)"
+_DAY = "CAST(timezone('UTC', {}) AS DATE)"
+
+VALIDATE_LISTING_ROWS_SQL = """
+WITH g AS (SELECT snapshot_id, flight_id, count(*) AS copies, any_value(latitude) AS lat, any_value(longitude) AS lng,
+                  any_value(on_ground) AS og, any_value(ground_speed) AS gs, any_value(heading) AS hd
+           FROM flight_listing GROUP BY ALL)
+SELECT snapshot_id, flight_id, 'lat_range' AS rule FROM g WHERE NOT coalesce(lat BETWEEN -90 AND 90, false)
+UNION ALL SELECT snapshot_id, flight_id, 'lng_range' FROM g WHERE NOT coalesce(lng BETWEEN -180 AND 180, false)
+UNION ALL SELECT snapshot_id, flight_id, 'on_ground_value' FROM g WHERE og IS NULL OR og NOT IN (0, 1)
+UNION ALL SELECT snapshot_id, flight_id, 'speed_range' FROM g WHERE gs IS NULL OR gs NOT BETWEEN 0 AND 1000
+UNION ALL SELECT snapshot_id, flight_id, 'heading_range' FROM g WHERE hd IS NULL OR hd NOT BETWEEN 0 AND 359
+UNION ALL SELECT snapshot_id, flight_id, 'flight_id_format' FROM g WHERE NOT regexp_full_match(flight_id, '[0-9a-f]{8}')
+UNION ALL SELECT snapshot_id, flight_id, 'lost_position' FROM g WHERE lat = 0 AND lng = 0
+UNION ALL SELECT snapshot_id, flight_id, 'duplicate_listing' FROM g WHERE copies > 1
+"""
+
+UPSERT_LATEST_FLIGHT_STATE_SQL = f"""
+WITH r AS {_ROWS},
+     latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY polled_at DESC,
+                snapshot_id DESC) = 1),
+     span AS (SELECT flight_id, min(polled_at) AS first_seen, max(polled_at) AS last_seen,
+                     count(DISTINCT snapshot_id) AS sightings FROM r GROUP BY ALL)
+SELECT flight_id, snapshot_id, latitude, longitude, altitude, ground_speed, on_ground, airline_icao, first_seen,
+       last_seen, sightings
+FROM latest JOIN span USING (flight_id)
+"""
+
+AIRLINE_CODES_UNMATCHED_SQL = f"""
+SELECT airline_icao, count(*) AS listing_rows, count(DISTINCT flight_id) AS flights FROM {_ROWS}
+WHERE airline_icao <> 'N/A' AND airline_icao NOT IN (SELECT airline_icao FROM airlines) GROUP BY ALL
+"""
+
+AIRPORT_NAME_COLLISIONS_SQL = """
+SELECT airport_name, count(DISTINCT airport_iata) AS n_airports, list_sort(list_distinct(list(airport_iata)))
+       AS airport_codes
+FROM airports GROUP BY ALL HAVING count(DISTINCT airport_iata) >= 2
+"""
+
+REGISTRATION_TYPE_CONFLICTS_SQL = """
+SELECT registration, list_sort(list_distinct(list(aircraft_code))) AS aircraft_codes,
+       count(DISTINCT flight_id) AS flights
+FROM flight_listing WHERE registration <> 'N/A' GROUP BY ALL HAVING count(DISTINCT aircraft_code) >= 2
+"""
+
+CALLSIGN_CONFLICTS_SQL = """
+SELECT snapshot_id, callsign, list_sort(list_distinct(list(flight_id))) AS flight_ids
+FROM flight_listing WHERE callsign IS NOT NULL AND callsign <> '' GROUP BY ALL HAVING count(DISTINCT flight_id) >= 2
+"""
+
+EMERGENCY_SQUAWK_ALERTS_SQL = """
+SELECT DISTINCT ON (snapshot_id, flight_id) snapshot_id, flight_id, squawk,
+       CASE squawk WHEN '7500' THEN 'unlawful_interference' WHEN '7600' THEN 'radio_failure' ELSE 'emergency' END
+       AS meaning, polled_at, latitude, longitude, altitude
+FROM flight_listing WHERE squawk IN ('7500', '7600', '7700')
+"""
+
+FLIGHT_LEG_SUMMARY_SQL = f"""
+SELECT flight_id, min(polled_at) AS first_seen, max(polled_at) AS last_seen, count(*) AS sightings,
+       count(*) FILTER (WHERE on_ground = 0) AS airborne_sightings, max(altitude) AS max_altitude,
+       max(ground_speed) AS max_ground_speed,
+       count(DISTINCT registration) FILTER (WHERE registration <> 'N/A') AS registrations
+FROM {_ROWS} GROUP BY ALL
+"""
+
+SNAPSHOT_FLIGHT_CHANGES_SQL = """
+WITH s AS (SELECT snapshot_id, lag(snapshot_id) OVER (PARTITION BY feed ORDER BY started_at, snapshot_id) AS prev
+           FROM snapshots),
+     k AS (SELECT DISTINCT snapshot_id, flight_id FROM flight_listing WHERE snapshot_id IN (SELECT snapshot_id FROM snapshots)),
+     cur AS (SELECT s.snapshot_id, k.flight_id FROM s JOIN k USING (snapshot_id)),
+     before AS (SELECT s.snapshot_id, k.flight_id FROM s JOIN k ON k.snapshot_id = s.prev)
+SELECT snapshot_id, flight_id, 'appeared' AS change FROM (SELECT * FROM cur EXCEPT SELECT * FROM before)
+UNION ALL
+SELECT snapshot_id, flight_id, 'disappeared' FROM (SELECT * FROM before EXCEPT SELECT * FROM cur)
+"""
+
+AIRLINE_DAILY_ACTIVITY_SQL = f"""
+SELECT {_DAY.format('polled_at')} AS day, airline_icao, count(DISTINCT flight_id) AS flights, count(*) AS sightings,
+       count(*) FILTER (WHERE on_ground = 0) AS airborne_sightings
+FROM {_ROWS} GROUP BY ALL
+"""
+
+AIRPORT_DAILY_MOVEMENTS_SQL = f"""
+WITH f AS (SELECT flight_id, min(polled_at) AS first_seen, max(polled_at) AS last_seen FROM flight_listing GROUP BY ALL),
+     a AS (SELECT l.flight_id, origin_airport_iata AS o, destination_airport_iata AS d
+           FROM flight_listing l JOIN f ON l.flight_id = f.flight_id AND l.polled_at = f.first_seen
+           QUALIFY row_number() OVER (PARTITION BY l.flight_id ORDER BY o NULLS FIRST, d NULLS FIRST) = 1),
+     m AS (SELECT {_DAY.format('first_seen')} AS day, o AS airport_iata, 1 AS dep, 0 AS arr FROM f JOIN a USING (flight_id)
+           UNION ALL
+           SELECT {_DAY.format('last_seen')}, d, 0, 1 FROM f JOIN a USING (flight_id))
+SELECT day, airport_iata, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals
+FROM m WHERE airport_iata IS NOT NULL AND airport_iata <> 'N/A' GROUP BY ALL
+"""
+
+ROUTE_POPULARITY_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (ORDER BY flights DESC) AS INT) AS rank FROM (
+    SELECT origin_airport_iata, destination_airport_iata, count(DISTINCT flight_id) AS flights FROM flight_listing
+    WHERE origin_airport_iata <> 'N/A' AND destination_airport_iata <> 'N/A' GROUP BY ALL))
+WHERE rank <= 20
+"""
+
+FLEET_MIX_BY_AIRLINE_SQL = """
+WITH t AS (SELECT airline_icao, count(DISTINCT flight_id) AS total FROM flight_listing GROUP BY ALL)
+SELECT airline_icao, aircraft_code, count(DISTINCT registration) FILTER (WHERE registration <> 'N/A') AS aircraft,
+       count(DISTINCT flight_id) AS flights, count(DISTINCT flight_id) / any_value(total) AS share
+FROM flight_listing JOIN t USING (airline_icao) GROUP BY airline_icao, aircraft_code
+"""
+
+AIRCRAFT_UTILIZATION_SQL = """
+SELECT registration, count(DISTINCT flight_id) AS flights, count(*) FILTER (WHERE on_ground = 0) AS airborne_sightings,
+       count(DISTINCT airline_icao) AS airlines, min(polled_at) AS first_seen, max(polled_at) AS last_seen
+FROM (SELECT DISTINCT ON (snapshot_id, flight_id) * FROM flight_listing WHERE registration <> 'N/A') GROUP BY ALL
+"""
+
+CRUISE_ALTITUDE_BY_TYPE_SQL = """
+WITH p AS (SELECT flight_id, aircraft_code, max(altitude) AS peak FROM flight_listing WHERE on_ground = 0 GROUP BY ALL)
+SELECT aircraft_code, count(*) AS flights, avg(peak) AS avg_peak_altitude, max(peak) AS max_altitude FROM p GROUP BY ALL
+"""
+
+BUSIEST_AIRLINE_WEEK_SQL = """
+WITH c AS (SELECT airline_icao, count(DISTINCT flight_id) AS flights FROM flight_listing
+           WHERE on_ground = 0 AND airline_icao <> 'N/A' GROUP BY ALL)
+SELECT * FROM c WHERE flights = (SELECT max(flights) FROM c)
+"""
+
+AIRPORT_DEGREE_SQL = """
+WITH e AS (SELECT origin_airport_iata AS o, destination_airport_iata AS d, flight_id FROM flight_listing
+           WHERE origin_airport_iata <> 'N/A' AND destination_airport_iata <> 'N/A'
+             AND origin_airport_iata <> destination_airport_iata),
+     outs AS (SELECT o AS airport_iata, count(DISTINCT d) AS out_degree, count(DISTINCT flight_id) AS out_flights
+              FROM e GROUP BY ALL),
+     ins AS (SELECT d AS airport_iata, count(DISTINCT o) AS in_degree, count(DISTINCT flight_id) AS in_flights
+             FROM e GROUP BY ALL)
+SELECT airport_iata, coalesce(out_degree, 0) AS out_degree, coalesce(in_degree, 0) AS in_degree,
+       coalesce(out_flights, 0) AS out_flights, coalesce(in_flights, 0) AS in_flights
+FROM outs FULL JOIN ins USING (airport_iata)
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostat.operators.cleaning import CLEAN_FLIGHT_RECORDS_SQL
+
 
 def normalised_name(c: Column) -> Column:
     """A name with surrounding white space (any Unicode space) removed, in lower case."""
@@ -30,3 +32,16 @@ def airline_name_mismatch(flights: DataFrame, airlines: DataFrame) -> DataFrame:
         .groupBy("airline_icao", "reply_name", "reference_name")
         .agg(F.countDistinct("flight_id").alias("flights"))
     )
+
+
+# DuckDB statement of the airline name check over the flights statement.
+AIRLINE_NAME_MISMATCH_SQL = f"""
+WITH flights AS ({CLEAN_FLIGHT_RECORDS_SQL})
+SELECT f.airline_icao, f.airline_name AS reply_name, a.airline_name AS reference_name,
+       count(DISTINCT flight_id) AS flights
+FROM flights f JOIN airlines a ON f.airline_icao = a.airline_icao
+WHERE f.airline_name IN ('None', 'N/A')
+   OR lower(regexp_replace(f.airline_name, '^\\s+|\\s+$', '', 'g'))
+      <> lower(regexp_replace(a.airline_name, '^\\s+|\\s+$', '', 'g'))
+GROUP BY ALL
+"""

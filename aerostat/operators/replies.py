@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostat.functions import duck
 from aerostat.functions import variant as V
 
 FLIGHT_KEY = ["snapshot_id", "flight_id"]
@@ -150,3 +151,47 @@ def fetch_latency_by_poll(listing: DataFrame, fetches: DataFrame) -> DataFrame:
         F.max("latency_seconds").alias("max_latency_seconds"),
         F.count(F.when(F.col("latency_seconds") > 3600, True)).alias("late_replies"),
     )
+
+
+# DuckDB statements of the reply analyses; tests compare them with the operators.
+_REASON = duck.reply_reason_sql()
+_VALID = duck.is_valid_reply_sql()
+
+QUARANTINE_BAD_FETCHES_SQL = f"""
+SELECT fetch_id, snapshot_id, flight_id, http_status, reason FROM (
+  SELECT DISTINCT ON (fetch_id) fetch_id, snapshot_id, flight_id, http_status, {_REASON} AS reason
+  FROM detail_fetches)
+WHERE reason IS NOT NULL
+"""
+
+FETCH_OUTCOME_SUMMARY_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (fetch_id) fetch_id, snapshot_id, flight_id, coalesce({_REASON}, 'valid') AS outcome
+           FROM detail_fetches),
+     n AS (SELECT snapshot_id, flight_id, count(*) AS k FROM o GROUP BY ALL)
+SELECT snapshot_id, outcome, count(*) AS requests, count(DISTINCT flight_id) AS flights,
+       count(DISTINCT CASE WHEN n.k >= 2 THEN flight_id END) AS multi_request_flights
+FROM o JOIN n USING (snapshot_id, flight_id) GROUP BY ALL
+"""
+
+PAYLOAD_EXTRA_KEYS_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (fetch_id) fetch_id, fetched_at, payload FROM detail_fetches WHERE {_VALID}),
+     k AS (SELECT fetch_id, fetched_at, unnest(json_keys(CAST(payload AS JSON))) AS key_name FROM v)
+SELECT key_name, count(DISTINCT fetch_id) AS replies, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM k WHERE key_name NOT IN ({", ".join(f"'{x}'" for x in KNOWN_REPLY_KEYS)}) GROUP BY ALL
+"""
+
+ORPHAN_REPLIES_SQL = f"""
+SELECT fetch_id, snapshot_id, flight_id, fetched_at, {_VALID} AS valid
+FROM (SELECT DISTINCT ON (fetch_id) * FROM detail_fetches) r
+WHERE NOT EXISTS (SELECT 1 FROM flight_listing l WHERE l.snapshot_id = r.snapshot_id AND l.flight_id = r.flight_id)
+"""
+
+FETCH_LATENCY_BY_POLL_SQL = """
+WITH r AS (SELECT DISTINCT ON (fetch_id) fetch_id, snapshot_id, flight_id, fetched_at FROM detail_fetches),
+     l AS (SELECT DISTINCT ON (snapshot_id, flight_id) snapshot_id, flight_id, polled_at FROM flight_listing),
+     j AS (SELECT snapshot_id, CAST(trunc((epoch_us(fetched_at) - epoch_us(polled_at)) / 1e6) AS BIGINT) AS lat
+           FROM r JOIN l USING (snapshot_id, flight_id))
+SELECT snapshot_id, count(*) AS replies, avg(lat) AS avg_latency_seconds, max(lat) AS max_latency_seconds,
+       count(*) FILTER (WHERE lat > 3600) AS late_replies
+FROM j GROUP BY ALL
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostat.functions.duck import known_sql
 from aerostat.functions.text import continent, is_known
+from aerostat.operators.cleaning import CLEAN_FLIGHT_RECORDS_SQL
 from aerostat.functions.time import local_hour, utc_hour_start
 from aerostat.operators.ranking import pick_per_group
 
@@ -95,3 +97,49 @@ def airline_market_share_by_continent(flights: DataFrame) -> DataFrame:
     return counts.join(totals, "continent").select(
         "continent", "airline_icao", "flights", (F.col("flights") / F.col("_total")).alias("share")
     )
+
+
+# DuckDB statements of the schedule analyses over the flights statement.
+_FLIGHTS = f"WITH flights AS ({CLEAN_FLIGHT_RECORDS_SQL})"
+_LATEST = "(SELECT * FROM flights QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY snapshot_id DESC) = 1)"
+_DELAYS = f"""
+  SELECT airline_icao, time_details_real_departure - time_details_scheduled_departure AS d FROM {_LATEST}
+  WHERE time_details_real_departure > 0 AND time_details_scheduled_departure > 0
+"""
+
+DEPARTURE_DELAY_BY_AIRLINE_SQL = f"""{_FLIGHTS}
+SELECT airline_icao, count(*) AS flights, avg(d) / 60 AS avg_delay_minutes, max(d) / 60 AS max_delay_minutes
+FROM ({_DELAYS}) GROUP BY ALL
+"""
+
+ON_TIME_DEPARTURE_SHARE_SQL = f"""{_FLIGHTS}
+SELECT airline_icao, count(*) AS flights, count(*) FILTER (WHERE d <= 900) AS on_time,
+       count(*) FILTER (WHERE d <= 900) / count(*) AS on_time_share
+FROM ({_DELAYS}) GROUP BY ALL
+"""
+
+SCHEDULED_DEPARTURES_LOCAL_HOUR_SQL = f"""{_FLIGHTS}
+SELECT origin_airport_timezone_name,
+       CAST(hour(timezone(origin_airport_timezone_name, to_timestamp(time_details_scheduled_departure))) AS INT)
+       AS local_hour, count(*) AS flights
+FROM {_LATEST}
+WHERE time_details_scheduled_departure > 0
+  AND origin_airport_timezone_name IN (SELECT name FROM pg_timezone_names() WHERE name LIKE '%/%')
+GROUP BY ALL
+"""
+
+HOURLY_ACTIVE_BY_CONTINENT_SQL = f"""{_FLIGHTS},
+     l AS (SELECT DISTINCT ON (snapshot_id, flight_id) snapshot_id, flight_id, polled_at FROM flight_listing)
+SELECT date_trunc('hour', timezone('UTC', polled_at)) AS hour_start,
+       split_part(origin_airport_timezone_name, '/', 1) AS origin_airport_continent, count(DISTINCT flight_id) AS flights
+FROM flights JOIN l USING (snapshot_id, flight_id) WHERE on_ground = '0' GROUP BY ALL
+"""
+
+AIRLINE_MARKET_SHARE_BY_CONTINENT_SQL = f"""{_FLIGHTS},
+     k AS (SELECT * FROM flights
+           WHERE on_ground = '0' AND {known_sql('airline_icao')} AND {known_sql('origin_airport_timezone_name')}
+           QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY snapshot_id DESC) = 1),
+     c AS (SELECT split_part(origin_airport_timezone_name, '/', 1) AS continent, airline_icao, count(*) AS flights
+           FROM k GROUP BY ALL)
+SELECT continent, airline_icao, flights, flights / sum(flights) OVER (PARTITION BY continent) AS share FROM c
+"""
