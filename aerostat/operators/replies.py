@@ -44,14 +44,21 @@ def quarantine_bad_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def valid_replies(fetches: DataFrame) -> DataFrame:
-    """Valid replies with the parsed body in column ``reply`` (VARIANT).
+def parsed_replies(fetches: DataFrame) -> DataFrame:
+    """Replies with status 200, the parsed body in ``reply`` and the flag ``_valid``.
 
-    The status test is a plain column predicate, so it is pushed into the
-    Parquet scan and failed requests are never parsed.
+    The status test is a plain column predicate, pushed into the Parquet
+    scan, so failed requests are never parsed.  Validity stays a column
+    rather than a filter: a filter on it would be pushed below the
+    projection and parse every body a second time.
     """
     parsed = fetches.where(F.col("http_status") == 200).withColumn("reply", V.parse("payload"))
-    return parsed.where(V.is_json_object("payload", "reply"))
+    return parsed.withColumn("_valid", V.is_json_object("payload", "reply"))
+
+
+def valid_replies(fetches: DataFrame) -> DataFrame:
+    """Valid replies with the parsed body in column ``reply`` (VARIANT)."""
+    return parsed_replies(fetches).where(F.col("_valid")).drop("_valid")
 
 
 def chosen_replies(
@@ -67,13 +74,18 @@ def chosen_replies(
     per-key pick is a ``row_number() == 1`` window, which Spark plans with a
     partial group limit ahead of the exchange.
     """
-    shaped = valid_replies(fetches).select(
-        "snapshot_id", "flight_id", "fetch_id", "fetched_at", *project(F.col("reply"), F.col("payload"))
+    shaped = parsed_replies(fetches).select(
+        "snapshot_id", "flight_id", "fetch_id", "fetched_at", "_valid", *project(F.col("reply"), F.col("payload"))
     )
     if refine is not None:
         shaped = refine(shaped)
-    w = Window.partitionBy(*FLIGHT_KEY).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    return shaped.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    # Valid replies sort first, so the first row of a key is its chosen reply
+    # whenever it has a valid one; keys with none are dropped after the pick.
+    w = Window.partitionBy(*FLIGHT_KEY).orderBy(
+        F.col("_valid").desc(), F.col("fetched_at").desc(), F.col("fetch_id").desc()
+    )
+    picked = shaped.withColumn("_pick", F.row_number().over(w))
+    return picked.where((F.col("_pick") == 1) & F.col("_valid")).drop("_pick", "_valid")
 
 
 def listed_flights(listing: DataFrame, columns: list[str]) -> DataFrame:
