@@ -38,7 +38,9 @@ def _with_one(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, check_every: int = 5
+) -> DataFrame:
     """Weighted PageRank of the nodes of ``edges`` (columns src, dst, weight).
 
     r(v) = (1 - d)/N + d * (sum over u -> v of r(u) w(u,v)/W(u) + sum over
@@ -77,8 +79,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         )
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("r"))
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         ranks = step(ranks.select("node", "r")).checkpoint()
+        if i % check_every and i < max_iter:
+            continue
+        # The stopping test runs every ``check_every`` steps; stopping a few
+        # steps after the change first drops below ``tol`` only moves the
+        # ranks closer to the fixed point.
         change = ranks.agg(F.sum(F.abs(F.col("r") - F.col("prev")))).first()[0]
         if change is None or change < tol:
             break

@@ -49,8 +49,13 @@ def build_report(flights: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _sorted(df: DataFrame) -> DataFrame:
-    return df.orderBy(*df.columns)
+def _one_sorted_file(df: DataFrame) -> DataFrame:
+    """All rows in one partition, sorted by every column.
+
+    The result is moved into one partition first and sorted there, so the
+    upstream stages keep their parallelism and no range-sampling job runs.
+    """
+    return df.repartition(1).sortWithinPartitions(*df.columns)
 
 
 def write_report(report: dict[str, DataFrame], out_dir: str) -> list[tuple[str, str]]:
@@ -62,24 +67,28 @@ def write_report(report: dict[str, DataFrame], out_dir: str) -> list[tuple[str,
     written = []
     for name, df in report.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        _sorted(df).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        _one_sorted_file(df).write.mode("overwrite").option("header", True).csv(path)
         written.append((name, path))
     return written
 
 
 def read_report_summary(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
-    """One row per written report: name, folder, data rows and CSV files, read back from disk."""
-    parts = []
-    for name, path in written:
-        df = spark.read.option("header", True).csv(path).select(F.input_file_name().alias("_file"))
-        parts.append(df.agg(
-            F.lit(name).alias("report"), F.lit(path).alias("path"),
-            F.count("*").alias("rows"), F.countDistinct("_file").alias("files"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per written report: name, folder, data rows and CSV files, read back from disk in one job.
+
+    Files are read as text, so the count is of data lines (the header line of
+    each file is left out); report rows hold no line breaks.
+    """
+    names = spark.createDataFrame(written, "report string, path string")
+    lines = spark.read.text([f"{p}/*.csv" for _, p in written]).select(
+        F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("report"),
+        F.input_file_name().alias("_file"),
+    )
+    per_report = lines.groupBy("report").agg(
+        (F.count("*") - F.countDistinct("_file")).alias("rows"), F.countDistinct("_file").alias("files")
+    )
+    return names.join(per_report, "report", "left").select(
+        "report", "path", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("files", F.lit(0)).alias("files")
+    )
 
 
 def export_report_csv(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
