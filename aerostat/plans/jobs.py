@@ -23,14 +23,29 @@ def routes(spark: SparkSession, folder: str) -> DataFrame:
     return S.route_distances(flights(spark, folder))
 
 
+def _work_dir(spark: SparkSession, kind: str, folder: str) -> str:
+    import hashlib
+
+    from aerostat.session import require_checkpoint_dir
+
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:16]
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}/{digest}"
+
+
 # --- replies and cleaning -------------------------------------------------
 
 def clean_flight_records(spark: SparkSession, folder: str) -> DataFrame:
-    return flights(spark, folder)
+    """Write the flights table of ``folder`` and return it as written."""
+    from aerostat.plans.landing import land_flights
+
+    return land_flights(spark, folder, _work_dir(spark, "aerostat-landed", folder))
 
 
 def quarantine_bad_fetches(spark: SparkSession, folder: str) -> DataFrame:
-    return replies.quarantine_bad_fetches(read_fetches(spark, folder))
+    """Write the quarantined replies apart from the flights table and return them."""
+    from aerostat.plans.landing import land_quarantine
+
+    return land_quarantine(spark, folder, _work_dir(spark, "aerostat-landed", folder))
 
 
 def time_details_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +65,10 @@ def payload_extra_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_replies(spark: SparkSession, folder: str) -> DataFrame:
-    return replies.orphan_replies(read_listing(spark, folder), read_fetches(spark, folder))
+    """Write the orphan replies apart from the flights table and return them."""
+    from aerostat.plans.landing import land_orphans
+
+    return land_orphans(spark, folder, _work_dir(spark, "aerostat-landed", folder))
 
 
 def fetch_latency_by_poll(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,11 +184,18 @@ def airline_market_share_by_continent(spark: SparkSession, folder: str) -> DataF
 # --- the listing --------------------------------------------------------------
 
 def validate_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return L.validate_listing_rows(read_listing(spark, folder))
+    """Write rejected listing rows apart from accepted ones and return the rejects."""
+    from aerostat.plans.landing import land_listing_checks
+
+    return land_listing_checks(spark, folder, _work_dir(spark, "aerostat-landed", folder))
 
 
 def upsert_latest_flight_state(spark: SparkSession, folder: str) -> DataFrame:
-    return L.upsert_latest_flight_state(read_listing(spark, folder))
+    """Merge the listing of ``folder`` into the flight state table and return the current state."""
+    from aerostat.plans.flight_state import current_flight_state, merge_into
+
+    state = merge_into(spark, _work_dir(spark, "aerostat-flight-state", folder), read_listing(spark, folder))
+    return current_flight_state(state)
 
 
 def airline_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,15 +399,6 @@ stream_emergency_alerts = _stream("stream_emergency_alerts")
 
 # --- whole runs -------------------------------------------------------------------
 
-def _work_dir(spark: SparkSession, kind: str, folder: str) -> str:
-    import hashlib
-
-    from aerostat.session import require_checkpoint_dir
-
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:16]
-    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}/{digest}"
-
-
 def snapshot_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report run over ``folder``; returns what was written (report, path, rows, files)."""
     from aerostat.plans.report import run_snapshot_report

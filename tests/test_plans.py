@@ -58,3 +58,30 @@ def test_incremental_load_takes_late_replies(spark, sf001, scratch):
         spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{late}/{name}.parquet")
     assert incremental.pending_polls(spark, late, table) != []
     assert spark_rows(incremental.load_flights_incremental(spark, late, table)) == _expected(spark, sf001)
+
+
+def test_flight_state_merge_is_order_free_and_idempotent(spark, sf001, scratch):
+    from aerostat.operators.listing import upsert_latest_flight_state
+    from aerostat.plans import flight_state
+
+    listing = read_listing(spark, sf001)
+    polls = sorted(r.snapshot_id for r in listing.select("snapshot_id").distinct().collect())
+    half = polls[len(polls) // 2]
+    table = os.path.join(scratch, "state")
+    # Newer polls first, then older ones, then everything again.
+    flight_state.merge_into(spark, table, listing.where(F.col("snapshot_id") >= half))
+    flight_state.merge_into(spark, table, listing.where(F.col("snapshot_id") < half))
+    state = flight_state.merge_into(spark, table, listing)
+    got = spark_rows(flight_state.current_flight_state(state))
+    assert got == spark_rows(upsert_latest_flight_state(listing))
+
+
+def test_landing_writes_rejects_apart_from_accepted(spark, odd, scratch):
+    from aerostat.plans import landing
+
+    rejected = landing.land_listing_checks(spark, odd, scratch)
+    accepted = spark.read.parquet(os.path.join(scratch, "accepted"))
+    listing = read_listing(spark, odd)
+    keys = listing.select("snapshot_id", "flight_id").distinct().count()
+    assert accepted.count() + rejected.select("snapshot_id", "flight_id").distinct().count() == keys
+    assert accepted.join(rejected, ["snapshot_id", "flight_id"]).count() == 0
