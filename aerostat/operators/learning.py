@@ -151,7 +151,7 @@ def airspace_position_clusters(listing: DataFrame, k: int = 50, seed: int = 7) -
     x, y, z = unit_vector_km("latitude", "longitude")
     pts = rows.select("flight_id", x.alias("_x"), y.alias("_y"), z.alias("_z"))
     vec = VectorAssembler(inputCols=["_x", "_y", "_z"], outputCol="_features").transform(pts)
-    model = KMeans(featuresCol="_features", predictionCol="cluster_id", k=k, seed=seed, maxIter=40).fit(vec)
+    model = KMeans(featuresCol="_features", predictionCol="cluster_id", k=k, seed=seed, maxIter=20).fit(vec)
     scored = model.transform(vec)
     r = F.sqrt(F.avg("_x") ** 2 + F.avg("_y") ** 2 + F.avg("_z") ** 2)
     return scored.groupBy("cluster_id").agg(

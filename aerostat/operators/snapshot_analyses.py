@@ -60,11 +60,21 @@ def continent_pair_airline_counts(flights: DataFrame) -> DataFrame:
     )
 
 
+def with_route_distance(flights: DataFrame) -> DataFrame:
+    """The flights table without its arrays, plus each flight's trail length as ``route_distance``.
+
+    This is all the per-poll analyses read, so it is the projection worth
+    caching when several of them run over the same flights.
+    """
+    keep = [c for c in flights.columns if not c.startswith(("trail_", "time_details_"))]
+    return flights.select(*keep, trail_length_km("trail_lat", "trail_lng").alias("route_distance"))
+
+
 def route_distances(flights: DataFrame) -> DataFrame:
     """Every active flight with the length of its recorded trail in km."""
-    return flights.where(_active()).select(
-        *ROUTE_COLUMNS, trail_length_km("trail_lat", "trail_lng").alias("route_distance")
-    )
+    if "route_distance" not in flights.columns:
+        flights = with_route_distance(flights)
+    return flights.where(_active()).select(*ROUTE_COLUMNS, "route_distance")
 
 
 def longest_route(routes: DataFrame) -> DataFrame:

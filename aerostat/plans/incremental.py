@@ -101,7 +101,7 @@ def load_polls(spark: SparkSession, folder: str, table_dir: str, polls: list[int
 
 
 def load_flights_incremental(
-    spark: SparkSession, folder: str, table_dir: str, polls_per_commit: int = 64, max_groups: int | None = None
+    spark: SparkSession, folder: str, table_dir: str, polls_per_commit: int = 128, max_groups: int | None = None
 ) -> DataFrame:
     """Load every pending poll of ``folder`` into ``table_dir`` and return the loaded table.
 

@@ -9,6 +9,8 @@ by all ten results, then released.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,18 +60,22 @@ def _one_sorted_file(df: DataFrame) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(*df.columns)
 
 
-def write_report(report: dict[str, DataFrame], out_dir: str) -> list[tuple[str, str]]:
+def write_report(report: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> list[tuple[str, str]]:
     """Write every result as one headed CSV file in ``out_dir/<name>/`` (overwriting).
 
     Results are aggregates, so bringing each into one file is cheap; rows are
-    sorted by all columns so a file is stable from run to run.
+    sorted by all columns so a file is stable from run to run.  Up to
+    ``parallel`` writes run as concurrent Spark jobs.
     """
-    written = []
-    for name, df in report.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
         path = f"{out_dir.rstrip('/')}/{name}"
         _one_sorted_file(df).write.mode("overwrite").option("header", True).csv(path)
-        written.append((name, path))
-    return written
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(write, report.items()))
 
 
 def read_report_summary(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
@@ -93,8 +99,7 @@ def read_report_summary(spark: SparkSession, written: list[tuple[str, str]]) ->
 
 def export_report_csv(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Clean the landed tables, write the ten analyses as CSV and summarise what was written."""
-    flights = cleaning.clean_flight_records(read_listing(spark, folder), read_fetches(spark, folder))
-    flights = flights.persist(StorageLevel.MEMORY_AND_DISK)
+    flights = _shared_flights(cleaning.clean_flight_records(read_listing(spark, folder), read_fetches(spark, folder)))
     try:
         written = write_report(build_report(flights), out_dir)
     finally:
@@ -102,6 +107,17 @@ def export_report_csv(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     return read_report_summary(spark, written)
 
 
+def _shared_flights(flights: DataFrame) -> DataFrame:
+    """The narrow flights projection the report reads, cached and materialised once.
+
+    It is built before the concurrent writes start, so they all read the
+    cache instead of each cleaning the replies again.
+    """
+    shared = S.with_route_distance(flights).persist(StorageLevel.MEMORY_AND_DISK)
+    shared.count()
+    return shared
+
+
 def run_snapshot_report(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """The whole run: landed polls and replies to flights, ten analyses and a poll summary, as CSV.
 
@@ -110,7 +126,7 @@ def run_snapshot_report(spark: SparkSession, folder: str, out_dir: str) -> DataF
     see how complete each poll's figures are.
     """
     listing, fetches = read_listing(spark, folder), read_fetches(spark, folder)
-    flights = cleaning.clean_flight_records(listing, fetches).persist(StorageLevel.MEMORY_AND_DISK)
+    flights = _shared_flights(cleaning.clean_flight_records(listing, fetches))
     try:
         report = build_report(flights)
         report["snapshot_completeness"] = snapshot_completeness(read_snapshots(spark, folder), listing, fetches)
