@@ -90,7 +90,7 @@ def load_polls(spark: SparkSession, folder: str, table_dir: str, polls: list[int
     fetches = read_fetches(spark, folder).where(F.col("snapshot_id").isin(polls))
     rows = cleaning.clean_flight_records(listing, fetches)
     (
-        rows.repartition("snapshot_id")
+        rows.hint("rebalance", "snapshot_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_id")

@@ -26,7 +26,9 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> str:
 def land_flights(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the flights table (partitioned by snapshot_id) and return it as written."""
     flights = cleaning.clean_flight_records(read_listing(spark, folder), read_fetches(spark, folder))
-    path = _write(flights.repartition("snapshot_id"), f"{out_dir}/flights", "snapshot_id")
+    # Rebalancing on the partition column keeps one poll's rows in few files,
+    # while adaptive execution splits a poll that is much larger than the rest.
+    path = _write(flights.hint("rebalance", "snapshot_id"), f"{out_dir}/flights", "snapshot_id")
     return spark.read.parquet(path).select(*flights.columns).withColumn(
         "snapshot_id", F.col("snapshot_id").cast("bigint")
     ).select(*cleaning.FLIGHT_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,9 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     writes to this folder so a lost executor never forces a replay of every
     earlier iteration.  The folder is taken from the session (either
     ``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir``
-    setting); the library never picks one itself.
+    setting).  Only a local-mode session without one gets a fresh temporary
+    folder; on a cluster a missing setting is an error, since a folder on one
+    machine is not visible to the others.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +26,10 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session may keep checkpoints on its own disk.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="aerostat-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir (a folder every executor can reach) "
         "before running iterative jobs."
