@@ -134,3 +134,10 @@ def run_snapshot_report(spark: SparkSession, folder: str, out_dir: str) -> DataF
     finally:
         flights.unpersist()
     return read_report_summary(spark, written)
+
+
+def preview_report(report: dict[str, DataFrame], rows: int = 20) -> None:
+    """Print the first rows of every result to the console (opt-in; runs one job per result)."""
+    for name, df in report.items():
+        print(f"== {name}")
+        df.show(rows, truncate=False)
