@@ -23,6 +23,7 @@ from aerostat.functions.duck import known_sql as _k
 from aerostat.functions.geo import trail_length_km
 from aerostat.functions.text import continent, is_known, manufacturer
 from aerostat.operators.cleaning import CLEAN_FLIGHT_RECORDS_SQL as _FLIGHTS
+from aerostat.operators.joins import broadcast_if_small
 from aerostat.operators.ranking import one_per_group, pick_per_group, top_n_with_ties, winners
 
 
@@ -196,11 +197,11 @@ def top_model_by_origin_continent(flights: DataFrame) -> DataFrame:
 def top_models_by_registration_country(flights: DataFrame, airlines: DataFrame, n: int = 3) -> DataFrame:
     """Per poll and airline registration country, the top-n flown models, ties kept.
 
-    ``airlines`` is a reference list of fixed size; the join is a plain
-    equi-join that Spark broadcasts when its statistics show it is small.
+    ``airlines`` is a reference list; it is broadcast after a row-count
+    check, and joined with a shuffle if it ever outgrows that.
     """
-    countries = airlines.where(F.col("registration_country").isNotNull()).select(
-        "airline_icao", "registration_country"
+    countries = broadcast_if_small(
+        airlines.where(F.col("registration_country").isNotNull()).select("airline_icao", "registration_country")
     )
     counts = (
         flights.where(_active() & is_known("aircraft_model"))

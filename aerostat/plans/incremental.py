@@ -3,7 +3,8 @@
 The table lives in ``table_dir/flights`` partitioned by ``snapshot_id``.  A
 poll is committed when its partition has been written and a marker row for it
 has been added to ``table_dir/commits``; the marker records how many listing
-keys and which reply ids the poll's rows were built from.
+keys and replies the poll's rows were built from, and a fingerprint of the
+reply ids.
 
 A run loads, in ``started_at`` order, every poll that is not committed yet,
 plus every committed poll that has since gained listing rows or replies (a
@@ -29,7 +30,8 @@ from aerostat.sources import read_fetches, read_listing, read_snapshots
 COMMIT_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("listed_keys", T.LongType()),
-    T.StructField("fetch_ids", T.ArrayType(T.LongType())),
+    T.StructField("replies", T.LongType()),
+    T.StructField("reply_fingerprint", T.DecimalType(38, 0)),
     T.StructField("run_group", T.StringType()),
 ])
 
@@ -56,11 +58,20 @@ def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def poll_state(listing: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per poll: distinct listing keys and the ids of its replies (the inputs of its rows)."""
+    """Per poll: distinct listing keys, distinct replies and a fingerprint of the reply ids.
+
+    The fingerprint is the sum of 64-bit hashes of the poll's distinct reply
+    ids, so the marker stays one small row however many replies a poll has,
+    and any added reply changes it.
+    """
     keys = listing.select(*FLIGHT_KEY).distinct().groupBy("snapshot_id").agg(F.count("*").alias("listed_keys"))
-    replies = fetches.groupBy("snapshot_id").agg(F.sort_array(F.collect_set("fetch_id")).alias("fetch_ids"))
+    replies = fetches.select("snapshot_id", "fetch_id").distinct().groupBy("snapshot_id").agg(
+        F.count("*").alias("replies"),
+        F.sum(F.xxhash64("fetch_id").cast("decimal(38,0)")).alias("reply_fingerprint"),
+    )
     return keys.join(replies, "snapshot_id", "left").select(
-        "snapshot_id", "listed_keys", F.coalesce("fetch_ids", F.array().cast("array<bigint>")).alias("fetch_ids")
+        "snapshot_id", "listed_keys", F.coalesce("replies", F.lit(0)).alias("replies"),
+        F.coalesce("reply_fingerprint", F.lit(0).cast("decimal(38,0)")).alias("reply_fingerprint"),
     )
 
 
@@ -69,10 +80,14 @@ def pending_polls(spark: SparkSession, folder: str, table_dir: str) -> list[int]
     listing, fetches = read_listing(spark, folder), read_fetches(spark, folder)
     state = poll_state(listing, fetches)
     done = _commits(spark, table_dir).select(
-        "snapshot_id", F.col("listed_keys").alias("_k"), F.col("fetch_ids").alias("_f")
+        "snapshot_id", F.col("listed_keys").alias("_k"), F.col("replies").alias("_n"),
+        F.col("reply_fingerprint").alias("_f"),
     )
     stale = state.join(done, "snapshot_id", "left").where(
-        F.col("_k").isNull() | (F.col("_k") != F.col("listed_keys")) | (F.col("_f") != F.col("fetch_ids"))
+        F.col("_k").isNull()
+        | (F.col("_k") != F.col("listed_keys"))
+        | (F.col("_n") != F.col("replies"))
+        | (F.col("_f") != F.col("reply_fingerprint"))
     )
     order = read_snapshots(spark, folder).select("snapshot_id", "started_at")
     rows = (
