@@ -93,3 +93,31 @@ def number_or_null(v, spark_type: str) -> Column:
     """A JSON number cast to ``spark_type``; NULL for anything that is not a number."""
     v = _col(v)
     return F.when(is_number(v), _as(v, spark_type))
+
+
+# The same rules as SQL text, for building wide projections with one
+# expression parse per column instead of many small Column calls.
+
+def path_sql(*keys: str) -> str:
+    """A VARIANT path literal selecting nested object keys."""
+    return "'$" + "".join(f"[\"{k}\"]" for k in keys) + "'"
+
+
+def text_sql(v: str, path: str, null_text: str = "None") -> str:
+    return f"coalesce(try_variant_get({v}, {path}, 'string'), '{null_text}')"
+
+
+def integer_or_zero_sql(v: str, path: str = "'$'") -> str:
+    return (
+        f"CASE WHEN try_variant_get({v}, {path}, 'binary') IS NOT NULL THEN CAST(0 AS BIGINT) "
+        f"ELSE coalesce(try_variant_get({v}, {path}, 'bigint'), CAST(0 AS BIGINT)) END"
+    )
+
+
+def number_or_null_sql(v: str, path: str, spark_type: str) -> str:
+    d = f"try_variant_get({v}, {path}, 'double')"
+    is_number = (
+        f"try_variant_get({v}, {path}, 'binary') IS NULL AND {d} IS NOT NULL "
+        f"AND (try_variant_get({v}, {path}, 'timestamp') IS NOT NULL OR abs({d}) > 1.0E12)"
+    )
+    return f"CASE WHEN {is_number} THEN try_variant_get({v}, {path}, '{spark_type}') END"

@@ -84,49 +84,46 @@ def trail_sources(reply: Column, payload: Column) -> list[Column]:
     return [typed.alias("_trail_typed"), reply.alias("_trail_loose")]
 
 
+_POINT_TYPE = "struct<" + ", ".join(f"{k}: {t}" for k, t in TRAIL_KEYS) + ">"
+
+
 def trail_arrays(df: DataFrame) -> DataFrame:
     """Replace the two trail sources of ``df`` by the six ``trail_<key>`` arrays.
 
-    Kept as its own projection so each source is computed once per row and
-    shared by the six arrays.  A missing, null or non-array trail gives empty
-    arrays.
+    The points are first built as one ``array<struct>`` (from the typed
+    reader when it succeeded, else from the VARIANT trail, else empty) and
+    the six arrays are its fields.  Kept as its own projection so the point
+    array is computed once per row and shared by the six columns.
     """
-    typed, loose = F.col("_trail_typed"), trail_points_of(F.col("_trail_loose"))
-    cols = []
-    for key, spark_type in TRAIL_KEYS:
-        empty = F.array().cast(f"array<{spark_type}>")
-        fast = F.transform(typed, _typed_reader(key, spark_type))
-        slow = F.transform(loose, _point_reader(key, spark_type))
-        cols.append(
-            F.when(typed.isNotNull(), fast).when(loose.isNotNull(), slow).otherwise(empty).alias(f"trail_{key}")
-        )
+    fast = ", ".join(
+        f"'{k}', " + (f"p.{k}" if t == "double" else f"try_cast(p.{k} AS {t})") for k, t in TRAIL_KEYS
+    )
+    slow = ", ".join(f"'{k}', " + V.number_or_null_sql("p", V.path_sql(k), t) for k, t in TRAIL_KEYS)
+    loose = "try_variant_get(_trail_loose, '$[\"trail\"]', 'array<variant>')"
+    points = (
+        f"CASE WHEN _trail_typed IS NOT NULL THEN transform(_trail_typed, p -> named_struct({fast})) "
+        f"WHEN {loose} IS NOT NULL THEN transform({loose}, p -> named_struct({slow})) "
+        f"ELSE CAST(array() AS array<{_POINT_TYPE}>) END"
+    )
     others = [c for c in df.columns if c not in ("_trail_typed", "_trail_loose")]
-    return df.select(*others, *cols)
+    shaped = df.select(*others, F.expr(points).alias("_points"))
+    return shaped.select(*others, *[F.col("_points")[k].alias(f"trail_{k}") for k, _ in TRAIL_KEYS])
 
 
 def reply_columns(reply: Column, payload: Column) -> list[Column]:
-    """The typed flight columns read from one parsed reply and its text (trail still as sources)."""
-    cols = [V.text(V.field(reply, k)).alias(k) for k in REPLY_TEXT_KEYS]
+    """The typed flight columns read from one parsed reply and its text (trail still as sources).
+
+    ``reply`` and ``payload`` must be the columns named ``reply`` and
+    ``payload``; the columns are written as SQL expressions so a wide
+    projection costs one parse per column.
+    """
+    cols = [F.expr(V.text_sql("reply", V.path_sql(k))).alias(k) for k in REPLY_TEXT_KEYS]
     for group, leaf in TIME_DETAIL_LEAVES:
-        node = F.try_variant_get(reply, f"$['time_details']['{group}']['{leaf}']", "variant")
-        cols.append(V.integer_or_zero(node).alias(f"time_details_{group}_{leaf}"))
+        path = V.path_sql("time_details", group, leaf)
+        cols.append(F.expr(V.integer_or_zero_sql("reply", path)).alias(f"time_details_{group}_{leaf}"))
     return cols + trail_sources(reply, payload)
 
 
-def _typed_reader(key: str, spark_type: str):
-    def read(p: Column) -> Column:
-        return p[key] if spark_type == "double" else p[key].try_cast(spark_type)
-
-    return read
-
-
-def _point_reader(key: str, spark_type: str):
-    def read(p: Column) -> Column:
-        return V.number_or_null(V.field(p, key), spark_type)
-
-    return read
-
-
 def _listing_side(listing: DataFrame) -> DataFrame:
     flights = listed_flights(listing, list(LISTING_TEXT_COLUMNS))
     return flights.select(*FLIGHT_KEY, *[as_text(c).alias(c) for c in LISTING_TEXT_COLUMNS])
