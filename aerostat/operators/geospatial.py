@@ -275,3 +275,40 @@ FROM flight_listing l LEFT JOIN airports a ON a.airport_iata = l.origin_airport_
      LEFT JOIN airports b ON b.airport_iata = l.destination_airport_iata
 GROUP BY ALL
 """
+
+
+def route_detour_factor(flights: DataFrame, listing: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per airborne flights row: trail length against the great-circle distance between its airports.
+
+    ``detour_factor`` is the recorded trail length over the airport-to-airport
+    distance (NULL when that is 0).  Far above 1 it marks holding patterns,
+    diversions or broken trails; the airports come from the listing's codes,
+    so rows whose codes are not in the airport list are left out.
+    """
+    from aerostat.operators.replies import listed_flights
+    from aerostat.operators.snapshot_analyses import route_distances
+
+    routes = route_distances(flights).select(*KEY, "route_distance")
+    codes = listed_flights(listing, ["origin_airport_iata", "destination_airport_iata"])
+    rows = _with_airports(routes.join(codes, KEY), airports)
+    od = _od_km()
+    return rows.select(
+        *KEY, "origin_airport_iata", "destination_airport_iata", "route_distance", od.alias("od_km"),
+        F.when(od > 0, F.col("route_distance") / od).alias("detour_factor"),
+    )
+
+
+def _route_detour_factor_sql() -> str:
+    from aerostat.operators.snapshot_analyses import ROUTE_DISTANCES_SQL
+
+    return f"""
+WITH r AS ({ROUTE_DISTANCES_SQL}),
+     l AS (SELECT DISTINCT ON (snapshot_id, flight_id) snapshot_id, flight_id, origin_airport_iata,
+                  destination_airport_iata FROM flight_listing)
+SELECT r.snapshot_id, r.flight_id, l.origin_airport_iata, l.destination_airport_iata, r.route_distance,
+       {_HAV_OD} AS od_km, CASE WHEN {_HAV_OD} > 0 THEN r.route_distance / {_HAV_OD} END AS detour_factor
+FROM r JOIN l USING (snapshot_id, flight_id) {_JOIN_OD}
+"""
+
+
+ROUTE_DETOUR_FACTOR_SQL = _route_detour_factor_sql()

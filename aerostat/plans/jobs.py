@@ -296,6 +296,18 @@ def airborne_proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return geospatial.airborne_proximity_pairs(read_listing(spark, folder))
 
 
+def route_detour_factor(spark: SparkSession, folder: str) -> DataFrame:
+    return geospatial.route_detour_factor(
+        flights(spark, folder), read_listing(spark, folder), read_airports(spark, folder)
+    )
+
+
+def poll_health_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from aerostat.operators.completeness import poll_health_by_feed as run
+
+    return run(read_snapshots(spark, folder), read_listing(spark, folder))
+
+
 def continent_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return geospatial.continent_flow_matrix(read_listing(spark, folder), read_airports(spark, folder))
 
