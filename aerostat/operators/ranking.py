@@ -52,11 +52,18 @@ def global_top_n_with_ties(df: DataFrame, value: str, n: int, rank_col: str | No
     """Rows whose rank by ``value`` (descending, over the whole table) is at most ``n``.
 
     The cut-off is found with a distributed ``orderBy().limit(n)`` (per-task
-    top-n, then a merge), so no single task sorts the table.  Only rows at or
-    above the cut-off, n plus ties, are ranked in one window.
+    top-n, then a merge), so no single task sorts the table.  Ranks are
+    computed on the distinct kept values, of which there are at most ``n``,
+    and joined back, so a value shared by a huge number of rows never lands
+    in one task.
     """
     cutoff = df.orderBy(F.col(value).desc()).limit(n).agg(F.min(value).alias("_cutoff"))
     kept = df.join(F.broadcast(cutoff), F.col(value) >= F.col("_cutoff")).drop("_cutoff")
     if rank_col is None:
         return kept
-    return kept.withColumn(rank_col, F.rank().over(Window.orderBy(F.col(value).desc())))
+    per_value = kept.groupBy(value).agg(F.count("*").alias("_rows"))
+    above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_value.select(
+        value, (F.lit(1) + F.coalesce(F.sum("_rows").over(above), F.lit(0))).cast("int").alias(rank_col)
+    )
+    return kept.join(F.broadcast(ranks), value).select(*df.columns, rank_col)
