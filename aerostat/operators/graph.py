@@ -39,7 +39,7 @@ def _with_one(df: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, check_every: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, check_every: int = 6
 ) -> DataFrame:
     """Weighted PageRank of the nodes of ``edges`` (columns src, dst, weight).
 
@@ -80,7 +80,12 @@ def pagerank(
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("r"))
     for i in range(1, max_iter + 1):
-        ranks = step(ranks.select("node", "r")).checkpoint()
+        ranks = step(ranks.select("node", "r"))
+        if i % 2 and i < max_iter:
+            # Two steps per checkpoint: the plan grows threefold per step, and
+            # the second step reuses the first one's exchanges.
+            continue
+        ranks = ranks.checkpoint()
         if i % check_every and i < max_iter:
             continue
         # The stopping test runs every ``check_every`` steps; stopping a few
