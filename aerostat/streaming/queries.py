@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerostat.functions.text import EMERGENCY_SQUAWKS
 from aerostat.operators import cleaning
 from aerostat.operators.ranking import pick_per_group
-from aerostat.operators.replies import FLIGHT_KEY, valid_replies
+from aerostat.operators.replies import FLIGHT_KEY, parsed_replies, valid_replies
 from aerostat.sources.tables import FETCHES_SCHEMA
 from aerostat.streaming.sinks import AppendLog, KeyedTable
 from aerostat.streaming.sources import stream_table
@@ -217,8 +217,6 @@ def stream_clean_flights(
     fetch_id) joined to the listing row.  A better reply arriving later
     replaces the row; a listing row arriving after its reply creates it.
     """
-    from aerostat.operators.replies import reply_outcomes
-
     listing_cols = ["on_ground", "ground_speed", "airline_icao"]
     lst = stream_table(spark, folder, "flight_listing", files_per_batch).select(
         F.lit("listing").alias("kind"), *FLIGHT_KEY,
@@ -254,16 +252,23 @@ def stream_clean_flights(
         batch = batch.persist()
         listed.write(batch.where(F.col("kind") == "listing").select(*FLIGHT_KEY, *listing_cols), batch_id)
         fetched = batch.where(F.col("kind") == "reply").select(*FETCHES_SCHEMA.fieldNames())
-        quarantine.write(
-            reply_outcomes(fetched).where(F.col("outcome") != "valid").select(
-                "fetch_id", "snapshot_id", "flight_id", "http_status", F.col("outcome").alias("reason")
-            ),
-            batch_id,
+        # Status-200 replies are parsed once; the parse decides both the
+        # quarantine reason and the cleaned columns.
+        parsed = parsed_replies(fetched).persist()
+        failed = fetched.where(F.col("http_status").isNull() | (F.col("http_status") != 200)).select(
+            "fetch_id", "snapshot_id", "flight_id", "http_status",
+            F.when(F.col("http_status").isNull(), F.lit("timeout")).otherwise(F.lit("http_error")).alias("reason"),
+        )
+        unusable = parsed.where(~F.col("_valid")).select(
+            "fetch_id", "snapshot_id", "flight_id", "http_status",
+            F.when(F.col("reply").isNull(), F.lit("not_json")).otherwise(F.lit("not_object")).alias("reason"),
         )
-        shaped = valid_replies(fetched).select(
+        quarantine.write(failed.unionByName(unusable), batch_id)
+        shaped = parsed.where(F.col("_valid")).select(
             "snapshot_id", "flight_id", "fetch_id", "fetched_at", *cleaning.reply_columns(F.col("reply"), F.col("payload"))
         )
         replies_log.write(cleaning.trail_arrays(shaped), batch_id)
+        parsed.unpersist()
         touched = batch.select(*FLIGHT_KEY).distinct()
         chosen = pick_per_group(
             replies_log.read(spark).join(touched, FLIGHT_KEY, "left_semi"),

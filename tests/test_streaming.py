@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from aerostat.operators import cleaning, listing as L
+from aerostat.operators import cleaning, listing as L, replies
 from aerostat.sources import read_fetches, read_listing
 from aerostat.streaming import queries as Q
 from tests.compare import spark_rows
@@ -47,6 +47,8 @@ def test_clean_flights(spark, landed, scratch):
         *Q.STREAM_FLIGHT_COLUMNS
     )
     assert got == spark_rows(want)
+    set_aside = spark.read.parquet(os.path.join(scratch, "quarantine")).drop("batch").dropDuplicates(["fetch_id"])
+    assert spark_rows(set_aside) == spark_rows(replies.quarantine_bad_fetches(read_fetches(spark, landed)))
 
 
 def test_latest_position(spark, landed, scratch):
