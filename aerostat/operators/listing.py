@@ -66,15 +66,14 @@ def latest_flight_state(listing: DataFrame) -> DataFrame:
     rows = distinct_rows(listing)
     state_cols = ["snapshot_id", "latitude", "longitude", "altitude", "ground_speed", "on_ground", "airline_icao",
                   "polled_at", "heading"]
-    latest = pick_per_group(
-        rows, ["flight_id"], [-F.unix_micros("polled_at"), -F.col("snapshot_id")], state_cols
+    return pick_per_group(
+        rows, ["flight_id"], [-F.unix_micros("polled_at"), -F.col("snapshot_id")], state_cols,
+        extra=[
+            F.min("polled_at").alias("first_seen"),
+            F.max("polled_at").alias("last_seen"),
+            F.count("*").alias("sightings"),
+        ],
     )
-    span = rows.groupBy("flight_id").agg(
-        F.min("polled_at").alias("first_seen"),
-        F.max("polled_at").alias("last_seen"),
-        F.count("*").alias("sightings"),
-    )
-    return latest.join(span, "flight_id")
 
 
 def upsert_latest_flight_state(listing: DataFrame) -> DataFrame:
@@ -193,7 +192,8 @@ def airport_daily_movements(listing: DataFrame) -> DataFrame:
         ["flight_id"],
         [F.col("polled_at"), F.col("origin_airport_iata"), F.col("destination_airport_iata")],
         ["origin_airport_iata", "destination_airport_iata", "polled_at"],
-    ).join(listing.groupBy("flight_id").agg(F.max("polled_at").alias("last_seen")), "flight_id")
+        extra=[F.max("polled_at").alias("last_seen")],
+    )
     moves = spans.select(
         F.inline(F.array(
             F.struct(utc_day("polled_at").alias("day"), F.col("origin_airport_iata").alias("airport_iata"),

@@ -35,17 +35,21 @@ def one_per_group(df: DataFrame, group: Sequence[str], order: Sequence) -> DataF
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
-def pick_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], keep: Sequence[str]) -> DataFrame:
+def pick_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], keep: Sequence[str], extra: Sequence[Column] = ()
+) -> DataFrame:
     """One row per group: the ``keep`` columns of the row that sorts first by ``order``.
 
     Built on ``min_by`` so Spark combines partial winners on the map side; a
     group holding a third of all rows never sorts in a single task.  ``order``
     must be ascending expressions; negate numbers to prefer large values.
+    ``extra`` aggregates (aliased) are computed in the same aggregation.
     """
     picked = df.groupBy(*group).agg(
-        F.min_by(F.struct(*[F.col(c) for c in keep]), F.struct(*order)).alias("_pick")
+        F.min_by(F.struct(*[F.col(c) for c in keep]), F.struct(*order)).alias("_pick"), *extra
     )
-    return picked.select(*group, *[F.col(f"_pick.{c}").alias(c) for c in keep])
+    extra_names = [c for c in picked.columns if c not in (*group, "_pick")]
+    return picked.select(*group, *[F.col(f"_pick.{c}").alias(c) for c in keep], *extra_names)
 
 
 def global_top_n_with_ties(df: DataFrame, value: str, n: int, rank_col: str | None = "rank") -> DataFrame:
