@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostat.functions.duck import haversine_sql
-from aerostat.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector_km
+from aerostat.functions.geo import haversine_km, unit_vector_km
 from aerostat.operators.joins import broadcast_if_small
 from aerostat.operators.listing import KEY, airborne, distinct_rows
 from aerostat.operators.ranking import pick_per_group
@@ -198,7 +198,6 @@ def continent_flow_matrix(listing: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "EARTH_RADIUS_KM",
     "airborne_proximity_pairs",
     "continent_flow_matrix",
     "flight_progress",
@@ -206,6 +205,7 @@ __all__ = [
     "nearest_airport_on_ground",
     "origin_destination_distance",
     "position_grid_density",
+    "route_detour_factor",
 ]
 
 
