@@ -116,8 +116,12 @@ def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
             "node", "prev", F.least("prev", F.coalesce("_offer", "prev")).alias("label")
         )
 
-    for _ in range(max_iter):
-        labels = step(labels.select("node", "label")).checkpoint()
+    for i in range(1, max_iter + 1):
+        labels = step(labels.select("node", "label"))
+        if i % 2 and i < max_iter:
+            # Two steps per checkpoint and stopping test.
+            continue
+        labels = labels.checkpoint()
         if labels.where(F.col("label") != F.col("prev")).limit(1).count() == 0:
             break
     labels = labels.select("node", "label")
@@ -149,7 +153,8 @@ def hop_distance(edges: DataFrame, source: DataFrame, max_iter: int = 10_000) ->
         )
         if nxt.limit(1).count() == 0:
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        # A flat union of checkpointed frontiers: its plan grows by one leaf per hop.
+        reached = reached.unionByName(nxt)
         frontier = nxt
     return reached.select(F.col("node").alias("airport_iata"), F.col("hops").cast("int").alias("hops"))
 
