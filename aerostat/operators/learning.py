@@ -129,6 +129,11 @@ def on_ground_imputation(listing: DataFrame, seed: int = 7) -> DataFrame:
         feats += [f"_{c}", f"_{c}_known"]
     rows = rows.withColumn("_label", F.col("on_ground").cast("double"))
     train = rows.where(F.col("on_ground").isin(0, 1) & ~F.col("flight_id").endswith("f"))
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: every row is returned without a prediction.
+        return rows.select(
+            *KEY, F.col("on_ground").isNotNull().alias("labelled"), F.lit(None).cast("int").alias("predicted_on_ground")
+        )
     model = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="_features"),
         DecisionTreeClassifier(featuresCol="_features", labelCol="_label", maxDepth=6, seed=seed),
@@ -151,6 +156,10 @@ def airspace_position_clusters(listing: DataFrame, k: int = 50, seed: int = 7) -
     x, y, z = unit_vector_km("latitude", "longitude")
     pts = rows.select("flight_id", x.alias("_x"), y.alias("_y"), z.alias("_z"))
     vec = VectorAssembler(inputCols=["_x", "_y", "_z"], outputCol="_features").transform(pts)
+    if vec.limit(1).count() == 0:
+        return rows.sparkSession.createDataFrame(
+            [], "cluster_id int, center_lat double, center_lng double, positions bigint, flights bigint"
+        )
     model = KMeans(featuresCol="_features", predictionCol="cluster_id", k=k, seed=seed, maxIter=20).fit(vec)
     scored = model.transform(vec)
     r = F.sqrt(F.avg("_x") ** 2 + F.avg("_y") ** 2 + F.avg("_z") ** 2)

@@ -9,7 +9,6 @@ listing rows that pass every rule are written as the accepted listing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerostat.operators import cleaning, listing as L, replies
 from aerostat.sources import read_fetches, read_listing
@@ -29,21 +28,19 @@ def land_flights(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     # Rebalancing on the partition column keeps one poll's rows in few files,
     # while adaptive execution splits a poll that is much larger than the rest.
     path = _write(flights.hint("rebalance", "snapshot_id"), f"{out_dir}/flights", "snapshot_id")
-    return spark.read.parquet(path).select(*flights.columns).withColumn(
-        "snapshot_id", F.col("snapshot_id").cast("bigint")
-    ).select(*cleaning.FLIGHT_COLUMNS)
+    return spark.read.schema(flights.schema).parquet(path).select(*cleaning.FLIGHT_COLUMNS)
 
 
 def land_quarantine(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the replies that cannot become flight rows, with their reason, and return them."""
-    path = _write(replies.quarantine_bad_fetches(read_fetches(spark, folder)), f"{out_dir}/quarantine")
-    return spark.read.parquet(path)
+    quarantined = replies.quarantine_bad_fetches(read_fetches(spark, folder))
+    return spark.read.schema(quarantined.schema).parquet(_write(quarantined, f"{out_dir}/quarantine"))
 
 
 def land_orphans(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the replies whose poll and flight have no listing row, and return them."""
     orphans = replies.orphan_replies(read_listing(spark, folder), read_fetches(spark, folder))
-    return spark.read.parquet(_write(orphans, f"{out_dir}/orphans"))
+    return spark.read.schema(orphans.schema).parquet(_write(orphans, f"{out_dir}/orphans"))
 
 
 def land_listing_checks(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -51,7 +48,7 @@ def land_listing_checks(spark: SparkSession, folder: str, out_dir: str) -> DataF
     listing = read_listing(spark, folder)
     rejected = L.validate_listing_rows(listing)
     path = _write(rejected, f"{out_dir}/rejected")
-    rejected = spark.read.parquet(path)
+    rejected = spark.read.schema(rejected.schema).parquet(path)
     accepted = L.distinct_rows(listing).join(rejected.select(*L.KEY).distinct(), L.KEY, "left_anti")
     _write(accepted, f"{out_dir}/accepted")
     return rejected
