@@ -246,8 +246,19 @@ def aircraft_utilization(listing: DataFrame) -> DataFrame:
 
 
 def cruise_altitude_by_type(listing: DataFrame) -> DataFrame:
-    """Per aircraft type: flights, mean of their peak altitudes and the highest altitude."""
-    peaks = listing.where(airborne()).groupBy("flight_id", "aircraft_code").agg(F.max("altitude").alias("_peak"))
+    """Per aircraft type: flights, mean of their peak altitudes and the highest altitude.
+
+    A flight's peak is its greatest airborne altitude; a flight reported with
+    several types counts under each of them with that same peak.
+    """
+    per_flight = listing.where(airborne()).groupBy("flight_id").agg(
+        F.max("altitude").alias("_peak"), F.collect_set("aircraft_code").alias("_codes"),
+        F.max(F.col("aircraft_code").isNull().cast("int")).alias("_null_code"),
+    )
+    codes = F.when(F.col("_null_code") == 1, F.concat("_codes", F.array(F.lit(None).cast("string")))).otherwise(
+        F.col("_codes")
+    )
+    peaks = per_flight.select("_peak", F.explode(codes).alias("aircraft_code"))
     return peaks.groupBy("aircraft_code").agg(
         F.count("*").alias("flights"),
         F.avg("_peak").alias("avg_peak_altitude"),
@@ -402,8 +413,11 @@ FROM (SELECT DISTINCT ON (snapshot_id, flight_id) * FROM flight_listing WHERE re
 """
 
 CRUISE_ALTITUDE_BY_TYPE_SQL = """
-WITH p AS (SELECT flight_id, aircraft_code, max(altitude) AS peak FROM flight_listing WHERE on_ground = 0 GROUP BY ALL)
-SELECT aircraft_code, count(*) AS flights, avg(peak) AS avg_peak_altitude, max(peak) AS max_altitude FROM p GROUP BY ALL
+WITH a AS (SELECT * FROM flight_listing WHERE on_ground = 0),
+     p AS (SELECT flight_id, max(altitude) AS peak FROM a GROUP BY ALL),
+     c AS (SELECT DISTINCT flight_id, aircraft_code FROM a)
+SELECT aircraft_code, count(*) AS flights, avg(peak) AS avg_peak_altitude, max(peak) AS max_altitude
+FROM c JOIN p USING (flight_id) GROUP BY ALL
 """
 
 BUSIEST_AIRLINE_WEEK_SQL = """
