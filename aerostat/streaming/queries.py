@@ -312,7 +312,7 @@ LATE_SCHEMA = T.StructType([
 
 
 def stream_late_row_audit(
-    spark: SparkSession, folder: str, state_dir: str, delay_seconds: int = 600,
+    spark: SparkSession, folder: str, state_dir: str, delay_seconds: int = 600, block_rows: int = 1_000_000,
     trigger: dict = AVAILABLE_NOW, wait: bool = True, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Listing rows that landed after the watermark had passed their poll.
@@ -332,17 +332,20 @@ def stream_late_row_audit(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         before = maxima.read_before(spark, batch_id).agg(F.max("max_polled_at").alias("_prev"))
-        per_file = batch.groupBy("_file").agg(F.max("polled_at").alias("_file_max"))
-        # Files of one batch land in name order; the prefix runs over the
-        # (few) files of the batch, not over rows.
-        prefix = per_file.withColumn(
-            "_earlier_files",
-            F.max("_file_max").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
-        ).select("_file", "_earlier_files")
-        in_file = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-        rows = batch.withColumn("_earlier_rows", F.max("polled_at").over(in_file)).join(prefix, "_file")
+        # Landing order is (file, row index).  Rows are cut into blocks of
+        # ``block_rows``; the maxima of earlier blocks come from a prefix over
+        # the (few) blocks, the rows before a row in its block from a window
+        # bounded by the block size, so no task ever holds a whole file.
+        blocked = batch.withColumn("_block", F.floor(F.col("_row") / block_rows))
+        per_block = blocked.groupBy("_file", "_block").agg(F.max("polled_at").alias("_block_max"))
+        prefix = per_block.withColumn(
+            "_earlier_blocks",
+            F.max("_block_max").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)),
+        ).select("_file", "_block", "_earlier_blocks")
+        in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+        rows = blocked.withColumn("_earlier_rows", F.max("polled_at").over(in_block)).join(prefix, ["_file", "_block"])
         rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(before.withColumn("_one", F.lit(1))), "_one")
-        seen = F.greatest("_prev", "_earlier_files", "_earlier_rows")
+        seen = F.greatest("_prev", "_earlier_blocks", "_earlier_rows")
         mark = F.timestamp_seconds(F.unix_seconds(seen) - delay_seconds)
         w = F.window("polled_at", "1 hour")
         late = rows.withColumn("watermark", mark).where(F.col("polled_at") < F.col("watermark")).select(

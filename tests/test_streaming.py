@@ -98,3 +98,20 @@ def test_emergency_alerts(spark, odd, scratch):
 def test_late_rows_are_behind_the_watermark(spark, landed, scratch):
     out = Q.stream_late_row_audit(spark, landed, scratch, files_per_batch=1)
     assert out.where("polled_at >= watermark OR late_by_seconds <= 0").count() == 0
+
+
+def test_late_rows_match_a_scan_in_landing_order(spark, sf001, scratch):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf001, "flight_listing.parquet"), columns=["snapshot_id", "flight_id", "polled_at"])
+    want, seen = set(), None
+    for sid, fid, ts in zip(*(table.column(c).to_pylist() for c in ("snapshot_id", "flight_id", "polled_at"))):
+        ts = ts.replace(tzinfo=None)
+        if seen is not None:
+            mark = seen.timestamp() - 600
+            if ts.timestamp() < mark:
+                want.add((sid, fid, int(mark - ts.timestamp())))
+        seen = ts if seen is None or ts > seen else seen
+    out = Q.stream_late_row_audit(spark, sf001, scratch, block_rows=100)
+    got = {(r.snapshot_id, r.flight_id, r.late_by_seconds) for r in out.collect()}
+    assert want and got == want
