@@ -140,48 +140,70 @@ def clean_flight_records(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     return replies.join(_listing_side(listing), FLIGHT_KEY, "inner").select(*FLIGHT_COLUMNS)
 
 
-def _children(node: Column, path: Column) -> Column:
-    entries = F.map_entries(F.try_variant_get(node, "$", "map<string,variant>"))
-    return F.transform(
-        entries, lambda e: F.struct(F.concat(path, F.lit("_"), e["key"]).alias("path"), e["value"].alias("node"))
-    )
+def time_detail_leaves_sql(max_depth: int = 8) -> str:
+    """SQL for all leaves below ``time_details`` as ``array<struct<path, pos, node, text>>``.
+
+    Reads columns ``reply`` (VARIANT) and ``payload`` (text).  Objects are
+    walked twice in step: the VARIANT gives each value with its JSON type,
+    and the text, read as a map, gives the keys in the order the payload
+    lists them.  ``pos`` is the list of key positions along the path, so when
+    two paths join to the same name the later one in the payload is the one
+    with the greater ``pos``; only that one is kept.  An empty object yields
+    nothing.
+    """
 
+    def items(text_map: str, value_map: str, path_of, pos_of) -> str:
+        return (
+            f"transform(map_entries({text_map}), (e, i) -> named_struct("
+            f"'path', {path_of('e.key')}, 'pos', {pos_of('i')}, "
+            f"'node', element_at({value_map}, e.key), 'text', e.value))"
+        )
 
-def time_detail_leaves(reply: Column, max_depth: int = 8) -> Column:
-    """All leaves below ``time_details`` as ``array<struct<path, node>>``.
+    def is_object(node: str) -> str:
+        return f"coalesce(startswith(schema_of_variant({node}), 'OBJECT'), false)"
 
-    Objects are expanded level by level (up to ``max_depth`` levels) inside
-    one expression, so the reply is read once; an empty object vanishes.
-    """
-    top = F.map_entries(F.try_variant_get(reply, "$['time_details']", "map<string,variant>"))
-    level = F.transform(top, lambda e: F.struct(e["key"].alias("path"), e["value"].alias("node")))
+    top = items(
+        "from_json(get_json_object(payload, '$.time_details'), 'map<string,string>')",
+        "try_variant_get(reply, '$[\"time_details\"]', 'map<string,variant>')",
+        lambda k: k,
+        lambda i: f"array({i})",
+    )
+    level = top
     for _ in range(max_depth - 1):
-        level = F.flatten(
-            F.transform(
-                level,
-                lambda x: F.when(
-                    F.schema_of_variant(x["node"]).startswith("OBJECT"), _children(x["node"], x["path"])
-                ).otherwise(F.array(x)),
-            )
+        children = items(
+            "from_json(x.text, 'map<string,string>')",
+            "try_variant_get(x.node, '$', 'map<string,variant>')",
+            lambda k: f"concat(x.path, '_', {k})",
+            lambda i: f"concat(x.pos, array({i}))",
         )
-    return F.filter(level, lambda x: ~F.schema_of_variant(x["node"]).startswith("OBJECT"))
+        level = f"flatten(transform({level}, x -> CASE WHEN {is_object('x.node')} THEN {children} ELSE array(x) END))"
+    return f"filter({level}, x -> NOT {is_object('x.node')})"
+
+
+def latest_paths_sql(leaves: str) -> str:
+    """SQL keeping, of the leaves in column ``leaves`` that share a path, the one latest in the payload."""
+    return f"filter({leaves}, x -> NOT exists({leaves}, y -> y.path = x.path AND y.pos > x.pos))"
 
 
 def time_details_long(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     """Chosen replies' time details unpivoted: one row per leaf path with its integer value.
 
-    The path joins the keys below ``time_details`` with '_'.
+    The path joins the keys below ``time_details`` with '_'; when two paths
+    join to the same name, the later one in the payload wins.
     """
 
     def project(reply: Column, payload: Column) -> list[Column]:
-        return [time_detail_leaves(reply).alias("_leaves")]
+        return [F.expr(time_detail_leaves_sql()).alias("_all_leaves")]
+
+    def latest(df: DataFrame) -> DataFrame:
+        # A projection of its own, so the leaves are built once and only read here.
+        return df.withColumn("_leaves", F.expr(latest_paths_sql("_all_leaves"))).drop("_all_leaves")
 
     listed = listing.select(*FLIGHT_KEY).distinct()
-    chosen = chosen_replies(fetches, project).join(listed, FLIGHT_KEY, "left_semi")
+    chosen = chosen_replies(fetches, project, latest).join(listed, FLIGHT_KEY, "left_semi")
     return (
         chosen.select(*FLIGHT_KEY, F.explode("_leaves").alias("leaf"))
         .select(*FLIGHT_KEY, F.col("leaf.path").alias("path"), V.integer_or_zero(F.col("leaf.node")).alias("value"))
-        .dropDuplicates([*FLIGHT_KEY, "path"])
     )
 
 

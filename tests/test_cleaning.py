@@ -98,3 +98,15 @@ def test_trail_points_keep_positions(spark):
     pts = cleaning.trail_points(listing, fetches).where("flight_id = 'aaaaaaa2'").orderBy("pos").collect()
     assert [p.pos for p in pts] == [0, 1, 2, 3]
     assert pts[3].lat == 1.25
+
+
+def test_time_detail_collisions_keep_the_later_key(spark):
+    listing, _ = _frames(spark)
+    # Made-up replies whose time details contain two paths that join to "a_b".
+    rows = [
+        (1, 1, "aaaaaaa1", T0, 200, '{"time_details": {"a_b": 1, "a": {"b": 2.9}, "z": {}}}'),
+        (2, 1, "aaaaaaa2", T0, 200, '{"time_details": {"a": {"b": 2}, "a_b": "x", "c": [1]}}'),
+    ]
+    fetches = spark.createDataFrame(rows, FETCHES_SCHEMA)
+    got = {(r.flight_id, r.path): r.value for r in cleaning.time_details_long(listing, fetches).collect()}
+    assert got == {("aaaaaaa1", "a_b"): 2, ("aaaaaaa2", "a_b"): 0, ("aaaaaaa2", "c"): 0}
