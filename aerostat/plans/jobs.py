@@ -20,10 +20,12 @@ def flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active flight with the length of its recorded trail in km."""
     return S.route_distances(flights(spark, folder))
 
 
 def _work_dir(spark: SparkSession, kind: str, folder: str) -> str:
+    """Output folder of a job over ``folder``, under the session's checkpoint folder."""
     import hashlib
 
     from aerostat.session import require_checkpoint_dir
@@ -49,18 +51,22 @@ def quarantine_bad_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_details_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen replies' time details unpivoted: one row per leaf path with its integer value."""
     return cleaning.time_details_long(read_listing(spark, folder), read_fetches(spark, folder))
 
 
 def trail_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen replies' trails exploded: one row per point with its stored position."""
     return cleaning.trail_points(read_listing(spark, folder), read_fetches(spark, folder))
 
 
 def fetch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll and outcome: requests, flights, and flights asked for more than once."""
     return replies.fetch_outcome_summary(read_fetches(spark, folder))
 
 
 def payload_extra_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema drift: top-level keys of valid replies that the flights schema does not know."""
     return replies.payload_extra_keys(read_fetches(spark, folder))
 
 
@@ -72,112 +78,138 @@ def orphan_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_latency_by_poll(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll: how long replies took after the flight was listed, and how many were late."""
     return replies.fetch_latency_by_poll(read_listing(spark, folder), read_fetches(spark, folder))
 
 
 # --- per-poll analyses of the flights table --------------------------------
 
 def busiest_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, the known airline with the most active flights (ties to the smallest code)."""
     return S.busiest_airline(flights(spark, folder))
 
 
 def continent_pair_airline_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, active flights of known airlines by origin and destination continent and airline."""
     return S.continent_pair_airline_counts(flights(spark, folder))
 
 
 def route_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active flight with the length of its recorded trail in km."""
     return routes(spark, folder)
 
 
 def longest_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, the active flight with the longest trail (ties to the smallest flight id)."""
     return S.longest_route(routes(spark, folder))
 
 
 def avg_route_distance_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll and origin continent, the mean trail length, zero-length trails included."""
     return S.avg_route_distance_by_continent(routes(spark, folder))
 
 
 def manufacturer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, all flights counted by manufacturer (first word of the model)."""
     return S.manufacturer_counts(flights(spark, folder))
 
 
 def model_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, all flights counted by aircraft model text."""
     return S.model_counts(flights(spark, folder))
 
 
 def top_models_by_origin_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll and origin country, models ranked 1..n by flights; tied models share a rank."""
     return S.top_models_by_origin_country(flights(spark, folder))
 
 
 def top_destination_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll and destination continent, the destination name(s) with the most flights."""
     return S.top_destination_by_continent(flights(spark, folder))
 
 
 def airport_inout_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, outbound minus inbound flights for airport names seen on both sides."""
     return S.airport_inout_difference(flights(spark, folder))
 
 
 def avg_speed_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll and origin continent, mean ground speed of active flights."""
     return S.avg_speed_by_continent(flights(spark, folder))
 
 
 def regional_airline_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll and continent, the airline(s) with the most active flights inside that continent."""
     return S.regional_airline_leaders(flights(spark, folder))
 
 
 def leading_manufacturer_active(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, the manufacturer(s) with the most active flights of a known model."""
     return S.leading_manufacturer_active(flights(spark, folder))
 
 
 def top_model_by_origin_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll and origin continent, the most frequent known model(s), grounded flights included."""
     return S.top_model_by_origin_continent(flights(spark, folder))
 
 
 def top_models_by_registration_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll and airline registration country, the top-n flown models, ties kept."""
     return S.top_models_by_registration_country(flights(spark, folder), read_airlines(spark, folder))
 
 
 def greatest_airport_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, the known airport(s) with the largest |outbound - inbound|, of either sign."""
     return S.greatest_airport_imbalance(flights(spark, folder))
 
 
 # --- trails -----------------------------------------------------------------
 
 def trail_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of consecutive usable trail points with its great-circle length."""
     return trails.trail_segments(flights(spark, folder))
 
 
 def trail_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Holes in trails: consecutive timed points more than ``max_gap_seconds`` apart."""
     return trails.trail_gap_report(flights(spark, folder))
 
 
 def trail_time_order_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Trails whose timestamps are not strictly newest-first, with the number of inversions."""
     return trails.trail_time_order_check(flights(spark, folder))
 
 
 def implied_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trail segments implying an impossible speed (or a jump with no time between)."""
     return trails.implied_speed_outliers(trails.trail_segments(flights(spark, folder)))
 
 
 # --- schedules ----------------------------------------------------------------
 
 def departure_delay_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline: flights with known departure times, mean and greatest delay in minutes."""
     return schedule.departure_delay_by_airline(flights(spark, folder))
 
 
 def on_time_departure_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline: share of flights leaving at most ``grace_seconds`` after schedule."""
     return schedule.on_time_departure_share(flights(spark, folder))
 
 
 def scheduled_departures_local_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures counted by local clock hour at the origin airport's time zone."""
     return schedule.scheduled_departures_local_hour(flights(spark, folder))
 
 
 def hourly_active_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct airborne flights per UTC hour and origin continent."""
     return schedule.hourly_active_by_continent(flights(spark, folder), read_listing(spark, folder))
 
 
 def airline_market_share_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin continent, each known airline's share of the week's distinct airborne flights."""
     return schedule.airline_market_share_by_continent(flights(spark, folder))
 
 
@@ -199,134 +231,163 @@ def upsert_latest_flight_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airline_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline codes whose name in the replies disagrees with the airline reference list."""
     from aerostat.operators.reference_checks import airline_name_mismatch as run
 
     return run(flights(spark, folder), read_airlines(spark, folder))
 
 
 def airline_codes_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline codes flying in the listing but missing from the airline reference list."""
     return L.airline_codes_unmatched(read_listing(spark, folder), read_airlines(spark, folder))
 
 
 def airport_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport names shared by two or more airport codes (they merge in name-keyed analyses)."""
     return L.airport_name_collisions(read_airports(spark, folder))
 
 
 def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll: flights reported, landed in the listing, fetched at all, and validly fetched."""
     from aerostat.operators.completeness import snapshot_completeness as run
 
     return run(read_snapshots(spark, folder), read_listing(spark, folder), read_fetches(spark, folder))
 
 
 def flight_leg_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per flight over all polls: sighting span, airborne sightings, peaks, registrations."""
     return L.flight_leg_summary(read_listing(spark, folder))
 
 
 def snapshot_flight_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights that appeared or disappeared between consecutive polls of a feed."""
     return L.snapshot_flight_changes(read_snapshots(spark, folder), read_listing(spark, folder))
 
 
 def airline_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and airline code: distinct flights, sightings and airborne sightings."""
     return L.airline_daily_activity(read_listing(spark, folder))
 
 
 def airport_daily_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and airport code: departures at first sighting, arrivals at last sighting."""
     return L.airport_daily_movements(read_listing(spark, folder))
 
 
 def route_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """The n most flown ordered airport pairs by distinct flights, ties at the edge kept."""
     return L.route_popularity(read_listing(spark, folder))
 
 
 def fleet_mix_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline and aircraft type: distinct aircraft, flights and share of the airline's flights."""
     return L.fleet_mix_by_airline(read_listing(spark, folder))
 
 
 def aircraft_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registration: flights, airborne sightings, airlines and sighting span."""
     return L.aircraft_utilization(read_listing(spark, folder))
 
 
 def registration_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations reported with more than one aircraft type."""
     return L.registration_type_conflicts(read_listing(spark, folder))
 
 
 def callsign_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, callsigns broadcast by more than one flight at once."""
     return L.callsign_conflicts(read_listing(spark, folder))
 
 
 def emergency_squawk_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sighting of a flight squawking an emergency code, with its position."""
     return L.emergency_squawk_alerts(read_listing(spark, folder))
 
 
 def cruise_altitude_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per aircraft type: flights, mean of their peak altitudes and the highest altitude."""
     return L.cruise_altitude_by_type(read_listing(spark, folder))
 
 
 def busiest_airline_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Over the week, the known airline(s) with the most distinct airborne flights."""
     return L.busiest_airline_week(read_listing(spark, folder))
 
 
 def airport_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport: distinct destinations and origins, and distinct flights out and in."""
     return L.airport_degree(read_listing(spark, folder))
 
 
 # --- airports and positions ---------------------------------------------------
 
 def origin_destination_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle distance of every flown airport pair, with its distinct flights."""
     return geospatial.origin_destination_distance(read_listing(spark, folder), read_airports(spark, folder))
 
 
 def longest_od_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, the airborne flight whose airports are farthest apart (ties to the smallest id)."""
     return geospatial.longest_od_route(read_listing(spark, folder), read_airports(spark, folder))
 
 
 def flight_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airborne listing row: route length, distance still to fly and fraction flown."""
     return geospatial.flight_progress(read_listing(spark, folder), read_airports(spark, folder))
 
 
 def position_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Airborne positions per one-degree cell over the week: rows, flights and polls."""
     return geospatial.position_grid_density(read_listing(spark, folder))
 
 
 def nearest_airport_on_ground(spark: SparkSession, folder: str) -> DataFrame:
+    """For each grounded listing row, the nearest airport within ``radius_km`` (else NULLs)."""
     return geospatial.nearest_airport_on_ground(read_listing(spark, folder), read_airports(spark, folder))
 
 
 def airborne_proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, pairs of airborne flights closer than ``max_km`` and ``max_feet``."""
     return geospatial.airborne_proximity_pairs(read_listing(spark, folder))
 
 
 def route_detour_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airborne flights row: trail length against the great-circle distance between its airports."""
     return geospatial.route_detour_factor(
         flights(spark, folder), read_listing(spark, folder), read_airports(spark, folder)
     )
 
 
 def poll_health_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per polling feed: poll outcomes, poll duration, and how much of what was reported landed."""
     from aerostat.operators.completeness import poll_health_by_feed as run
 
     return run(read_snapshots(spark, folder), read_listing(spark, folder))
 
 
 def continent_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct flights between origin and destination continents of the airport list."""
     return geospatial.continent_flow_matrix(read_listing(spark, folder), read_airports(spark, folder))
 
 
 # --- route network ------------------------------------------------------------
 
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each airport in the week's route network, by weighted PageRank."""
     from aerostat.operators.graph import airport_pagerank as run
 
     return run(read_listing(spark, folder))
 
 
 def airport_route_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of airports linked by any flight, ignoring direction."""
     from aerostat.operators.graph import airport_route_components as run
 
     return run(read_listing(spark, folder))
 
 
 def hub_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs from the busiest origin airport (most distinct flights) to every reachable airport."""
     from aerostat.operators.graph import hub_hop_distance as run
 
     return run(read_listing(spark, folder))
@@ -335,18 +396,21 @@ def hub_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate aggregates -----------------------------------------------------
 
 def approx_distinct_aircraft_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline, an approximate count of distinct registrations (HyperLogLog++)."""
     from aerostat.operators.approx import approx_distinct_aircraft_by_airline as run
 
     return run(read_listing(spark, folder))
 
 
 def approx_speed_quantiles_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile ground speed of airborne flights per origin continent."""
     from aerostat.operators.approx import approx_speed_quantiles_by_continent as run
 
     return run(flights(spark, folder))
 
 
 def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-hitter airport pairs: every ordered pair with at least ``share`` of all sightings."""
     from aerostat.operators.approx import approx_top_routes as run
 
     return run(read_listing(spark, folder))
@@ -355,18 +419,21 @@ def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
 # --- learned models -------------------------------------------------------------
 
 def departure_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict each flight's departure delay from airline, origin, model and scheduled hour."""
     from aerostat.operators.learning import departure_delay_model as run
 
     return run(flights(spark, folder))
 
 
 def on_ground_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the on-ground flag from altitude and speeds and predict it for every listing row."""
     from aerostat.operators.learning import on_ground_imputation as run
 
     return run(read_listing(spark, folder))
 
 
 def airspace_position_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty spatial clusters of the week's airborne positions, one row per cluster."""
     from aerostat.operators.learning import airspace_position_clusters as run
 
     return run(read_listing(spark, folder))
