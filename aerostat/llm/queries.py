@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.llm.bpe import decode_documents, encode_documents
+from aerostat.llm.embedding_dedup import near_duplicate_vectors
 from aerostat.llm.language_id import identify_language, train_language_model
+from aerostat.llm.licenses import find_licenses
 from aerostat.llm.line_dedup import remove_shared_lines
 from aerostat.llm.minhash_dedup import near_duplicates
 from aerostat.llm.mixing import mixing_plan
 from aerostat.llm.passage_dedup import remove_repeated_passages
+from aerostat.llm.quality_model import score_quality, text_statistics, train_quality_model
+from aerostat.llm.quality_rules import filter_by_rules
 
 #: One document in so many is held out from training, by a checksum of its id.
 HELD_OUT = 5
@@ -69,3 +73,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_language_model(documents.where(~held_out()))
     found = identify_language(documents, model)
     return found.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones that aren't held out."""
+    statistics = text_statistics(read(spark, folder, "documents"))
+    labels = read(spark, folder, "labels").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    scored = score_quality(statistics, train_quality_model(statistics.join(labels, "doc_id")))
+    return scored.select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
+    )
+
+
+def rule_filtered_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay when quality rules vote, with the counts that the base rules use."""
+    return filter_by_rules(read(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more, and which vector of each group stays."""
+    return near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document."""
+    return find_licenses(read(spark, folder, "documents"))
