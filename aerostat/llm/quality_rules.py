@@ -2,9 +2,8 @@
 
 Every rule calls a text good or bad, or abstains.  Nobody labels anything:
 expectation-maximisation finds, from how the votes agree over the whole
-corpus, how often each rule votes which way on good and on bad texts.  The
-probability of a good text given all votes then decides, instead of every
-rule having a veto.
+corpus, how often each rule is right.  The probability of a good text given
+all votes then decides, instead of every rule having a veto.
 """
 
 from __future__ import annotations
@@ -19,58 +18,57 @@ from aerostat.session import require_checkpoint_dir
 
 
 def _rules() -> list[Column]:
-    """Each rule's vote: 2 good, 1 abstains, 0 bad."""
-    share = lambda part, whole: F.try_divide(F.col(part), F.col(whole))
-    limits = [
-        # (measure, bad from here on, good up to here)
-        (share("n_symbols", "word_chars"), 0.05, 0.01),
-        (share("n_capitals", "word_chars"), 0.3, 0.1),
-        (share("n_shouts", "n_words"), 0.2, 0.02),
-        (share("n_repeat_words", "n_words"), 0.2, 0.05),
-        (share("n_dup_lines", "n_lines"), 0.3, 0.0),
-        (1 - share("n_distinct_words", "n_words"), 0.8, 0.6),
-        (share("n_words", "n_stops"), 100.0, 40.0),
+    """Each rule's vote: -1 bad, 1 good, 0 abstains.  Signs of noise speak against a text, their absence for nothing."""
+
+    def share(part: str, whole: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+
+    noise = [
+        share("n_symbols", "word_chars") >= 0.05,
+        share("n_symbols", "n_words") >= 0.25,
+        share("n_capitals", "word_chars") >= 0.3,
+        share("n_shouts", "n_words") >= 0.2,
+        share("n_repeat_words", "n_words") >= 0.2,
+        share("n_distinct_words", "n_words") <= 0.2,
+        share("n_dup_lines", "n_lines") >= 0.3,
     ]
-    return [F.coalesce(F.when(x >= bad, 0).when(x <= good, 2), F.lit(1)) for x, bad, good in limits]
+    words_per_stop = share("n_words", "n_stops")
+    sentences = F.when(words_per_stop.between(2, 40), 1).when(words_per_stop > 100, -1).otherwise(0)
+    return [F.when(x, -1).otherwise(0) for x in noise] + [sentences]
 
 
-def _log_odds(chances: list[list[list[float]]], prior: float) -> Column:
-    """The log odds of a good text; ``chances[rule][good][vote]`` are the votes' probabilities."""
-    total = F.lit(math.log(prior / (1 - prior)))
-    for k, (bad, good) in enumerate(chances):
-        weights = F.array(*[F.lit(math.log(g / b)) for b, g in zip(bad, good, strict=True)])
-        total = total + F.get(weights, F.get("votes", F.lit(k)))
+def _log_odds(accuracies: list[float]) -> Column:
+    """The log odds of a good text: each vote counts by the log odds that its rule is right."""
+    total = F.lit(0.0)
+    for k, right in enumerate(accuracies):
+        total = total + F.get("votes", F.lit(k)) * math.log(right / (1 - right))
     return total
 
 
-def learn_votes(voted: DataFrame, tolerance: float = 1e-4) -> tuple[list[list[list[float]]], float]:
-    """The votes' probabilities on bad and good texts and the share of good texts, from the column ``votes``.
+def learn_accuracies(voted: DataFrame, tolerance: float = 1e-4) -> list[float]:
+    """How often each rule's votes are right, from the column ``votes``.
 
     Texts with equal votes count together, so each step reads at most three to
-    the power of the number of rules rows.  It starts from the opinion that a
-    rule is right in 4 of 5 votes, and ends when no number moves by
-    ``tolerance`` any more.
+    the power of the number of rules rows.  Good and bad texts are equally
+    likely before any vote; were that share learned too, calling everything
+    good would explain the votes best.  A rule starts as right in 4 of 5 votes
+    and is never taken for worse than chance.  The steps end when no accuracy
+    moves by ``tolerance`` any more.
     """
     n_rules = len(_rules())
     patterns = voted.groupBy("votes").agg(F.count("*").alias("n")).coalesce(1).checkpoint()
-    chances, prior, moved = [[[0.6, 0.25, 0.15], [0.15, 0.25, 0.6]] for _ in range(n_rules)], 0.8, 1.0
+    accuracies, moved = [0.8] * n_rules, 1.0
     while moved > tolerance:
-        good = 1 / (1 + F.exp(-_log_odds(chances, prior)))
-        weighed = patterns.select("votes", (F.col("n") * (1 - good)).alias("w0"), (F.col("n") * good).alias("w1"))
-        cells = [
-            F.sum(F.when(F.get("votes", F.lit(k)) == vote, F.col(f"w{side}")).otherwise(0.0))
-            for k in range(n_rules)
-            for side in (0, 1)
-            for vote in range(3)
-        ]
-        row = iter(weighed.agg(F.sum("w0"), F.sum("w1"), *cells).first())
-        bad_texts, good_texts = next(row) or 0.0, next(row) or 0.0
-        # One text's worth of doubt keeps every probability above zero.
-        new = [[[((next(row) or 0.0) + 1 / 3) / (size + 1) for _ in range(3)] for size in (bad_texts, good_texts)] for _ in range(n_rules)]
-        new_prior = (good_texts + 1) / (bad_texts + good_texts + 2)
-        moved = max(abs(a - b) for x, y in zip(new, chances, strict=True) for p, q in zip(x, y, strict=True) for a, b in zip(p, q, strict=True))
-        moved, chances, prior = max(moved, abs(new_prior - prior)), new, new_prior
-    return chances, prior
+        good = 1 / (1 + F.exp(-_log_odds(accuracies)))
+        weighed = patterns.select("votes", "n", good.alias("good"))
+        votes = [F.get("votes", F.lit(k)) for k in range(n_rules)]
+        right = [F.sum(F.when(v > 0, F.col("n") * F.col("good")).when(v < 0, F.col("n") * (1 - F.col("good")))) for v in votes]
+        cast = [F.sum(F.when(v != 0, F.col("n"))) for v in votes]
+        sums = [x or 0 for x in weighed.agg(*right, *cast).first()]
+        # Five votes' worth of the first opinion keep rules that hardly ever vote from being certain.
+        new = [max(0.5, (r + 4) / (n + 5)) for r, n in zip(sums[:n_rules], sums[n_rules:], strict=True)]
+        moved, accuracies = max(abs(a - b) for a, b in zip(new, accuracies, strict=True)), new
+    return accuracies
 
 
 def filter_by_rules(documents: DataFrame, least: float = 0.5) -> DataFrame:
@@ -86,7 +84,7 @@ def filter_by_rules(documents: DataFrame, least: float = 0.5) -> DataFrame:
     voted = with_text_statistics(documents).withColumn("votes", F.array(*_rules()))
     voted = voted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "votes").checkpoint()
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    quality = 1 / (1 + F.exp(-_log_odds(*learn_votes(voted))))
+    quality = 1 / (1 + F.exp(-_log_odds(learn_accuracies(voted))))
     return voted.withColumns({"base_failed": failed, "quality": quality}).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("quality") >= least)).alias("kept"), "quality",
