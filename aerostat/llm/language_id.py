@@ -79,7 +79,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     )
 
 
-def train_language_model(labelled: DataFrame, docs_per_language: int = 4000, max_features: int = 300_000) -> LanguageModel:
+def train_language_model(labelled: DataFrame, docs_per_language: int = 2000, max_features: int = 100_000) -> LanguageModel:
     """A model from ``text`` and ``lang`` of ``labelled``; rows without a language are left out.
 
     It is fitted on a bounded sample: about ``docs_per_language`` documents of
@@ -87,26 +87,29 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 4000, max
     frequent features of these.
     """
     labelled = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("docs"))
+    docs = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(docs)
+    if not languages:
+        return LanguageModel([], np.zeros(0, np.uint64), np.zeros((0, 0)))
+    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, docs_per_language / docs[lang])])
     dice = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(counts, "lang").where(dice < docs_per_language / F.col("docs")).select("text", "lang")
     table = (
-        sample.mapInArrow(_count_features, "kind int, feature long, lang string, n long")
-        .groupBy("kind", "feature", "lang")
-        .agg(F.sum("n").alias("n"))
+        labelled.where(dice < F.element_at(share, F.col("lang")))
+        .select("text", "lang")
+        .mapInArrow(_count_features, "kind int, feature long, lang string, n long")
         .groupBy("kind", "feature")
-        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("total"))
+        .agg(F.sum("n").alias("total"), *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{k}") for k, lang in enumerate(languages)])
         .orderBy(F.desc("total"), "kind", "feature")
         .limit(max_features)
-        .toPandas()
+        .toArrow()
     )
-    languages = sorted({lang for row in table["by_lang"] for lang in row})
-    n = np.array([[row.get(lang, 0) for lang in languages] for row in table["by_lang"]], dtype=float).reshape(len(table), len(languages))
+    n = np.column_stack([table.column(f"n{k}").to_numpy() for k in range(len(languages))]).astype(float)
+    kinds = table.column("kind").to_numpy()
     scores = np.zeros_like(n)
-    for kind in table["kind"].unique():
-        rows = (table["kind"] == kind).to_numpy()
+    for kind in np.unique(kinds):
+        rows = kinds == kind
         scores[rows] = np.log((n[rows] + 0.5) / (n[rows].sum(axis=0) + 0.5 * rows.sum()))
-    features = table["feature"].to_numpy(dtype=np.int64).view(np.uint64)
+    features = table.column("feature").to_numpy().view(np.uint64)
     order = np.argsort(features)
     return LanguageModel(languages, features[order], scores[order])
 
