@@ -21,7 +21,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
@@ -30,7 +30,7 @@ from aerostat.llm import words
 from aerostat.llm.lexicon import Lexicon
 from aerostat.session import require_checkpoint_dir
 
-_WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
+_WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Words outside the lexicon whose ids a worker keeps before it starts anew.
 MEMO_WORDS = 500_000
 
@@ -61,10 +61,14 @@ class Merges:
 
 
 def frequent_words(documents: DataFrame, size: int) -> list[str]:
-    """The ``size`` most frequent words of all texts, in lower case."""
-    counted = documents.select(F.explode(F.split(F.lower("text"), "[\t-\r ]+")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    top = counted.where("word <> ''").orderBy(F.desc("n"), "word").limit(size)
-    return [r["word"] for r in top.collect()]
+    """At most ``size`` of the most frequent words of all texts, in lower case; equally frequent words go together."""
+    split = F.split(F.lower("text"), "[\t-\r ]+")
+    counted = documents.select(F.explode(split).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    # Few frequencies occur, however many words there are, so only these are ranked.
+    above = F.sum("words").over(Window.orderBy(F.desc("n")))
+    frequencies = counted.groupBy("n").agg(F.count("*").alias("words")).withColumn("above", above)
+    least = frequencies.where(F.col("above") <= size).agg(F.min("n")).first()[0]
+    return [] if least is None else [r["word"] for r in counted.where(F.col("n") >= least).select("word").collect()]
 
 
 def publish_lexicon(spark: SparkSession, merges: Merges, frequent: list[str]) -> str:
@@ -164,6 +168,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, lexicon_words: int =
     jobs map into memory.  Special tokens are encoded where a text contains
     them, and none is added.  Null and empty texts have no tokens.
     """
+    require_checkpoint_dir(documents.sparkSession)
     name = publish_lexicon(documents.sparkSession, Merges(tokenizer), frequent_words(documents, lexicon_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
