@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # JSON may be surrounded by these white-space characters.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_END = "end-of-reply"
 
 
 def _col(c) -> Column:
@@ -19,8 +20,21 @@ def _col(c) -> Column:
 
 
 def parse(payload) -> Column:
-    """The reply text as a VARIANT, or NULL when it is not JSON."""
-    return F.try_parse_json(_col(payload))
+    """The reply text as a VARIANT, or NULL when it is not JSON as a whole.
+
+    The JSON reader stops after the first value, so anything could follow it.
+    The text is therefore read as the first of two array elements; only if
+    nothing else follows it, the second is the end mark.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(f',"{_END}"]')))
+    # The one-element array names the parsed value, so the text is parsed once.
+    return F.get(
+        F.transform(
+            F.array(marked),
+            lambda x: F.when(F.try_variant_get(x, "$[1]", "string") == _END, F.try_variant_get(x, "$[0]", "variant")),
+        ),
+        F.lit(0),
+    )
 
 
 def is_json_object(payload, parsed) -> Column:

@@ -99,9 +99,11 @@ def trail_arrays(df: DataFrame) -> DataFrame:
         f"'{k}', " + (f"p.{k}" if t == "double" else f"try_cast(p.{k} AS {t})") for k, t in TRAIL_KEYS
     )
     slow = ", ".join(f"'{k}', " + V.number_or_null_sql("p", V.path_sql(k), t) for k, t in TRAIL_KEYS)
+    # A double holds integers exactly up to 2^53; trails with larger ones are read through VARIANT.
+    inexact = "coalesce(greatest(" + ", ".join(f"abs(p.{k})" for k, t in TRAIL_KEYS if t == "bigint") + ") >= 9007199254740992, false)"
     loose = "try_variant_get(_trail_loose, '$[\"trail\"]', 'array<variant>')"
     points = (
-        f"CASE WHEN _trail_typed IS NOT NULL THEN transform(_trail_typed, p -> named_struct({fast})) "
+        f"CASE WHEN _trail_typed IS NOT NULL AND NOT exists(_trail_typed, p -> {inexact}) THEN transform(_trail_typed, p -> named_struct({fast})) "
         f"WHEN {loose} IS NOT NULL THEN transform({loose}, p -> named_struct({slow})) "
         f"ELSE CAST(array() AS array<{_POINT_TYPE}>) END"
     )
@@ -140,8 +142,8 @@ def clean_flight_records(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     return replies.join(_listing_side(listing), FLIGHT_KEY, "inner").select(*FLIGHT_COLUMNS)
 
 
-def time_detail_leaves_sql(max_depth: int = 8) -> str:
-    """SQL for all leaves below ``time_details`` as ``array<struct<path, pos, node, text>>``.
+def time_detail_leaves_sql(depth: int) -> str:
+    """SQL for all leaves in the ``depth`` levels below ``time_details`` as ``array<struct<path, pos, node, text>>``.
 
     Reads columns ``reply`` (VARIANT) and ``payload`` (text).  Objects are
     walked twice in step: the VARIANT gives each value with its JSON type,
@@ -169,7 +171,7 @@ def time_detail_leaves_sql(max_depth: int = 8) -> str:
         lambda i: f"array({i})",
     )
     level = top
-    for _ in range(max_depth - 1):
+    for _ in range(depth - 1):
         children = items(
             "from_json(x.text, 'map<string,string>')",
             "try_variant_get(x.node, '$', 'map<string,variant>')",
@@ -180,6 +182,13 @@ def time_detail_leaves_sql(max_depth: int = 8) -> str:
     return f"filter({level}, x -> NOT {is_object('x.node')})"
 
 
+def time_detail_depth(fetches: DataFrame) -> int:
+    """At least the number of levels below ``time_details`` in any reply: no object nests deeper than it has braces."""
+    details = F.get_json_object("payload", "$.time_details")
+    braces = F.length(details) - F.length(F.replace(details, F.lit("{"), F.lit("")))
+    return fetches.where("http_status = 200").agg(F.max(braces)).first()[0] or 1
+
+
 def latest_paths_sql(leaves: str) -> str:
     """SQL keeping, of the leaves in column ``leaves`` that share a path, the one latest in the payload."""
     return f"filter({leaves}, x -> NOT exists({leaves}, y -> y.path = x.path AND y.pos > x.pos))"
@@ -192,8 +201,10 @@ def time_details_long(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     join to the same name, the later one in the payload wins.
     """
 
+    depth = time_detail_depth(fetches)
+
     def project(reply: Column, payload: Column) -> list[Column]:
-        return [F.expr(time_detail_leaves_sql()).alias("_all_leaves")]
+        return [F.expr(time_detail_leaves_sql(depth)).alias("_all_leaves")]
 
     def latest(df: DataFrame) -> DataFrame:
         # A projection of its own, so the leaves are built once and only read here.

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from aerostat.functions.duck import haversine_sql
 from aerostat.functions.geo import haversine_km, unit_vector_km
-from aerostat.operators.joins import broadcast_if_small
 from aerostat.operators.listing import KEY, airborne, distinct_rows
 from aerostat.operators.ranking import pick_per_group
 
@@ -30,7 +29,7 @@ def _airport_coords(airports: DataFrame, prefix: str) -> DataFrame:
 
 def _with_airports(rows: DataFrame, airports: DataFrame) -> DataFrame:
     """Rows whose origin and destination codes both match an airport, with both positions."""
-    airports = broadcast_if_small(airports.select("airport_iata", "latitude", "longitude"))
+    airports = (airports.select("airport_iata", "latitude", "longitude"))
     return rows.join(_airport_coords(airports, "origin"), "origin_airport_iata").join(
         _airport_coords(airports, "destination"), "destination_airport_iata"
     )
@@ -138,7 +137,7 @@ def nearest_airport_on_ground(listing: DataFrame, airports: DataFrame, radius_km
     smallest code.
     """
     rows = distinct_rows(listing.where(F.col("on_ground") == 1)).select(*KEY, "latitude", "longitude")
-    cand = broadcast_if_small(
+    cand = (
         _spread_to_neighbours(airports.select("airport_iata", "latitude", "longitude"), radius_km).select(
             "airport_iata", F.col("latitude").alias("_alat"), F.col("longitude").alias("_alng"), *CELL
         )
@@ -183,7 +182,7 @@ def airborne_proximity_pairs(listing: DataFrame, max_km: float = 9.26, max_feet:
 
 def continent_flow_matrix(listing: DataFrame, airports: DataFrame) -> DataFrame:
     """Distinct flights between origin and destination continents of the airport list."""
-    zones = broadcast_if_small(
+    zones = (
         airports.select("airport_iata", F.substring_index("timezone_name", "/", 1).alias("_cont"))
     )
     o = zones.select(F.col("airport_iata").alias("origin_airport_iata"), F.col("_cont").alias("_o"))

@@ -10,6 +10,8 @@ that scalar reaches the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +36,14 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def _with_one(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, steps: int = 10) -> DataFrame:
+    """Weighted PageRank of the nodes of ``edges`` (columns src, dst, weight), summing to 1.
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, check_every: int = 6
-) -> DataFrame:
-    """Weighted PageRank of the nodes of ``edges`` (columns src, dst, weight).
-
-    r(v) = (1 - d)/N + d * (sum over u -> v of r(u) w(u,v)/W(u) + sum over
-    dangling u of r(u)/N), starting from 1/N, until the summed absolute change
-    of one iteration is below ``tol``.  The mass of dangling nodes is a
-    one-row aggregate joined on a constant key.  A step reads the previous
-    ranks three times (own value, inflow, dangling mass), so every step ends
-    with a checkpoint that keeps the plan a fixed size.
+    Each step sets y(v) = (1 - d)/N + d * sum over u -> v of y(u) w(u,v)/W(u).
+    What dead ends lose would be spread evenly, like the random jumps, so it
+    only scales the result, and dividing by the sum at the end restores it.
+    Every ``steps`` steps the ranks are checkpointed and compared with those
+    of the checkpoint before, until the summed change is below ``tol``.
     """
     spark = edges.sparkSession
     require_checkpoint_dir(spark)
@@ -58,46 +53,23 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "airport_iata string, rank_score double")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")).checkpoint()
-    dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
+    links = edges.join(out_w, "src").select("src", "dst", (damping * F.col("weight") / F.col("_w")).alias("p")).checkpoint()
     base = (1.0 - damping) / n
-
-    def step(ranks: DataFrame) -> DataFrame:
-        flow = links.join(ranks.select(F.col("node").alias("src"), "r"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("r") * F.col("p")).alias("_in"))
-        lost = _with_one(ranks.join(dangling, "node").agg(F.sum("r").alias("_d")))
-        return (
-            _with_one(ranks.select("node", F.col("r").alias("prev")))
-            .join(flow, "node", "left")
-            .join(F.broadcast(lost), "_one", "left")
-            .select(
-                "node", "prev",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.coalesce("_d", F.lit(0.0)) / n))
-                .alias("r"),
+    ranks, change = nodes.select("node", F.lit(base).alias("r")), 1.0
+    while change >= tol:
+        before = ranks
+        for _ in range(steps):
+            flow = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+                F.sum(F.col("r") * F.col("p")).alias("_in")
             )
-        )
-
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("r"))
-    for i in range(1, max_iter + 1):
-        ranks = step(ranks.select("node", "r"))
-        if i % 2 and i < max_iter:
-            # Two steps per checkpoint: the plan grows threefold per step, and
-            # the second step reuses the first one's exchanges.
-            continue
+            ranks = nodes.join(flow, "node", "left").select("node", (F.lit(base) + F.coalesce("_in", F.lit(0.0))).alias("r"))
         ranks = ranks.checkpoint()
-        if i % check_every and i < max_iter:
-            continue
-        # The stopping test runs every ``check_every`` steps; stopping a few
-        # steps after the change first drops below ``tol`` only moves the
-        # ranks closer to the fixed point.
-        change = ranks.agg(F.sum(F.abs(F.col("r") - F.col("prev")))).first()[0]
-        if change is None or change < tol:
-            break
-    return ranks.select(F.col("node").alias("airport_iata"), F.col("r").alias("rank_score"))
+        change = ranks.join(before.withColumnRenamed("r", "prev"), "node").agg(F.sum(F.abs(F.col("r") - F.col("prev")))).first()[0]
+    total = ranks.agg(F.sum("r")).first()[0]
+    return ranks.select(F.col("node").alias("airport_iata"), (F.col("r") / total).alias("rank_score"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected connected components: each node's smallest reachable node id.
 
     Min-label propagation: every node repeatedly takes the smallest label
@@ -116,12 +88,9 @@ def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
             "node", "prev", F.least("prev", F.coalesce("_offer", "prev")).alias("label")
         )
 
-    for i in range(1, max_iter + 1):
-        labels = step(labels.select("node", "label"))
-        if i % 2 and i < max_iter:
-            # Two steps per checkpoint and stopping test.
-            continue
-        labels = labels.checkpoint()
+    while True:
+        # Two steps per checkpoint and stopping test.
+        labels = step(step(labels.select("node", "label")).select("node", "label")).checkpoint()
         if labels.where(F.col("label") != F.col("prev")).limit(1).count() == 0:
             break
     labels = labels.select("node", "label")
@@ -131,7 +100,7 @@ def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
     )
 
 
-def hop_distance(edges: DataFrame, source: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def hop_distance(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Breadth-first hop counts along directed ``edges`` from the one-row ``source`` (column node).
 
     Each round extends the frontier by one edge and keeps nodes not reached
@@ -141,7 +110,7 @@ def hop_distance(edges: DataFrame, source: DataFrame, max_iter: int = 10_000) ->
     links = edges.select("src", "dst").distinct().checkpoint()
     reached = source.select("node", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
-    for hop in range(1, max_iter + 1):
+    for hop in count(1):
         nxt = (
             frontier.select(F.col("node").alias("src"))
             .join(links, "src")

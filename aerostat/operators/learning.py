@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aerostat.functions.geo import unit_vector_km
 from aerostat.operators.listing import KEY, airborne, distinct_rows
 from aerostat.operators.schedule import departure_delays
+from aerostat.session import require_checkpoint_dir
 
 _CATEGORIES = ["airline_icao", "origin_airport_name", "aircraft_model"]
 
@@ -89,6 +90,7 @@ def departure_delay_model(flights: DataFrame) -> DataFrame:
     flight.  The median alone is always a candidate, so the choice never
     prefers a model that validates worse than the constant.
     """
+    require_checkpoint_dir(flights.sparkSession)
     examples = delay_examples(flights).checkpoint()
     train = examples.where(~F.col("held_out"))
     if train.limit(1).count() == 0:

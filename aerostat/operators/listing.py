@@ -37,7 +37,7 @@ def listing_rules() -> dict:
         "on_ground_value": F.col("on_ground").isNull() | ~F.col("on_ground").isin(0, 1),
         "speed_range": F.col("ground_speed").isNull() | ~F.col("ground_speed").between(0, 1000),
         "heading_range": F.col("heading").isNull() | ~F.col("heading").between(0, 359),
-        "flight_id_format": F.col("flight_id").isNull() | ~F.col("flight_id").rlike("^[0-9a-f]{8}$"),
+        "flight_id_format": F.col("flight_id").isNull() | ~F.col("flight_id").rlike(r"^[0-9a-f]{8}\z"),
         "lost_position": (F.col("latitude") == 0) & (F.col("longitude") == 0),
         "duplicate_listing": F.col("_copies") > 1,
     }

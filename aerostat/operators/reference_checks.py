@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostat.operators.cleaning import CLEAN_FLIGHT_RECORDS_SQL
-from aerostat.operators.joins import broadcast_if_small
 
 
 def normalised_name(c: Column) -> Column:
@@ -21,7 +20,7 @@ def airline_name_mismatch(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     name of 'None' or 'N/A' always disagrees.  ``airlines`` is a reference
     list joined by exact code (broadcast after a row-count check).
     """
-    ref = broadcast_if_small(airlines.select("airline_icao", F.col("airline_name").alias("reference_name")))
+    ref = (airlines.select("airline_icao", F.col("airline_name").alias("reference_name")))
     rows = flights.select("airline_icao", "flight_id", F.col("airline_name").alias("reply_name")).join(
         ref, "airline_icao"
     )

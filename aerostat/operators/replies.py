@@ -113,6 +113,45 @@ def fetch_outcome_summary(fetches: DataFrame) -> DataFrame:
     )
 
 
+def flights_to_refetch(listing: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Listed flights without a valid reply in their poll, with their attempts and how the last one failed."""
+    tried = reply_outcomes(fetches).groupBy(*FLIGHT_KEY).agg(
+        F.count("*").alias("attempts"),
+        F.max(F.struct("fetched_at", "fetch_id", "outcome")).alias("last"),
+        F.max(F.col("outcome") == "valid").alias("done"),
+    )
+    return (
+        listing.select(*FLIGHT_KEY).distinct()
+        .join(tried, FLIGHT_KEY, "left")
+        .where(~F.coalesce("done", F.lit(False)))
+        .select(
+            *FLIGHT_KEY, F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+            F.col("last.fetched_at").alias("last_attempt_at"), F.col("last.outcome").alias("last_reason"),
+        )
+    )
+
+
+def replay_requests(listing: DataFrame, recorded: DataFrame, most_attempts: int = 5) -> DataFrame:
+    """Every request that fetching the listed flights makes against recorded replies, with its outcome.
+
+    ``recorded`` has one reply per (snapshot_id, flight_id, attempt), copies
+    allowed.  A flight is asked for until its first valid reply, at most
+    ``most_attempts`` times; later recordings are never asked for.
+    """
+    reason = V.reply_reason("http_status", "body", V.parse("body"))
+    asked = recorded.where(F.col("attempt") <= most_attempts).select(
+        *FLIGHT_KEY, "attempt", "http_status", "body", F.coalesce(reason, F.lit("valid")).alias("outcome")
+    )
+    first_valid = asked.where("outcome = 'valid'").groupBy(*FLIGHT_KEY).agg(F.min("attempt").alias("_enough"))
+    return (
+        asked.dropDuplicates([*FLIGHT_KEY, "attempt"])
+        .join(listing.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY)
+        .join(first_valid, FLIGHT_KEY, "left")
+        .where(F.col("_enough").isNull() | (F.col("attempt") <= F.col("_enough")))
+        .drop("_enough")
+    )
+
+
 def orphan_replies(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     """Replies whose (snapshot_id, flight_id) has no listing row, kept for reconciliation."""
     outcomes = reply_outcomes(fetches)

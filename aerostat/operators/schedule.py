@@ -48,10 +48,8 @@ def on_time_departure_share(flights: DataFrame, grace_seconds: int = 900) -> Dat
 
 
 def zone_names(spark: SparkSession) -> DataFrame:
-    """Region zone ids of the time-zone database (``Area/City`` names), one per row."""
-    import zoneinfo
-
-    names = sorted(z for z in zoneinfo.available_timezones() if "/" in z)
+    """All zone ids that the JVM, which converts the times, knows; one per row."""
+    names = sorted(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
     return spark.createDataFrame([(z,) for z in names], "zone string")
 
 

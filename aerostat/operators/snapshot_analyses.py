@@ -23,7 +23,6 @@ from aerostat.functions.duck import known_sql as _k
 from aerostat.functions.geo import trail_length_km
 from aerostat.functions.text import continent, is_known, manufacturer
 from aerostat.operators.cleaning import CLEAN_FLIGHT_RECORDS_SQL as _FLIGHTS
-from aerostat.operators.joins import broadcast_if_small
 from aerostat.operators.ranking import one_per_group, pick_per_group, top_n_with_ties, winners
 
 
@@ -139,9 +138,10 @@ def _airport_flows(flights: DataFrame, known_only: bool) -> DataFrame:
 
 
 def airport_inout_difference(flights: DataFrame) -> DataFrame:
-    """Per poll, outbound minus inbound flights for airport names seen on both sides."""
+    """Per poll, outbound minus inbound flights for airport names seen on both sides, largest first."""
     flows = _airport_flows(flights, known_only=False)
-    return flows.where((F.col("inbound_flights") > 0) & (F.col("outbound_flights") > 0))
+    both = flows.where((F.col("inbound_flights") > 0) & (F.col("outbound_flights") > 0))
+    return both.orderBy("snapshot_id", F.desc("flights_inout_difference"), "airport_name")
 
 
 def avg_speed_by_continent(flights: DataFrame) -> DataFrame:
@@ -200,7 +200,7 @@ def top_models_by_registration_country(flights: DataFrame, airlines: DataFrame,
     ``airlines`` is a reference list; it is broadcast after a row-count
     check, and joined with a shuffle if it ever outgrows that.
     """
-    countries = broadcast_if_small(
+    countries = (
         airlines.where(F.col("registration_country").isNotNull()).select("airline_icao", "registration_country")
     )
     counts = (

@@ -78,6 +78,8 @@ def merge_into(spark: SparkSession, table_dir: str, listing: DataFrame) -> DataF
     """Merge listing rows into the state table at ``table_dir``, writing the next version."""
     current, version = read_state(spark, table_dir)
     merged = merge_state(current, state_of(listing))
+    if version and merged.exceptAll(current).isEmpty():
+        return current
     merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/v={version + 1}")
     return read_state(spark, table_dir)[0]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostat.operators import cleaning, geospatial, listing as L, replies, schedule, snapshot_analyses as S, trails
+from aerostat.session import fresh_folder, work_folder
 from aerostat.sources import read_airlines, read_airports, read_fetches, read_listing, read_snapshots
 
 
@@ -24,30 +25,31 @@ def routes(spark: SparkSession, folder: str) -> DataFrame:
     return S.route_distances(flights(spark, folder))
 
 
-def _work_dir(spark: SparkSession, kind: str, folder: str) -> str:
-    """Output folder of a job over ``folder``, under the session's checkpoint folder."""
-    import hashlib
-
-    from aerostat.session import require_checkpoint_dir
-
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:16]
-    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}/{digest}"
-
-
 # --- replies and cleaning -------------------------------------------------
 
 def clean_flight_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flights table of ``folder`` and return it as written."""
     from aerostat.plans.landing import land_flights
 
-    return land_flights(spark, folder, _work_dir(spark, "aerostat-landed", folder))
+    return land_flights(spark, folder, fresh_folder(spark, "landed", folder))
 
 
 def quarantine_bad_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantined replies apart from the flights table and return them."""
     from aerostat.plans.landing import land_quarantine
 
-    return land_quarantine(spark, folder, _work_dir(spark, "aerostat-landed", folder))
+    return land_quarantine(spark, folder, fresh_folder(spark, "landed", folder))
+
+
+def flights_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Work list of the next fetch run: listed flights that still have no valid reply."""
+    return replies.flights_to_refetch(read_listing(spark, folder), read_fetches(spark, folder))
+
+
+def fetch_details_with_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that fetching every listed flight takes, retries included, against the recorded replies."""
+    recorded = spark.read.parquet(f"{folder}/recorded_replies.parquet")
+    return replies.replay_requests(read_listing(spark, folder), recorded)
 
 
 def time_details_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def orphan_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Write the orphan replies apart from the flights table and return them."""
     from aerostat.plans.landing import land_orphans
 
-    return land_orphans(spark, folder, _work_dir(spark, "aerostat-landed", folder))
+    return land_orphans(spark, folder, fresh_folder(spark, "landed", folder))
 
 
 def fetch_latency_by_poll(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,14 +221,14 @@ def validate_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write rejected listing rows apart from accepted ones and return the rejects."""
     from aerostat.plans.landing import land_listing_checks
 
-    return land_listing_checks(spark, folder, _work_dir(spark, "aerostat-landed", folder))
+    return land_listing_checks(spark, folder, fresh_folder(spark, "landed", folder))
 
 
 def upsert_latest_flight_state(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the listing of ``folder`` into the flight state table and return the current state."""
     from aerostat.plans.flight_state import current_flight_state, merge_into
 
-    state = merge_into(spark, _work_dir(spark, "aerostat-flight-state", folder), read_listing(spark, folder))
+    state = merge_into(spark, work_folder(spark, "flight-state", folder), read_listing(spark, folder))
     return current_flight_state(state)
 
 
@@ -441,25 +443,11 @@ def airspace_position_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streams --------------------------------------------------------------------
 
-def stream_state_dir(spark: SparkSession, name: str, folder: str) -> str:
-    """Checkpoint and sink folder of a stream over ``folder``, under the session's checkpoint folder.
-
-    The folder is stable for a (stream, input) pair, so running a job again
-    resumes the stream instead of starting over.
-    """
-    import hashlib
-
-    from aerostat.session import require_checkpoint_dir
-
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:16]
-    return f"{require_checkpoint_dir(spark).rstrip('/')}/aerostat-streams/{name}/{digest}"
-
-
 def _stream(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         from aerostat.streaming import queries
 
-        return getattr(queries, name)(spark, folder, stream_state_dir(spark, name, folder))
+        return getattr(queries, name)(spark, folder, work_folder(spark, f"streams/{name}", folder))
 
     run.__name__ = name
     run.__doc__ = f"Run the ``{name}`` stream over everything landed in ``folder`` and return its table."
@@ -482,18 +470,18 @@ def snapshot_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report run over ``folder``; returns what was written (report, path, rows, files)."""
     from aerostat.plans.report import run_snapshot_report
 
-    return run_snapshot_report(spark, folder, _work_dir(spark, "aerostat-report-run", folder))
+    return run_snapshot_report(spark, folder, work_folder(spark, "report-run", folder))
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The ten analyses written as CSV folders; returns what was written."""
     from aerostat.plans.report import export_report_csv as run
 
-    return run(spark, folder, _work_dir(spark, "aerostat-report-csv", folder))
+    return run(spark, folder, work_folder(spark, "report-csv", folder))
 
 
 def load_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Load the flights table poll by poll (resuming any earlier run) and return it."""
     from aerostat.plans.incremental import load_flights_incremental as run
 
-    return run(spark, folder, _work_dir(spark, "aerostat-flights-table", folder))
+    return run(spark, folder, work_folder(spark, "flights-table", folder))

@@ -1,7 +1,7 @@
 """The snapshot report: ten analyses of the flights table, written as CSV folders.
 
 ``build_report`` returns the ten lazy results keyed by report name;
-``write_report`` writes each one as a single headed CSV file in its own
+``write_report`` writes each one as headed CSV files, one per poll, in its own
 folder, replacing the previous run's files; ``run_snapshot_report`` does the
 whole run from landed tables.  The flights table is persisted once and shared
 by all ten results, then released.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.operators import cleaning, snapshot_analyses as S
@@ -51,49 +51,44 @@ def build_report(flights: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _one_sorted_file(df: DataFrame) -> DataFrame:
-    """All rows in one partition, sorted by every column.
+#: White space, quotes and line breaks in names survive writing and reading.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
-    The result is moved into one partition first and sorted there, so the
-    upstream stages keep their parallelism and no range-sampling job runs.
-    """
-    return df.repartition(1).sortWithinPartitions(*df.columns)
+
+def _largest_first(df: DataFrame) -> list[Column]:
+    """Order by the last number column (the count, mean or length), largest first, then by the rest."""
+    numbers = [c for c, kind in df.dtypes if kind in ("bigint", "double") and c not in ("snapshot_id", "rank")]
+    return [*[F.desc(c) for c in numbers[-1:]], *df.columns]
 
 
-def write_report(report: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> list[tuple[str, str]]:
-    """Write every result as one headed CSV file in ``out_dir/<name>/`` (overwriting).
+def write_report(report: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> list[tuple[str, str, int]]:
+    """Write every result below ``out_dir/<name>/`` as one headed CSV file per poll, largest values first (overwriting).
 
-    Results are aggregates, so bringing each into one file is cheap; rows are
-    sorted by all columns so a file is stable from run to run.  Up to
-    ``parallel`` writes run as concurrent Spark jobs.
+    Polls are written by different tasks.  Up to ``parallel`` results are
+    written as concurrent Spark jobs.  Returns name, folder and the number of
+    rows read back.
     """
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, df = item
         path = f"{out_dir.rstrip('/')}/{name}"
-        _one_sorted_file(df).write.mode("overwrite").option("header", True).csv(path)
-        return name, path
+        by_poll = df.withColumn("poll", F.col("snapshot_id")).repartition("poll").sortWithinPartitions("poll", *_largest_first(df))
+        by_poll.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("poll").csv(path)
+        return name, path, df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         return list(pool.map(write, report.items()))
 
 
-def read_report_summary(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
-    """One row per written report: name, folder, data rows and CSV files, read back from disk in one job.
-
-    Files are read as text, so the count is of data lines (the header line of
-    each file is left out); report rows hold no line breaks.
-    """
-    names = spark.createDataFrame(written, "report string, path string")
-    lines = spark.read.text([f"{p}/*.csv" for _, p in written]).select(
-        F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("report"),
-        F.input_file_name().alias("_file"),
-    )
-    per_report = lines.groupBy("report").agg(
-        (F.count("*") - F.countDistinct("_file")).alias("rows"), F.countDistinct("_file").alias("files")
-    )
-    return names.join(per_report, "report", "left").select(
-        "report", "path", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("files", F.lit(0)).alias("files")
+def read_report_summary(spark: SparkSession, written: list[tuple[str, str, int]]) -> DataFrame:
+    """One row per written report: name, folder, rows and CSV files."""
+    names = spark.createDataFrame(written, "report string, path string, rows bigint")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+    files = found.load([p for _, p, _ in written]).select(F.regexp_extract("path", r"/([^/]+)/poll=[^/]+/[^/]+$", 1).alias("report"))
+    return names.join(files.groupBy("report").agg(F.count("*").alias("files")), "report", "left").select(
+        "report", "path", "rows", F.coalesce("files", F.lit(0)).alias("files")
     )
 
 

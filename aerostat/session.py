@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -14,9 +15,8 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     writes to this folder so a lost executor never forces a replay of every
     earlier iteration.  The folder is taken from the session (either
     ``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir``
-    setting).  Only a local-mode session without one gets a fresh temporary
-    folder; on a cluster a missing setting is an error, since a folder on one
-    machine is not visible to the others.
+    setting).  A missing setting is an error, since a folder on one machine is
+    not visible to the others.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,11 +26,26 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        # A single-machine session may keep checkpoints on its own disk.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="aerostat-checkpoints-"))
-        return sc.getCheckpointDir()
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir (a folder every executor can reach) "
         "before running iterative jobs."
     )
+
+
+def work_folder(spark: SparkSession, kind: str, source: str) -> str:
+    """Where a job over the tables in ``source`` keeps what must outlive the session.
+
+    The session setting ``spark.aerostat.workDir`` names the folder for
+    tables, reports and stream progress; a later session with the same setting
+    goes on from there.  Without it each call gets a fresh folder below the
+    checkpoint folder, so old state never meets new data.
+    """
+    base = spark.conf.get("spark.aerostat.workDir", None)
+    if base:
+        return f"{base.rstrip('/')}/{kind}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}/{uuid.uuid4().hex}"
+
+
+def fresh_folder(spark: SparkSession, kind: str, source: str) -> str:
+    """A folder of its own for one call's result, so no later call overwrites what is still being read."""
+    return f"{work_folder(spark, kind, source)}/{uuid.uuid4().hex}"

@@ -17,8 +17,8 @@ def test_report_writes_one_headed_csv_per_result(spark, sf001, scratch):
     flights = cleaning.clean_flight_records(read_listing(spark, sf001), read_fetches(spark, sf001))
     built = report.build_report(flights)
     for name, row in summary.items():
-        files = glob.glob(os.path.join(scratch, name, "part-*.csv"))
-        assert len(files) == 1 and row.files == 1
+        files = glob.glob(os.path.join(scratch, name, "poll=*", "part-*.csv"))
+        assert len(files) == row.files == built[name].select("snapshot_id").distinct().count()
         with open(files[0]) as fh:
             header = fh.readline().strip().split(",")
         assert header == built[name].columns
