@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostat.operators import cleaning, geospatial, listing as L, replies, schedule, snapshot_analyses as S, trails
 from aerostat.session import fresh_folder, work_folder
 from aerostat.sources import read_airlines, read_airports, read_fetches, read_listing, read_snapshots
+from aerostat.sources.tables import read_table
 
 
 def flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,8 +49,7 @@ def flights_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_details_with_retry(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that fetching every listed flight takes, retries included, against the recorded replies."""
-    recorded = spark.read.parquet(f"{folder}/recorded_replies.parquet")
-    return replies.replay_requests(read_listing(spark, folder), recorded)
+    return replies.replay_requests(read_listing(spark, folder), read_table(spark, folder, "recorded_replies"))
 
 
 def time_details_long(spark: SparkSession, folder: str) -> DataFrame:

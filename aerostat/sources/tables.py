@@ -48,6 +48,14 @@ FETCHES_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+RECORDED_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("flight_id", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 AIRPORTS_SCHEMA = T.StructType([
     T.StructField("airport_iata", T.StringType()),
     T.StructField("airport_icao", T.StringType()),
@@ -70,6 +78,7 @@ SCHEMAS = {
     "snapshots": SNAPSHOTS_SCHEMA,
     "flight_listing": LISTING_SCHEMA,
     "detail_fetches": FETCHES_SCHEMA,
+    "recorded_replies": RECORDED_SCHEMA,
     "airports": AIRPORTS_SCHEMA,
     "airlines": AIRLINES_SCHEMA,
 }
