@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,14 +66,25 @@ def _sums(model: QualityModel | None):
                 x = np.column_stack([model.features(x), batch.column("quality").to_numpy(zero_copy_only=False).astype(float)])
                 total = total + x.T @ x
         if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+            part = np.full(len(total), TaskContext.get().partitionId())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part), pa.array(np.arange(len(total))), pa.array(list(total), pa.list_(pa.float64()))], names=["part", "line", "sums"]
+            )
 
     return run
 
 
+def _add_line(parts: pa.Table) -> pa.Table:
+    """One line of the matrix, added up over the partitions in a fixed order."""
+    lines = np.stack(parts.sort_by("part").column("sums").to_numpy())
+    return pa.table({"line": parts.column("line").slice(0, 1), "sums": pa.array([lines.sum(axis=0)], pa.list_(pa.float64()))})
+
+
 def _added(rows: DataFrame, model: QualityModel | None, width: int) -> np.ndarray:
-    parts = [np.frombuffer(r["sums"]).reshape(-1, width) for r in rows.mapInArrow(_sums(model), "sums binary").collect()]
-    return np.sum(parts, axis=0) if parts else np.zeros((0, width))
+    """The partitions' sums added up in Spark, line by line, so one matrix reaches the driver however many there are."""
+    parts = rows.mapInArrow(_sums(model), "part long, line long, sums array<double>")
+    lines = parts.groupBy("line").applyInArrow(_add_line, "line long, sums array<double>").toArrow().sort_by("line")
+    return np.stack(lines.column("sums").to_numpy()) if len(lines) else np.zeros((0, width))
 
 
 def _scored(rows: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
@@ -91,7 +103,7 @@ def train_quality_model(labelled: DataFrame, max_rows: int = 200_000, partitions
     """A model from text statistics and the column ``quality`` (1 good, 0 bad; rows with null are left out).
 
     About ``max_rows`` rows are used, the same at every run.  They are dealt
-    into ``partitions``, each of which sends one matrix.  A fifth calibrates
+    into ``partitions``, each of which adds up one matrix.  A fifth calibrates
     the score.  Without any labelled row every score is 0.5.
     """
     labelled = labelled.where("quality IS NOT NULL").select("doc_id", "quality", *COUNTS)
