@@ -157,19 +157,23 @@ def airborne_proximity_pairs(listing: DataFrame, max_km: float = 9.26, max_feet:
 
     Positions are bucketed per poll into grid cells of edge ``max_km``; one
     side is copied to the 27 surrounding cells, so only nearby rows are ever
-    compared and the output is exactly the close pairs.
+    compared and the output is exactly the close pairs.  Cells are also cut
+    into altitude bands, which splits the many lost positions at (0, 0); a row
+    is copied to a second band only where its partners may lie in it.
     """
     rows = distinct_rows(listing.where(airborne())).select(*KEY, "latitude", "longitude", "altitude")
-    a = _home_cell(rows, max_km).select(
-        "snapshot_id", *CELL, F.col("flight_id").alias("flight_id_a"),
+    height = 4 * max_feet
+    bands = F.sequence(F.floor((F.col("altitude") - max_feet) / height), F.floor((F.col("altitude") + max_feet) / height))
+    a = _home_cell(rows.withColumn("_band", F.floor(F.col("altitude") / height)), max_km).select(
+        "snapshot_id", "_band", *CELL, F.col("flight_id").alias("flight_id_a"),
         F.col("latitude").alias("lat_a"), F.col("longitude").alias("lng_a"), F.col("altitude").alias("alt_a"),
     )
-    b = _spread_to_neighbours(rows, max_km).select(
-        "snapshot_id", *CELL, F.col("flight_id").alias("flight_id_b"),
+    b = _spread_to_neighbours(rows.withColumn("_band", F.explode(bands)), max_km).select(
+        "snapshot_id", "_band", *CELL, F.col("flight_id").alias("flight_id_b"),
         F.col("latitude").alias("lat_b"), F.col("longitude").alias("lng_b"), F.col("altitude").alias("alt_b"),
     )
     pairs = (
-        a.join(b, ["snapshot_id", *CELL])
+        a.join(b, ["snapshot_id", "_band", *CELL])
         .where(F.col("flight_id_a") < F.col("flight_id_b"))
         .select(
             "snapshot_id", "flight_id_a", "flight_id_b",

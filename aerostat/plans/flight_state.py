@@ -7,7 +7,8 @@ maximum, the span a minimum and a maximum, the polls a set union — so merging
 the same rows again, or in another order, gives the same table.
 
 Each merge writes a new version folder ``v=<n>`` next to the previous ones and
-never rewrites the version it reads; readers take the newest complete one.
+never rewrites the version it reads.  Once a version is complete, its number is
+added to the table ``finished``; readers take the newest one listed there.
 """
 
 from __future__ import annotations
@@ -58,20 +59,15 @@ def merge_state(current: DataFrame, update: DataFrame) -> DataFrame:
     )
 
 
-def _with_version() -> T.StructType:
-    return T.StructType([*STATE_SCHEMA.fields, T.StructField("v", T.LongType())])
-
-
 def read_state(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
-    """The newest version of the state table and its number (0 and empty when none)."""
+    """The newest finished version of the state table and its number (0 and empty when none)."""
     try:
-        raw = spark.read.option("basePath", table_dir).schema(_with_version()).parquet(table_dir)
+        newest = spark.read.schema("v long").parquet(f"{table_dir}/finished").agg(F.max("v")).first()[0]
     except AnalysisException:
-        return spark.createDataFrame([], STATE_SCHEMA), 0
-    newest = raw.agg(F.max("v")).first()[0]
+        newest = None
     if newest is None:
         return spark.createDataFrame([], STATE_SCHEMA), 0
-    return raw.where(F.col("v") == newest).drop("v"), int(newest)
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{table_dir}/v={newest}"), newest
 
 
 def merge_into(spark: SparkSession, table_dir: str, listing: DataFrame) -> DataFrame:
@@ -80,7 +76,8 @@ def merge_into(spark: SparkSession, table_dir: str, listing: DataFrame) -> DataF
     merged = merge_state(current, state_of(listing))
     if version and merged.exceptAll(current).isEmpty():
         return current
-    merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/v={version + 1}")
+    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version + 1}")
+    spark.range(version + 1, version + 2, numPartitions=1).toDF("v").write.mode("append").parquet(f"{table_dir}/finished")
     return read_state(spark, table_dir)[0]
 
 

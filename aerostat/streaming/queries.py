@@ -133,7 +133,11 @@ def stream_hourly_airline_windows(
 def stream_emergency_alerts(
     spark: SparkSession, folder: str, state_dir: str, trigger: dict = AVAILABLE_NOW, wait: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One alert per (flight, emergency code): its first sighting, whatever the arrival order."""
+    """One alert per (flight, emergency code): its first sighting, whatever the arrival order.
+
+    An alert is written when it is new, and again only if an earlier sighting
+    lands later; further sightings write nothing.
+    """
     first = F.min(F.struct("polled_at", "snapshot_id", "latitude", "longitude")).alias("_f")
     stream = (
         _listing(spark, folder, None, files_per_batch)
@@ -146,14 +150,16 @@ def stream_emergency_alerts(
             F.col("_f.longitude").alias("longitude"),
         )
     )
-    return _upsert(spark, stream, state_dir, ["flight_id", "squawk"], trigger, wait)
+    alerts = KeyedTable(f"{state_dir}/table", _schema(stream), ["flight_id", "squawk"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A first sighting only ever moves back in time, so an equal earlier row is the current one.
+        alerts.write(batch.subtract(alerts.read_before(spark, batch_id)), batch_id)
+
+    _start(stream, state_dir, handle, "update", trigger, wait)
+    return alerts.read(spark)
 
 
-SIGHTING_SCHEMA = T.StructType([
-    T.StructField("flight_id", T.StringType()),
-    T.StructField("snapshot_id", T.LongType()),
-    T.StructField("polled_at", T.TimestampType()),
-])
 SESSION_SCHEMA = T.StructType([
     T.StructField("flight_id", T.StringType()),
     T.StructField("session_start", T.TimestampType()),
@@ -181,20 +187,20 @@ def stream_flight_sessions(
 ) -> DataFrame:
     """Sessions of each flight's sightings, recomputed for the flights each micro-batch touches.
 
-    Sightings are appended to a log; the flights present in a batch get their
-    sessions recomputed from the log and replace their previous sessions, so
-    a late sighting that bridges or splits sessions is handled exactly.
+    The stream's state holds the set of sightings of each flight.  A batch
+    gets the whole set of every flight it touches, and the sessions made from
+    it replace the flight's earlier ones, so a late sighting that bridges or
+    splits sessions is handled exactly and no earlier batch is read again.
     """
-    seen = AppendLog(f"{state_dir}/sightings", SIGHTING_SCHEMA)
     table = KeyedTable(f"{state_dir}/sessions", SESSION_SCHEMA, ["flight_id"], replace_groups=True)
+    seen = F.collect_set(F.struct("snapshot_id", "polled_at")).alias("_seen")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen.write(batch.select(*SIGHTING_SCHEMA.fieldNames()).dropDuplicates(["snapshot_id", "flight_id"]), batch_id)
-        touched = batch.select("flight_id").distinct()
-        rows = seen.read(spark).join(touched, "flight_id", "left_semi").dropDuplicates(["snapshot_id", "flight_id"])
-        table.write(sessions(rows, gap_seconds).select(*SESSION_SCHEMA.fieldNames()), batch_id)
+        rows = batch.select("flight_id", F.inline("_seen")).dropDuplicates(["snapshot_id", "flight_id"])
+        table.write(sessions(rows, gap_seconds), batch_id)
 
-    _start(_listing(spark, folder, None, files_per_batch), state_dir, handle, "append", trigger, wait)
+    stream = _listing(spark, folder, None, files_per_batch).groupBy("flight_id").agg(seen)
+    _start(stream, state_dir, handle, "update", trigger, wait)
     return table.read(spark)
 
 

@@ -76,6 +76,16 @@ def test_flight_state_merge_is_order_free_and_idempotent(spark, sf001, scratch):
     assert got == spark_rows(upsert_latest_flight_state(listing))
 
 
+def test_an_unfinished_state_version_is_not_read(spark, sf001, scratch):
+    from aerostat.plans import flight_state
+
+    state = spark_rows(flight_state.merge_into(spark, scratch, read_listing(spark, sf001)))
+    # What a run leaves that stops while it writes the next version.
+    spark.createDataFrame([], flight_state.STATE_SCHEMA).write.parquet(os.path.join(scratch, "v=2"))
+    again, version = flight_state.read_state(spark, scratch)
+    assert version == 1 and spark_rows(again) == state
+
+
 def test_landing_writes_rejects_apart_from_accepted(spark, odd, scratch):
     from aerostat.plans import landing
 

@@ -95,6 +95,21 @@ def test_emergency_alerts(spark, odd, scratch):
     assert got == spark_rows(want)
 
 
+def test_an_alert_is_written_once(spark, scratch):
+    """A later sighting of the same code, landing in a second batch, writes nothing."""
+    landed, state = os.path.join(scratch, "landed"), os.path.join(scratch, "state")
+    for minute in (0, 5):
+        # Made-up sightings of one flight with an emergency code.
+        row = spark.range(1).selectExpr(
+            f"{minute}L AS snapshot_id", "'0a1b2c3d' AS flight_id", f"TIMESTAMP '2026-03-02 00:0{minute}:00' AS polled_at",
+            "50.0D AS latitude", "8.0D AS longitude", "'7700' AS squawk",
+        )
+        row.write.mode("append").parquet(f"{landed}/flight_listing.parquet")
+        alerts = Q.stream_emergency_alerts(spark, landed, state)
+        assert [r.snapshot_id for r in alerts.collect()] == [0]
+    assert spark.read.parquet(os.path.join(state, "table")).count() == 1
+
+
 def test_late_rows_are_behind_the_watermark(spark, landed, scratch):
     out = Q.stream_late_row_audit(spark, landed, scratch, files_per_batch=1)
     assert out.where("polled_at >= watermark OR late_by_seconds <= 0").count() == 0
