@@ -6,17 +6,19 @@ has been added to ``table_dir/commits``; the marker records how many listing
 keys and replies the poll's rows were built from, and a fingerprint of the
 reply ids.
 
-A run loads, in ``started_at`` order, every poll that is not committed yet,
-plus every committed poll that has since gained listing rows or replies (a
-late reply can become the chosen one).  Each group of polls is one Spark job:
-its partitions are overwritten (dynamic partition overwrite) and only then
-are the markers written, so a run stopped at any point redoes at most the
-group it was in, and a run on unchanged input writes nothing.
+A run loads every poll that is not committed yet, plus every committed poll
+that has since gained listing rows or replies (a late reply can become the
+chosen one).  One pass over the landed tables cleans all of them; their
+partitions are overwritten (dynamic partition overwrite) and only then are the
+markers written.  A run on unchanged input writes nothing.  ``max_polls``
+bounds a run, and with it what is done again after a stop: the earliest polls
+by ``started_at`` go first.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from aerostat.operators import cleaning
 from aerostat.operators.replies import FLIGHT_KEY
+from aerostat.session import require_checkpoint_dir
 from aerostat.sources import read_fetches, read_listing, read_snapshots
 
 COMMIT_SCHEMA = T.StructType([
@@ -75,10 +78,9 @@ def poll_state(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
-def pending_polls(spark: SparkSession, folder: str, table_dir: str) -> list[int]:
-    """Poll ids to (re)load, in started_at order; polls absent from snapshots come last by id."""
-    listing, fetches = read_listing(spark, folder), read_fetches(spark, folder)
-    state = poll_state(listing, fetches)
+def pending_polls(spark: SparkSession, folder: str, table_dir: str) -> DataFrame:
+    """Polls to (re)load, with their :func:`poll_state` and ``started_at`` (null if absent from snapshots)."""
+    state = poll_state(read_listing(spark, folder), read_fetches(spark, folder))
     done = _commits(spark, table_dir).select(
         "snapshot_id", F.col("listed_keys").alias("_k"), F.col("replies").alias("_n"),
         F.col("reply_fingerprint").alias("_f"),
@@ -90,45 +92,39 @@ def pending_polls(spark: SparkSession, folder: str, table_dir: str) -> list[int]
         | (F.col("_f") != F.col("reply_fingerprint"))
     )
     order = read_snapshots(spark, folder).select("snapshot_id", "started_at")
-    rows = (
-        stale.join(order, "snapshot_id", "left")
-        .orderBy(F.col("started_at").asc_nulls_last(), "snapshot_id")
-        .select("snapshot_id")
-        .collect()
-    )
-    return [r.snapshot_id for r in rows]
+    return stale.drop("_k", "_n", "_f").join(order, "snapshot_id", "left")
+
 
+def load_flights_incremental(spark: SparkSession, folder: str, table_dir: str, max_polls: int | None = None) -> DataFrame:
+    """Load the pending polls of ``folder`` into ``table_dir`` and return the committed part of the table.
 
-def load_polls(spark: SparkSession, folder: str, table_dir: str, polls: list[int], group: str) -> None:
-    """Rebuild the partitions of ``polls`` and commit them."""
-    listing = read_listing(spark, folder).where(F.col("snapshot_id").isin(polls))
-    fetches = read_fetches(spark, folder).where(F.col("snapshot_id").isin(polls))
-    rows = cleaning.clean_flight_records(listing, fetches)
+    ``max_polls`` loads only so many of them, the earliest first; the next run
+    goes on from there.
+    """
+    pending = pending_polls(spark, folder, table_dir)
+    if max_polls is not None:
+        pending = pending.orderBy(F.col("started_at").asc_nulls_last(), "snapshot_id").limit(max_polls)
+    # A written list has a known size, by which Spark picks the join; rows that land from now on make a poll pending again.
+    path = f"{require_checkpoint_dir(spark)}/pending-polls-{uuid.uuid4().hex}"
+    pending.write.parquet(path)
+    pending = spark.read.schema(pending.schema).parquet(path)
+    if pending.isEmpty():
+        return read_loaded(spark, table_dir)
+
+    polls = pending.select("snapshot_id")
+    listing = read_listing(spark, folder).join(polls, "snapshot_id", "left_semi")
+    fetches = read_fetches(spark, folder).join(polls, "snapshot_id", "left_semi")
     (
-        rows.hint("rebalance", "snapshot_id")
+        cleaning.clean_flight_records(listing, fetches)
+        .hint("rebalance", "snapshot_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_id")
         .parquet(f"{table_dir}/flights")
     )
-    markers = poll_state(listing, fetches).withColumn("run_group", F.lit(group))
+    # Run names sort by time, so the newest marker of a poll that is loaded again wins.
+    markers = pending.withColumn("run_group", F.lit(f"{time.time_ns():020d}"))
     markers.select(*COMMIT_SCHEMA.fieldNames()).write.mode("append").parquet(f"{table_dir}/commits")
-
-
-def load_flights_incremental(
-    spark: SparkSession, folder: str, table_dir: str, polls_per_commit: int = 128, max_groups: int | None = None
-) -> DataFrame:
-    """Load every pending poll of ``folder`` into ``table_dir`` and return the loaded table.
-
-    ``max_groups`` stops the run after that many committed groups (to resume
-    later); the table returned is then the part committed so far.
-    """
-    pending = pending_polls(spark, folder, table_dir)
-    for i in range(0, len(pending), polls_per_commit):
-        if max_groups is not None and i // polls_per_commit >= max_groups:
-            break
-        # Group ids sort by time, so a re-committed poll's newest marker wins.
-        load_polls(spark, folder, table_dir, pending[i: i + polls_per_commit], f"{time.time_ns():020d}")
     return read_loaded(spark, table_dir)
 
 

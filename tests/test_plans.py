@@ -35,11 +35,11 @@ def _expected(spark, folder):
 
 def test_incremental_load_resumes_and_is_idempotent(spark, sf001, scratch):
     table = os.path.join(scratch, "table")
-    part = incremental.load_flights_incremental(spark, sf001, table, polls_per_commit=2, max_groups=1)
+    part = incremental.load_flights_incremental(spark, sf001, table, max_polls=2)
     assert part.select("snapshot_id").distinct().count() == 2
-    full = incremental.load_flights_incremental(spark, sf001, table, polls_per_commit=2)
+    full = incremental.load_flights_incremental(spark, sf001, table)
     assert spark_rows(full) == _expected(spark, sf001)
-    assert incremental.pending_polls(spark, sf001, table) == []
+    assert incremental.pending_polls(spark, sf001, table).isEmpty()
     assert spark_rows(incremental.load_flights_incremental(spark, sf001, table)) == _expected(spark, sf001)
 
 
@@ -56,7 +56,7 @@ def test_incremental_load_takes_late_replies(spark, sf001, scratch):
     late = os.path.join(scratch, "late")
     for name in ("flight_listing", "snapshots", "airports", "airlines", "detail_fetches"):
         spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{late}/{name}.parquet")
-    assert incremental.pending_polls(spark, late, table) != []
+    assert not incremental.pending_polls(spark, late, table).isEmpty()
     assert spark_rows(incremental.load_flights_incremental(spark, late, table)) == _expected(spark, sf001)
 
 
