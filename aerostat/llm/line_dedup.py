@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostat.session import require_checkpoint_dir
+
 #: Relative error of the small sketches, and how many of these errors around the threshold are counted exactly.
 SKETCH_ERROR = 0.15
 CLOSE_ERRORS = 4
@@ -28,8 +30,11 @@ def shared_lines(documents: DataFrame, site: str = "source", min_sites: int = 10
     lines = documents.select(
         F.xxhash64(site).alias("site"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line")
     ).where(F.col("line").isNotNull() & F.col(site).isNotNull())
-    spread = lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
     slack = CLOSE_ERRORS * SKETCH_ERROR
+    spread = lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
+    # Both the sure and the close lines come from here, so the texts are sketched once.
+    require_checkpoint_dir(documents.sparkSession)
+    spread = spread.where(F.col("sites") >= min_sites * (1 - slack)).checkpoint()
     sure = spread.where(F.col("sites") > min_sites * (1 + slack)).select("line")
     close = spread.where(F.col("sites").between(min_sites * (1 - slack), min_sites * (1 + slack))).select("line")
     counted = (
