@@ -19,24 +19,27 @@ SKETCH_ERROR = 0.15
 CLOSE_ERRORS = 4
 
 
-def _line_key(line: Column) -> Column:
-    """Lines that differ only in outer white space or in the case of letters are equal; a blank line has no key."""
-    text = F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
-    return F.when(text != "", F.xxhash64(text))
+def _line_keys(text: Column) -> Column:
+    """One key for each line; lines that differ only in white space or in the case of letters are equal.
 
+    A blank line has a null key.  The text is normalised as a whole, which is much faster than line by line.
+    """
+    lines = F.split(F.lower(F.regexp_replace(text, r"[\t\x0B\f\r ]+", " ")), "\n")
+    return F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
+
+
+def shared_lines(keyed: DataFrame, min_sites: int) -> DataFrame:
+    """The line keys (column ``line``) that stand on at least ``min_sites`` distinct sites; a null site is none.
 
-def shared_lines(documents: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
-    """Keys (column ``line``) of the lines that stand on at least ``min_sites`` distinct sites; a null site is none."""
-    lines = documents.select(
-        F.xxhash64(site).alias("site"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line")
-    ).where(F.col("line").isNotNull() & F.col(site).isNotNull())
+    ``keyed`` has the columns ``site`` and ``lines``, the keys of a text's lines.
+    """
+    lines = keyed.where("site IS NOT NULL").select("site", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     slack = CLOSE_ERRORS * SKETCH_ERROR
     spread = lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
-    # Both the sure and the close lines come from here, so the texts are sketched once.
-    require_checkpoint_dir(documents.sparkSession)
+    # Both the sure and the close lines come from here, so the lines are sketched once.
     spread = spread.where(F.col("sites") >= min_sites * (1 - slack)).checkpoint()
     sure = spread.where(F.col("sites") > min_sites * (1 + slack)).select("line")
-    close = spread.where(F.col("sites").between(min_sites * (1 - slack), min_sites * (1 + slack))).select("line")
+    close = spread.where(F.col("sites") <= min_sites * (1 + slack)).select("line")
     counted = (
         lines.join(close, "line", "left_semi")
         .groupBy("line")
@@ -63,17 +66,21 @@ def remove_shared_lines(
     An existing column ``n_lines_removed`` is replaced.  An empty table stays
     empty.
     """
+    require_checkpoint_dir(documents.sparkSession)
     # The text itself identifies a row here, as equal texts lose equal lines.
     row_key = F.xxhash64(*[c for c in ("doc_id", "text") if c in documents.columns])
+    site_key = F.when(F.col(site).isNotNull(), F.xxhash64(site))
+    # Every later step reads these keys, so the texts are normalised once.
+    keyed = documents.select(row_key.alias("_row"), site_key.alias("site"), _line_keys(F.col("text")).alias("lines")).checkpoint()
     found = (
-        documents.select(row_key.alias("_row"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
-        .join(shared_lines(documents, site, min_sites), "line")
+        keyed.select("_row", F.posexplode("lines").alias("at", "line"))
+        .join(shared_lines(keyed, min_sites), "line")
         .groupBy("_row")
-        .agg(F.collect_set("line").alias("_shared"))
+        .agg(F.collect_set("at").alias("_shared"))
     )
     joined = documents.drop("n_lines_removed").withColumn("_row", row_key).join(found, "_row", "left")
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_shared", _line_key(x)), F.lit(False)))
+    kept = F.filter(lines, lambda x, at: ~F.array_contains("_shared", at))
     joined = joined.withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
     cleaned = F.array_join("_kept", "\n")
     changed = F.col("_kept").isNotNull() & (F.length(cleaned) >= (1 - most_share) * F.length("text"))
