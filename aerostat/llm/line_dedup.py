@@ -17,6 +17,8 @@ from aerostat.session import require_checkpoint_dir
 #: Relative error of the small sketches, and how many of these errors around the threshold are counted exactly.
 SKETCH_ERROR = 0.15
 CLOSE_ERRORS = 4
+#: Tasks that share the rows of one line; a single line can stand in a third of all texts.
+SALTS = 32
 
 
 def _line_keys(text: Column) -> Column:
@@ -28,12 +30,18 @@ def _line_keys(text: Column) -> Column:
     return F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
 
 
+def _only(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``line`` is among ``lines``; those of one line are dealt over several tasks by ``_row``."""
+    dealt = lines.select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return rows.withColumn("salt", F.pmod(F.hash("_row"), F.lit(SALTS))).join(dealt, ["line", "salt"], "left_semi").drop("salt")
+
+
 def shared_lines(keyed: DataFrame, min_sites: int) -> DataFrame:
     """The line keys (column ``line``) that stand on at least ``min_sites`` distinct sites; a null site is none.
 
-    ``keyed`` has the columns ``site`` and ``lines``, the keys of a text's lines.
+    ``keyed`` has the columns ``_row``, ``site`` and ``lines``, the keys of a text's lines.
     """
-    lines = keyed.where("site IS NOT NULL").select("site", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
+    lines = keyed.where("site IS NOT NULL").select("_row", "site", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     slack = CLOSE_ERRORS * SKETCH_ERROR
     spread = lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
     # Both the sure and the close lines come from here, so the lines are sketched once.
@@ -41,7 +49,7 @@ def shared_lines(keyed: DataFrame, min_sites: int) -> DataFrame:
     sure = spread.where(F.col("sites") > min_sites * (1 + slack)).select("line")
     close = spread.where(F.col("sites") <= min_sites * (1 + slack)).select("line")
     counted = (
-        lines.join(close, "line", "left_semi")
+        _only(lines, close)
         .groupBy("line")
         .agg(F.countDistinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
@@ -73,8 +81,7 @@ def remove_shared_lines(
     # Every later step reads these keys, so the texts are normalised once.
     keyed = documents.select(row_key.alias("_row"), site_key.alias("site"), _line_keys(F.col("text")).alias("lines")).checkpoint()
     found = (
-        keyed.select("_row", F.posexplode("lines").alias("at", "line"))
-        .join(shared_lines(keyed, min_sites), "line")
+        _only(keyed.select("_row", F.posexplode("lines").alias("at", "line")), shared_lines(keyed, min_sites))
         .groupBy("_row")
         .agg(F.collect_set("at").alias("_shared"))
     )
