@@ -58,16 +58,13 @@ def shared_lines(keyed: DataFrame, min_sites: int) -> DataFrame:
     return sure.union(counted)
 
 
-def remove_shared_lines(
-    documents: DataFrame, site: str = "source", min_sites: int = 10, most_share: float = 0.5
-) -> DataFrame:
+def remove_shared_lines(documents: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``documents`` with cleaned ``text`` and a new last column ``n_lines_removed``.
 
     Lines on at least ``min_sites`` distinct sites go, with their line break.
-    A document in which they make up more than ``most_share`` of the
-    characters stays whole: it is a copy of a widely spread text, not a text
-    with boilerplate, and choosing among copies is the work of document
-    de-duplication.
+    A document without any other line stays whole: it is a copy of a widely
+    spread text, not a text with boilerplate, and choosing among copies is the
+    work of document de-duplication.
 
     A null or blank text has no lines to remove; a row without a site doesn't
     add to a line's spread but is cleaned; repeated rows are cleaned alike.
@@ -90,7 +87,7 @@ def remove_shared_lines(
     kept = F.filter(lines, lambda x, at: ~F.array_contains("_shared", at))
     joined = joined.withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
     cleaned = F.array_join("_kept", "\n")
-    changed = F.col("_kept").isNotNull() & (F.length(cleaned) >= (1 - most_share) * F.length("text"))
+    changed = F.col("_kept").isNotNull() & cleaned.rlike(r"[^\t\n\x0B\f\r ]")
     columns = [c for c in documents.columns if c != "n_lines_removed"]
     return joined.select(
         *[F.when(changed, cleaned).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in columns],

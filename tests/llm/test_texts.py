@@ -32,6 +32,13 @@ def test_lines_on_many_sources_go(make):
     assert remove_shared_lines(make([])).columns[-1] == "n_lines_removed" and remove_shared_lines(make([])).count() == 0
 
 
+def test_shared_lines_go_from_a_document_that_is_mostly_shared(make):
+    menu = "home and news\nall our products\nterms of use\nwrite to us"
+    rows = [(k, f"{menu}\nown {k}", None, f"s{k}") for k in range(12)] + [(100, f"{menu}\n \n", None, "s1")]
+    got = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in remove_shared_lines(make(rows)).collect()}
+    assert got == {k: (f"own {k}", 4) for k in range(12)} | {100: (f"{menu}\n \n", 0)}
+
+
 def test_later_copies_of_a_passage_go(make):
     first, second = " ".join(f"w{k}" for k in range(30)), " ".join(f"v{k}" for k in range(30))
     rows = [(2, f"intro\n{first}\n\n{second}\nend"), (1, f"{first}\n{second}"), (3, f"{first}\nalone"), (4, None), (5, ""), (None, f"é\n{first}\n{second.upper()}")]
