@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostat.llm.components import connected_components
+from aerostat.llm.components import connected_components, smallest_linked
 from aerostat.session import require_checkpoint_dir
 
 #: Nearest cells that each vector is compared in.
@@ -41,18 +41,6 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 10) -> np.ndarr
     return centres
 
 
-def _forest(linked: np.ndarray) -> np.ndarray:
-    """For a symmetric link matrix, the smallest row that links lead to from each row."""
-    labels = np.arange(len(linked))
-    while True:
-        new = np.where(linked, labels[None, :], len(linked)).min(axis=1)
-        new = np.minimum(labels, new)
-        new = new[new]
-        if (new == labels).all():
-            return labels
-        labels = new
-
-
 def _compare(least: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("node")
@@ -69,7 +57,7 @@ def _compare(least: float):
         shared = (cells[a][:, :, None] == cells[b][:, None, :]).any(axis=2)
         here = np.where(shared, cells[a], np.iinfo(np.int64).max).min(axis=1) == cell
         links[a[~here], b[~here]] = False
-        return pa.table({"node": ids, "n": links @ copies, "root": ids[_forest(links)]})
+        return pa.table({"node": ids, "n": links @ copies, "root": ids[smallest_linked(links)]})
 
     return run
 

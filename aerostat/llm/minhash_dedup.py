@@ -4,9 +4,11 @@ Each text becomes its set of word shingles.  One hash function deals the
 shingles into bins; the smallest hash of each bin forms the signature, and an
 empty bin borrows from a bin that a second hash picks (optimal densification).
 Groups of bins form band keys.  Documents that share a band key are candidates,
-but a bucket only offers edges to two of its members, so the number of
+but a bucket first offers edges to a few of its members only, so the number of
 candidates grows with the size of a bucket and not with its square.  Every
-link is confirmed on the full shingle sets.
+link is confirmed on the full shingle sets.  Where a bucket still holds
+documents of several components after that, such as pages of one template just
+below the threshold, all its documents are compared with each other.
 """
 
 from __future__ import annotations
@@ -21,11 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostat.llm import words
-from aerostat.llm.components import connected_components
+from aerostat.llm.components import connected_components, smallest_linked
 from aerostat.session import require_checkpoint_dir
 
 BANDS, ROWS = 32, 5
 PICKED_CENTRES = 3
+#: Documents on each side of a comparison of all with all.
+BLOCK_DOCS = 512
+#: Shingles that more documents of a comparison have are counted by matrix product, so many at a time.
+RARE_IN, COLUMNS = 32, 4096
+#: Up to so many documents are sent to the texts instead of moving all texts.
+FEW_DOCS = 100_000
 _BINS = BANDS * ROWS
 _BIN_STARTS = np.array([(k << 64) // _BINS for k in range(_BINS)], dtype=np.uint64)
 _TRIES = 32
@@ -113,9 +121,57 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of common shingles of all pairs of sets; the diagonal has no meaning."""
+    n = len(sets)
+    _, column, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    both = np.zeros((n, n), dtype=np.float32)
+    # Few documents have a rare shingle, so its pairs are listed: each entry with the k-th after it.
+    rare = (spread[column] > 1) & (spread[column] <= RARE_IN)
+    order = np.argsort(column[rare], kind="stable")
+    rows, columns = row[rare][order], column[rare][order]
+    for k in range(1, RARE_IN):
+        same = columns[k:] == columns[:-k]
+        np.add.at(both, (rows[:-k][same], rows[k:][same]), 1)
+    both += both.T
+    number = np.cumsum(spread > RARE_IN) - 1
+    often = spread[column] > RARE_IN
+    rows, columns = row[often], number[column[often]]
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
+        here = (columns >= start) & (columns < start + COLUMNS)
+        has = np.zeros((n, min(COLUMNS, int(number[-1]) + 1 - start)), dtype=np.float32)
+        has[rows[here], columns[here] - start] = 1
+        both += has @ has.T
+    return both
+
+
+def _compare_all(size: int, percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").combine_chunks()
+        sets = [s for _, data, offsets in words.text_blocks(table.column("text").combine_chunks()) for s in _shingles(data, offsets, size)]
+        both, sizes = _common(sets).astype(np.float64), np.array([len(s) for s in sets])
+        linked = (100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)) & (both > 0)
+        np.fill_diagonal(linked, False)
+        roots = smallest_linked(linked)
+        tied = np.flatnonzero(roots != np.arange(len(roots)))
+        return pa.table({"a": nodes.take(pa.array(tied)), "b": nodes.take(pa.array(roots[tied]))})
+
+    return run
+
+
+def _uncompared(crowded: DataFrame, group: DataFrame) -> DataFrame:
+    """Rows ``node, component``: documents of buckets that hold several groups; buckets with common documents are one component."""
+    placed = crowded.join(group, "node", "left").select("node", "bucket", F.coalesce("component", "node").alias("group"))
+    mixed = placed.groupBy("bucket").agg(F.min("node").alias("b"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return connected_components(placed.join(mixed, "bucket").select(F.col("node").alias("a"), "b"))
+
+
+def _candidates(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows ``a, b, shared``: star-shaped edges within buckets and the number of buckets that offer them.
 
+    The second table has the rows ``node, bucket`` of all buckets in which these edges leave out some pair.
+
     Each bucket has a few centres: the member with the most company over all
     buckets, which finds the original that many copies stem from, and some
     picked by a hash of bucket and member, which differ from bucket to bucket
@@ -129,18 +185,20 @@ def _candidates(signed: DataFrame) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     entries = entries.join(shared, "bucket").checkpoint()
     company = entries.groupBy("node").agg(F.sum("n").alias("company"))
-    entries = entries.join(company, "node")
+    weighed = entries.join(company, "node")
     picked = [F.min_by("node", F.xxhash64("bucket", "node", F.lit(k))) for k in range(PICKED_CENTRES)]
     hub = F.max_by("node", F.struct("company", -F.col("node")))
-    centres = entries.groupBy("bucket").agg(F.array_distinct(F.array(hub, *picked)).alias("centres"))
-    return (
-        entries.join(centres, "bucket")
+    centres = weighed.groupBy("bucket").agg(F.array_distinct(F.array(hub, *picked)).alias("centres")).checkpoint()
+    entries = entries.join(centres, "bucket")
+    edges = (
+        entries
         .select("node", F.explode("centres").alias("centre"))
         .where("node <> centre")
         .groupBy(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
         .agg(F.count("*").alias("shared"))
         .checkpoint()
     )
+    return edges, entries.where(F.col("n") - F.size("centres") > 1).select("node", "bucket")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -160,7 +218,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     require_checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     signed = texts.mapInArrow(_sign(shingle_words), f"{_id_type(documents)}, n_shingles long, set_key binary, bands array<long>").checkpoint()
-    candidates = _candidates(signed)
+    candidates, crowded = _candidates(signed)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sides = pairs.select("a", "b")
@@ -178,6 +236,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     apart = apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     links = links.union(confirmed(apart))
 
+    # What no centre was compared with: all pairs, block by block.
+    rest = _uncompared(crowded, connected_components(links)).checkpoint()
+    n = rest.count()
+    if n:
+        blocks = rest.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
+        rest = rest.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        rest = texts.join(F.broadcast(rest) if n <= FEW_DOCS else rest, texts.doc_id == F.col("node"))
+        rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        rest = rest.select("node", "text", "component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+        links = links.union(rest.groupBy("component", "first", "second").applyInArrow(_compare_all(shingle_words, percent), links.schema).checkpoint())
+
     # Exact copies hang on the smallest of them.
     named = signed.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "set_key")
     copies = named.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))

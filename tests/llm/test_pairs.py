@@ -42,8 +42,9 @@ def edited_copies(rng, n, words, edits):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 150)] + [(7, 7), (None, 3)]
-    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 150), 100)}
+    for small in (0, 1000):
+        found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long"), small).collect()}
+        assert found == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 150), 100)}
 
 
 def test_near_duplicates_are_those_of_all_pairs(make):
@@ -61,6 +62,14 @@ def test_near_duplicates_are_those_of_all_pairs(make):
         }
 
 
+def test_pairs_among_many_pages_of_one_template(make):
+    # Pages 2k and 2k + 1 share 267 of 333 words (0.80), all others 261 of 339 (0.77).
+    template = [f"t{k}" for k in range(261)]
+    rows = [(k, " ".join(template + [f"p{k // 2}.{j}" for j in range(6)] + [f"own{k}.{j}" for j in range(33)])) for k in range(1200)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(make(rows), 1).collect()}
+    assert got == {k: k - k % 2 for k in range(1200)}
+
+
 def test_rows_without_id_and_empty_tables(make):
     rows = near_duplicates(make([(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b c")])).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in rows) == [(0, 0, True), (1, 1, True), (1, 1, True), (2, 1, False)]
