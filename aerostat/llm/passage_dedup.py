@@ -1,65 +1,109 @@
 """Removal of passages that an earlier document already has.
 
-Texts are cut into lines.  Each line is normalised and reduced to a digest;
-one aggregation finds each digest's earliest occurrence, and all later ones
-are repeats.  A run of neighbouring repeats with enough words is a repeated
-passage and is cut out; short repeats on their own are ordinary language.
+A passage is a window of so many neighbouring words, wherever it starts in a
+line.  Each window is marked by the smallest hash among the shorter word runs
+in it, so equal windows have equal marks.  Few marks occur twice; only under
+those are the windows themselves compared.  One aggregation finds each
+window's earliest occurrence, and the words of all later ones are cut out.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import accumulate
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostat.llm import words
+
 _CUT_TYPE = "text string, removed array<struct<start:bigint,length:bigint>>, n_words_removed bigint"
+_WORD = re.compile(r"[^ \t\n\x0B\f\r]+")
+
+
+def _mark(min_words: int):
+    """Rows ``doc_id, _row, mark, at, windows``: hashes of the neighbouring windows from word ``at`` on that have the mark."""
+    run_words = max(1, min_words // 2)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, data, offsets in words.text_blocks(batch.column("text")):
+                starts, ends, first = words.word_bounds(data, offsets)
+                if len(starts) < min_words:
+                    continue
+                hashes = words.word_hashes(data, starts, ends)
+                runs, windows = words.run_hashes(hashes, run_words), words.run_hashes(hashes, min_words)
+                at = np.arange(len(windows))
+                least = at + np.lib.stride_tricks.sliding_window_view(runs, min_words - run_words + 1).argmin(axis=1)
+                text = np.searchsorted(first, at, side="right") - 1
+                inside = at + min_words <= first[text + 1]
+                at, least, text, windows = at[inside], least[inside], text[inside], windows[inside]
+                if not len(at):
+                    continue
+                new = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
+                rows = pa.array(text[new] + begin)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(rows),
+                        batch.column("_row").take(rows),
+                        pa.array(runs[least[new]].view(np.int64)),
+                        pa.array(at[new] - first[text[new]], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(np.r_[new, len(at)], pa.int32()), pa.array(windows.view(np.int64))),
+                    ],
+                    names=["doc_id", "_row", "mark", "at", "windows"],
+                )
 
-def _runs(lines: list[str], repeated: set[int]) -> Iterator[list[int]]:
-    """Runs of repeated lines, blank lines between them left out."""
-    run: list[int] = []
-    for k, line in enumerate(lines):
-        if k in repeated:
-            run.append(k)
-        elif line.strip() and run:
-            yield run
-            run = []
-    if run:
-        yield run
+    return run
+
+
+def _cut_text(text: str, repeats: np.ndarray, min_words: int) -> tuple[str, list[dict[str, int]], int]:
+    spans = [m.span() for m in _WORD.finditer(text)]
+    depth = np.zeros(len(spans) + 1, dtype=np.int64)
+    np.add.at(depth, repeats, 1)
+    np.add.at(depth, repeats + min_words, -1)
+    gone = (np.cumsum(depth) > 0).tolist()
+    kept, removed, start, word = [], [], 0, 0
+    for line in text.split("\n"):
+        end, first = start + len(line), word
+        while word < len(spans) and spans[word][0] < end:
+            word += 1
+        if word > first and all(gone[first:word]):
+            removed.append({"start": start, "length": len(line)})
+        else:
+            rest, done, k = "", start, first
+            while k < word:
+                if gone[k]:
+                    begin = spans[k][0]
+                    while k < word and gone[k]:
+                        k += 1
+                    stop = spans[k][0] if k < word else end
+                    removed.append({"start": begin, "length": stop - begin})
+                    rest, done = rest + text[done:begin], stop
+                else:
+                    k += 1
+            kept.append(rest + text[done:end])
+        start = end + 1
+    return "\n".join(kept), removed, sum(gone)
 
 
 def _cut(texts: pd.Series, repeats: pd.Series, min_words: int) -> pd.DataFrame:
-    rows = []
-    for text, at in zip(texts, repeats, strict=True):
-        if at is None or text is None:
-            rows.append((text, [], 0))
-            continue
-        lines = text.split("\n")
-        starts = list(accumulate((len(x) + 1 for x in lines), initial=0))
-        gone, n_words = [], 0
-        for run in _runs(lines, set(at)):
-            size = sum(len(lines[k].split()) for k in run)
-            if size >= min_words:
-                gone += run
-                n_words += size
-        out = set(gone)
-        kept = "\n".join(x for k, x in enumerate(lines) if k not in out) if gone else text
-        rows.append((kept, [{"start": starts[k], "length": len(lines[k])} for k in gone], n_words))
+    rows = [(t, [], 0) if t is None or at is None else _cut_text(t, np.asarray(at), min_words) for t, at in zip(texts, repeats, strict=True)]
     return pd.DataFrame(rows, columns=["text", "removed", "n_words_removed"])
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``documents`` with ``text`` cut and new last columns ``removed`` and ``n_words_removed``.
 
-    ``removed`` lists the cut lines as structs ``start, length`` in characters
-    of the original text, in order.  Occurrences rank by ``doc_id``, then by
-    position; the first stays.  Lines are equal when they agree in lower case
-    with white space runs as one space.  Blank lines between repeats belong to
-    the run, but are no passage themselves.  ``min_words`` counts the words of
-    a run of repeated lines.
+    A passage is repeated when ``min_words`` or more neighbouring words occur
+    before, in lower case and whatever the white space between them.
+    Occurrences rank by ``doc_id``, then by position; the first stays, also
+    where a later one would overlap it.  ``removed`` lists what was cut from
+    each line as structs ``start, length`` in characters of the original text,
+    in order.  A line without other words goes with its line break; blank
+    lines stay.
 
     A null or blank text has no passage; rows without ``doc_id`` rank last;
     rows that repeat a ``doc_id`` and text rank alike, so the first of them
@@ -68,18 +112,19 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     """
     documents = documents.drop("removed", "n_words_removed")
     row_key = F.xxhash64("doc_id", "text")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    marked = documents.select("doc_id", row_key.alias("_row"), F.lower("text").alias("text")).mapInArrow(
+        _mark(min_words), f"doc_id {kind}, _row long, mark long, at long, windows array<long>"
+    )
+    often = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    units = marked.join(often, "mark").select("doc_id", "_row", "mark", "at", F.posexplode("windows").alias("k", "window"))
+    units = units.select("doc_id", "_row", "mark", "window", (F.col("at") + F.col("k")).alias("at"))
     # A null doc_id sorts after all others through the leading flag.
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"), "at")
-    units = documents.select(
-        "doc_id",
-        row_key.alias("_row"),
-        F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.lower(F.trim(F.regexp_replace(x, r"\s+", " "))))).alias("at", "line"),
-    ).where("line <> ''")
-    units = units.select("doc_id", "_row", "at", F.unhex(F.md5("line")).alias("digest"))
-    first = units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = units.groupBy("mark", "window").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = (
-        units.join(first, "digest")
-        .where(F.struct("_row", "at") != F.struct("first.row", "first.at"))
+        units.join(first, ["mark", "window"])
+        .where((F.col("_row") != F.col("first.row")) | (F.col("at") >= F.col("first.at") + min_words))
         .groupBy("_row")
         .agg(F.collect_set("at").alias("_repeats"))
     )

@@ -87,3 +87,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``size`` neighbouring words, from the words' hashes."""
+    powers, inverse = _powers(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * inverse[: max(0, len(hashes) - size + 1)])

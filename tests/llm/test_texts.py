@@ -50,6 +50,17 @@ def test_later_copies_of_a_passage_go(make):
     assert remove_repeated_passages(make([])).count() == 0
 
 
+def test_a_passage_inside_longer_lines_goes(make):
+    shared = " ".join(f"w{k}" for k in range(51))
+    rows = [(1, f"one two {shared} three"), (2, f"top\nfour {shared.upper()} five six\nend"), (3, f"seven {shared[:-8]} eight"), (4, "x " * 120)]
+    got = {r["doc_id"]: r for r in remove_repeated_passages(make(rows)).collect()}
+    assert got[1]["text"] == rows[0][1] and got[3]["text"] == rows[2][1]
+    assert got[2]["text"] == "top\nfour five six\nend" and got[2]["n_words_removed"] == 51
+    assert got[2]["removed"] == [(9, len(shared) + 1)]
+    # The first 50 words are the first occurrence and stay.
+    assert got[4]["text"] == "x " * 50 and got[4]["n_words_removed"] == 70
+
+
 def test_each_source_meets_its_target(make):
     rng = random.Random(2)
     rows = [(k, "w " * rng.randrange(60), None, rng.choice(["a", "a", "a", "b", "c", None])) for k in range(400)] + [(900, None, None, "a")]
