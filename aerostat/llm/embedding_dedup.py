@@ -1,13 +1,16 @@
 """Near-duplicate vectors by cosine, compared within the cells of a spherical k-means.
 
 Every vector goes to its few nearest cells, so close neighbours on either side
-of a border still meet.  Cells are cut into blocks, and each pair of blocks is
-one matrix product in one task: memory is bounded however large a cell gets.
-Only counts and a spanning forest of the links leave a task.
+of a border still meet.  Some pairs share no cell even so; all vectors are
+dealt to the cells of new centres until that adds no link.  Cells are cut into
+blocks, and each pair of blocks is one matrix product in one task: memory is
+bounded however large a cell gets.  Only counts and a spanning forest of the
+links leave a task.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -29,9 +32,9 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
+def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 10, seed: int = 5) -> np.ndarray:
     """Unit centres; each moves to the direction of the sum of the rows nearest to it by cosine."""
-    centres = rows[np.random.default_rng(5).permutation(len(rows))[:cells]]
+    centres = rows[np.random.default_rng(seed).permutation(len(rows))[:cells]]
     for _ in range(rounds):
         nearest = (rows @ centres.T).argmax(axis=1)
         sums = np.zeros_like(centres)
@@ -53,15 +56,36 @@ def _compare(least: float):
         first, second, cell = table.column("first")[0].as_py(), table.column("second")[0].as_py(), table.column("cell")[0].as_py()
         if first != second:
             links &= block[:, None] != block[None, :]
-        a, b = np.nonzero(links)
-        shared = (cells[a][:, :, None] == cells[b][:, None, :]).any(axis=2)
-        here = np.where(shared, cells[a], np.iinfo(np.int64).max).min(axis=1) == cell
-        links[a[~here], b[~here]] = False
+        at, k = np.nonzero(cells < cell)
+        order = np.argsort(cells[at, k], kind="stable")
+        for met in np.split(at[order], np.flatnonzero(np.diff(cells[at, k][order])) + 1):
+            links[np.ix_(met, met)] = False
         return pa.table({"node": ids, "n": links @ copies, "root": ids[smallest_linked(links)]})
 
     return run
 
 
+def _links_in_cells(nodes: DataFrame, centres: list[np.ndarray], least: float) -> DataFrame:
+    """Rows ``node, n, root``: links within the cells of the last centres, without pairs that share a cell of earlier ones."""
+    each = min(CELLS_EACH, len(centres[-1]))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _unit(batch.column("embedding"))
+            nearest = [np.argpartition(-(rows @ c.T), each - 1, axis=1)[:, :each] + k * len(c) for k, c in enumerate(centres)]
+            cells = np.concatenate(nearest, axis=1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(cells), pa.list_(pa.int64()))], names=[*batch.schema.names, "cells"])
+
+    placed = nodes.select("node", "copies", "embedding").mapInArrow(assign, "node long, copies long, embedding array<double>, cells array<long>")
+    placed = placed.withColumn("cell", F.explode(F.slice("cells", -each, each)))
+    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    # Each block meets itself and every other block of its cell once.
+    placed = placed.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("*", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")).drop("other", "blocks")
+    return placed.groupBy("cell", "first", "second").applyInArrow(_compare(least), "node long, n long, root long").checkpoint()
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, cell_rows: int = 1000, sample_rows: int = 20_000) -> DataFrame:
     """Rows ``vec_id, n_links, component_id, kept``, one for each row of ``vectors`` (``vec_id, embedding``).
 
@@ -91,22 +115,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, cell_rows: in
     dice = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
     sample = nodes.where(dice < sample_rows / n).select("embedding").toArrow().column("embedding").combine_chunks()
     sample = sample if len(sample) else pa.array([r["embedding"] for r in nodes.select("embedding").take(1)])
-    centres = spherical_kmeans(_unit(sample), max(1, min(n // cell_rows, len(sample) // 20)))
-    each = min(CELLS_EACH, len(centres))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = np.argpartition(-(_unit(batch.column("embedding")) @ centres.T), each - 1, axis=1)[:, :each]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(nearest.astype(np.int64)), pa.list_(pa.int64()))], names=[*batch.schema.names, "cells"])
-
-    placed = nodes.select("node", "copies", "embedding").mapInArrow(assign, "node long, copies long, embedding array<double>, cells array<long>")
-    placed = placed.withColumn("cell", F.explode("cells"))
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    # Each block meets itself and every other block of its cell once.
-    placed = placed.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = placed.select("*", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")).drop("other", "blocks")
-    found = placed.groupBy("cell", "first", "second").applyInArrow(_compare(least), "node long, n long, root long").checkpoint()
+    sample, n_cells = _unit(sample), max(1, min(n // cell_rows, len(sample) // 20))
+    centres, found = [], None
+    for k in itertools.count():
+        centres.append(spherical_kmeans(sample, n_cells, seed=5 + k))
+        more = _links_in_cells(nodes, centres, least)
+        found = more if found is None else found.union(more)
+        # With so few cells every pair has met.
+        if n_cells <= CELLS_EACH or not more.where("n > 0").take(1):
+            break
 
     linked = found.groupBy("node").agg(F.sum("n").alias("n"))
     group = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

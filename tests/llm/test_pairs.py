@@ -90,3 +90,17 @@ def test_vector_links_are_those_of_all_pairs(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_vectors(vectors, cell_rows=60).collect()}
     assert got == {k: (int(linked[k].sum()), want[k], want[k] == k) for k in range(len(rows))} | {k: (0, k, True) for k, _, _ in odd}
     assert near_duplicate_vectors(vectors.where(F.lit(False))).collect() == []
+
+
+def test_vector_links_across_a_hundred_cells(spark):
+    rng = np.random.default_rng(2)
+    one, other = rng.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    both = np.stack([one, 0.905 * one + np.sqrt(1 - 0.905**2) * other], axis=1).reshape(6000, 64)
+    linked = both @ both.T >= 0.9
+    assert linked.sum() == 12000
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(both)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(vectors, cell_rows=60).collect()}
+    assert got == {k: (1, k - k % 2) for k in range(6000)}
