@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.llm.bpe import decode_documents, encode_documents
+from aerostat.llm.clustering import cluster_vectors
 from aerostat.llm.embedding_dedup import near_duplicate_vectors
 from aerostat.llm.language_id import identify_language, train_language_model
 from aerostat.llm.licenses import find_licenses
@@ -98,3 +99,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in every document."""
     return find_licenses(read(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors in 40 clusters, with how tight each cluster is."""
+    return cluster_vectors(read(spark, folder, "embeddings"))
