@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostat.llm.alignment import align_tokens
 from aerostat.llm.bpe import decode_documents, encode_documents
 from aerostat.llm.clustering import cluster_vectors
 from aerostat.llm.embedding_dedup import near_duplicate_vectors
@@ -37,6 +38,13 @@ def read_tokenizer(spark: SparkSession, folder: str | None = None) -> str:
         return file.read()
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document; files from ``$TOKENIZER_DIR``."""
+    files = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(files, "byte_bpe_50k.json"), encoding="utf-8") as first, open(os.path.join(files, "piece_bpe_32k.model"), "rb") as second:
+        return align_tokens(read(spark, folder, "documents"), first.read(), second.read())
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, and which document of each group stays."""
     return near_duplicates(read(spark, folder, "documents"), shingle_words=2)
