@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -25,11 +26,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from aerostat.session import require_checkpoint_dir
 
 #: How the byte-level vocabulary's training split texts into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Longer runs of white space exceed the stack of the quicker encoder, so texts with one go through the other.
+LONGEST_SPACE = 50_000
 #: Characters of text in a block; a longer text is a block of its own.
 BLOCK_CHARACTERS = 2_000_000
 #: A pair is one number: the id of the first vocabulary, and the second's in so many low bits.
@@ -58,7 +62,9 @@ class Aligner:
         vocabulary = json.loads(byte_level)
         special = {x["content"] for x in vocabulary["added_tokens"]}
         ranks = {bytes(map(of.__getitem__, t)): i for t, i in vocabulary["model"]["vocab"].items() if t not in special}
-        self.first = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.quick = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.patient = Tokenizer.from_str(byte_level)
+        self.patient.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.first_bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
@@ -72,12 +78,18 @@ class Aligner:
         # Each id as text, followed by what comes after it within and at the end of its side of a group.
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.size)]
 
+    def encode_bytes(self, text: str) -> list[int]:
+        """The ids of the byte-level vocabulary."""
+        if len(text) > LONGEST_SPACE and any(len(x) > LONGEST_SPACE for x in re.findall(r"\s+", text)):
+            return self.patient.encode(text, add_special_tokens=False).ids
+        return self.quick.encode_ordinary(text)
+
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """The ids of both, or none when either doesn't keep all bytes of a space and the text."""
         if not text:
             return [], []
         whole = f" {text}".encode()
-        ids = self.first.encode_ordinary(f" {text}"), self.second.encode(text)
+        ids = self.encode_bytes(f" {text}"), self.second.encode(text)
         for side, tokens in zip(ids, (self.first_bytes, self.second_bytes), strict=True):
             if b"".join(map(tokens.__getitem__, side)) != whole:
                 return [], []

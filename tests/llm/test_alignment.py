@@ -105,5 +105,13 @@ def test_ids_equal_those_of_the_file_for_every_character(files):
         points = [chr(c) for c in range(start, start + 512) if not 0xD800 <= c < 0xE000]
         texts.append("".join(f"a{c} {c}{c}1" for c in points))
     want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    different = [k for k, t in enumerate(texts) if aligner.first.encode_ordinary(t) != want[k]]
+    different = [k for k, t in enumerate(texts) if aligner.encode_bytes(t) != want[k]]
     assert different == []
+
+
+def test_very_long_runs(files):
+    aligner = Aligner(*files)
+    for text in (" " * 300_000, "a\n" + "\n" * 200_000 + "b", "ab" * 200_000):
+        first, second = aligner.encode(text)
+        cuts = aligner.cuts(first, second)
+        assert first and cuts[0][-1] == len(first) and cuts[1][-1] == len(second)
