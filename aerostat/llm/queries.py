@@ -19,10 +19,14 @@ from aerostat.llm.mixing import mixing_plan
 from aerostat.llm.passage_dedup import remove_repeated_passages
 from aerostat.llm.quality_model import score_quality, text_statistics, train_quality_model
 from aerostat.llm.quality_rules import filter_by_rules
+from aerostat.llm.toxicity import score_toxicity, train_toxicity_model
 
 #: One document in so many is held out from training, by a checksum of its id.
 HELD_OUT = 5
 
+#: For toxicity: the divisor of the checksum, and the remainder that is held out.
+TOXIC_HELD_OUT = (4, 2)
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -112,3 +116,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The vectors in 40 clusters, with how tight each cluster is."""
     return cluster_vectors(read(spark, folder, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from documents that aren't held out."""
+    documents = read(spark, folder, "documents")
+    divisor, remainder = TOXIC_HELD_OUT
+    aside = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == remainder, F.lit(False))
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = train_toxicity_model(documents.where(~aside).select("doc_id", "text").join(labels, "doc_id", "left"))
+    return score_toxicity(documents, model).select(
+        "doc_id", aside.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
+    )
