@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostat.operators import cleaning, geospatial, listing as L, replies, schedule, snapshot_analyses as S, trails
+from aerostat.operators import aircraft, cleaning, geospatial, listing as L, replies, schedule, snapshot_analyses as S, traffic, trails
 from aerostat.session import fresh_folder, work_folder
 from aerostat.sources import read_airlines, read_airports, read_fetches, read_listing, read_snapshots
 from aerostat.sources.tables import read_table
@@ -464,6 +464,84 @@ stream_flight_sessions = _stream("stream_flight_sessions")
 stream_emergency_alerts = _stream("stream_emergency_alerts")
 
 
+def stream_overdue_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed flights that still had no valid reply thirty minutes after their poll."""
+    from aerostat.streaming.overdue import stream_overdue_replies as run
+
+    return run(spark, folder, work_folder(spark, "stream_overdue_replies", folder))
+
+
+# --- traffic and aircraft -----------------------------------------------------------
+
+def reply_asof_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each flight was last seen when its detail reply arrived, and how old that position was."""
+    return traffic.reply_asof_position(read_listing(spark, folder), read_fetches(spark, folder))
+
+
+def peak_airborne_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline, the most flights it had in the air at once, and when."""
+    return traffic.peak_airborne_by_airline(flights(spark, folder))
+
+
+def airport_movements_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The week's departures and arrivals by airport, with subtotals by country and continent and a grand total."""
+    return traffic.airport_movements_rollup(L.airport_daily_movements(read_listing(spark, folder)), read_airports(spark, folder))
+
+
+def departure_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """For every departure, how many other flights left the same airport in the hour before."""
+    return traffic.departure_congestion(flights(spark, folder), read_listing(spark, folder))
+
+
+def aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each aircraft's flights chained in time order, with turnaround times and unseen legs."""
+    return aircraft.aircraft_rotations(read_listing(spark, folder))
+
+
+def aircraft_by_day_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary per airline and day, and answer from these how many aircraft flew in every span of days."""
+    from aerostat.plans.published import write_aircraft_summaries
+
+    return aircraft.aircraft_by_day_span(write_aircraft_summaries(spark, folder, fresh_folder(spark, "published", folder)))
+
+
+# --- published tables -----------------------------------------------------------------
+
+def merge_flight_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one continuous track per flight, with the distance flown so far, and return the tracks."""
+    from aerostat.plans.published import write_tracks
+
+    return write_tracks(spark, folder, fresh_folder(spark, "published", folder))
+
+
+def publish_flight_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the analysts' flight table by day and return it."""
+    from aerostat.plans.published import write_flight_facts
+
+    return write_flight_facts(spark, folder, fresh_folder(spark, "published", folder))
+
+
+def aircraft_register_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the aircraft register and return it."""
+    from aerostat.plans.published import write_aircraft_register
+
+    return write_aircraft_register(spark, folder, fresh_folder(spark, "published", folder))
+
+
+def refresh_airline_reference(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the airline list completed with the airlines that fly but are missing from it, and return it."""
+    from aerostat.plans.published import write_airlines
+
+    return write_airlines(spark, folder, fresh_folder(spark, "published", folder))
+
+
+def archive_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the landed listing and replies by day without copies; returns the rows of each day."""
+    from aerostat.plans.published import write_archives
+
+    return write_archives(spark, folder, fresh_folder(spark, "archive", folder))
+
+
 # --- whole runs -------------------------------------------------------------------
 
 def snapshot_report_run(spark: SparkSession, folder: str) -> DataFrame:
