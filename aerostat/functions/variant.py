@@ -7,7 +7,7 @@ VARIANT keeps the type, and every helper here stays inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON may be surrounded by these white-space characters.
@@ -22,10 +22,14 @@ def _col(c) -> Column:
 def parse(payload) -> Column:
     """The reply text as a VARIANT, or NULL when it is not JSON as a whole.
 
+    An object may repeat a key; its last value counts.  Spark's parser allows
+    that only by a session setting, which is switched on here.
+
     The JSON reader stops after the first value, so anything could follow it.
     The text is therefore read as the first of two array elements; only if
     nothing else follows it, the second is the end mark.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(f',"{_END}"]')))
     # The one-element array names the parsed value, so the text is parsed once.
     return F.get(
@@ -63,14 +67,6 @@ def field(v, key: str) -> Column:
     return F.try_variant_get(_col(v), f"$['{key}']", "variant")
 
 
-def text(v, null_text: str = "None") -> Column:
-    """A VARIANT as text: strings unchanged, other values as JSON text.
-
-    JSON null and an absent value are written as ``null_text``.
-    """
-    return F.coalesce(F.try_variant_get(_col(v), "$", "string"), F.lit(null_text))
-
-
 def _as(v, spark_type: str) -> Column:
     return F.try_variant_get(_col(v), "$", spark_type)
 
@@ -118,7 +114,27 @@ def path_sql(*keys: str) -> str:
 
 
 def text_sql(v: str, path: str, null_text: str = "None") -> str:
-    return f"coalesce(try_variant_get({v}, {path}, 'string'), '{null_text}')"
+    """A JSON value as text.
+
+    Strings stay as they are, and null or an absent value gives ``null_text``.
+    Booleans are 'True' and 'False', whole numbers their digits, and numbers
+    written with a fraction or exponent the shortest decimal with at least one
+    digit after the point.  Arrays and objects are JSON text.
+    """
+    value, kind = f"try_variant_get({v}, {path}, 'string')", f"schema_of_variant(try_variant_get({v}, {path}, 'variant'))"
+    # A fraction of zero is dropped on parsing; whole numbers of so few digits have a type of their own.
+    whole = f"{kind} RLIKE '^DECIMAL[(]1?[0-9],0[)]$'"
+    # Exponents are written out while the decimal type has room for the digits.
+    plain = f"regexp_replace(CAST(try_cast({value} AS DECIMAL(38, 15)) AS STRING), '(?<=[.][0-9]{{1,20}})0+$', '')"
+    written_out = f"{value} LIKE '%E%' AND abs(try_variant_get({v}, {path}, 'double')) BETWEEN 1e-7 AND 1e22"
+    return (
+        f"CASE WHEN try_variant_get({v}, {path}, 'binary') IS NOT NULL THEN {value} "
+        f"WHEN {value} IS NULL THEN '{null_text}' "
+        f"WHEN {kind} = 'BOOLEAN' THEN initcap({value}) "
+        f"WHEN {whole} THEN concat({value}, '.0') "
+        f"WHEN {kind} = 'DOUBLE' AND {written_out} THEN {plain} "
+        f"ELSE {value} END"
+    )
 
 
 def integer_or_zero_sql(v: str, path: str = "'$'") -> str:

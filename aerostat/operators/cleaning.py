@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerostat.functions import variant as V
 from aerostat.functions.text import as_text
 from aerostat.operators.replies import FLIGHT_KEY, chosen_replies, listed_flights
+from aerostat.session import require_checkpoint_dir
 
 # Text keys of a reply that become string columns of the flights table.
 REPLY_TEXT_KEYS = (
@@ -142,51 +143,60 @@ def clean_flight_records(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     return replies.join(_listing_side(listing), FLIGHT_KEY, "inner").select(*FLIGHT_COLUMNS)
 
 
-def time_detail_leaves_sql(depth: int) -> str:
-    """SQL for all leaves in the ``depth`` levels below ``time_details`` as ``array<struct<path, pos, node, text>>``.
+#: Levels below ``time_details`` that one projection walks.
+LEVELS = 6
 
-    Reads columns ``reply`` (VARIANT) and ``payload`` (text).  Objects are
-    walked twice in step: the VARIANT gives each value with its JSON type,
-    and the text, read as a map, gives the keys in the order the payload
-    lists them.  ``pos`` is the list of key positions along the path, so when
-    two paths join to the same name the later one in the payload is the one
-    with the greater ``pos``; only that one is kept.  An empty object yields
-    nothing.
-    """
 
-    def items(text_map: str, value_map: str, path_of, pos_of) -> str:
-        return (
-            f"transform(map_entries({text_map}), (e, i) -> named_struct("
-            f"'path', {path_of('e.key')}, 'pos', {pos_of('i')}, "
-            f"'node', element_at({value_map}, e.key), 'text', e.value))"
-        )
-
-    def is_object(node: str) -> str:
-        return f"coalesce(startswith(schema_of_variant({node}), 'OBJECT'), false)"
-
-    top = items(
-        "from_json(get_json_object(payload, '$.time_details'), 'map<string,string>')",
-        "try_variant_get(reply, '$[\"time_details\"]', 'map<string,variant>')",
-        lambda k: k,
-        lambda i: f"array({i})",
+def _detail_items(text_map: str, value_map: str, path: str, pos: str) -> str:
+    """SQL for the entries of one object as ``array<struct<path, pos, node, text>>``, from its text and its VARIANT read as maps.
+
+    The text gives the keys in the order the payload lists them, the VARIANT
+    gives each value with its JSON type.
+    """
+    return (
+        f"transform(map_entries({text_map}), (e, i) -> named_struct("
+        f"'path', {path}, 'pos', {pos}, 'node', element_at({value_map}, e.key), 'text', e.value))"
     )
-    level = top
-    for _ in range(depth - 1):
-        children = items(
-            "from_json(x.text, 'map<string,string>')",
-            "try_variant_get(x.node, '$', 'map<string,variant>')",
-            lambda k: f"concat(x.path, '_', {k})",
-            lambda i: f"concat(x.pos, array({i}))",
-        )
-        level = f"flatten(transform({level}, x -> CASE WHEN {is_object('x.node')} THEN {children} ELSE array(x) END))"
-    return f"filter({level}, x -> NOT {is_object('x.node')})"
+
+
+def _is_object(node: str) -> str:
+    return f"coalesce(startswith(schema_of_variant({node}), 'OBJECT'), false)"
+
+
+#: SQL for the entries right below ``time_details``, from the columns ``reply`` (VARIANT) and ``payload`` (text).
+TOP_DETAILS_SQL = _detail_items(
+    "from_json(get_json_object(payload, '$.time_details'), 'map<string,string>')",
+    "try_variant_get(reply, '$[\"time_details\"]', 'map<string,variant>')",
+    "e.key", "array(i)",
+)
+
+
+def deeper_details_sql(details: str, levels: int) -> str:
+    """SQL replacing the objects in ``details`` by their entries, ``levels`` times.
+
+    ``pos`` lists the key positions along the path, so of two paths that join
+    to the same name, the one later in the payload has the greater ``pos``.
+    """
+    children = _detail_items("from_json(x.text, 'map<string,string>')", "try_variant_get(x.node, '$', 'map<string,variant>')", "concat(x.path, '_', e.key)", "concat(x.pos, array(i))")
+    for _ in range(levels):
+        details = f"flatten(transform({details}, x -> CASE WHEN {_is_object('x.node')} THEN {children} ELSE array(x) END))"
+    return details
 
 
 def time_detail_depth(fetches: DataFrame) -> int:
-    """At least the number of levels below ``time_details`` in any reply: no object nests deeper than it has braces."""
-    details = F.get_json_object("payload", "$.time_details")
-    braces = F.length(details) - F.length(F.replace(details, F.lit("{"), F.lit("")))
-    return fetches.where("http_status = 200").agg(F.max(braces)).first()[0] or 1
+    """The most objects that lie in each other below ``time_details`` in any reply; braces inside strings don't count."""
+    # Escaped characters go first, so that the next quote always ends the string.
+    text = F.replace(F.replace(F.get_json_object("payload", "$.time_details"), F.lit("\\\\"), F.lit("")), F.lit('\\"'), F.lit(""))
+    braces = F.regexp_replace(F.regexp_replace(text, '"[^"]*"', ""), "[^{}]", "")
+    depth = F.aggregate(
+        F.split(braces, ""),
+        F.struct(F.lit(0).alias("at"), F.lit(0).alias("most")),
+        lambda acc, c: F.struct(
+            (acc.at + F.when(c == "{", 1).when(c == "}", -1).otherwise(0)).alias("at"), F.greatest(acc.most, acc.at + F.when(c == "{", 1).otherwise(0)).alias("most")
+        ),
+        lambda acc: acc.most,
+    )
+    return fetches.where("http_status = 200").agg(F.max(depth)).first()[0] or 1
 
 
 def latest_paths_sql(leaves: str) -> str:
@@ -202,18 +212,22 @@ def time_details_long(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     """
 
     depth = time_detail_depth(fetches)
+    first = min(depth, LEVELS)
 
     def project(reply: Column, payload: Column) -> list[Column]:
-        return [F.expr(time_detail_leaves_sql(depth)).alias("_all_leaves")]
-
-    def latest(df: DataFrame) -> DataFrame:
-        # A projection of its own, so the leaves are built once and only read here.
-        return df.withColumn("_leaves", F.expr(latest_paths_sql("_all_leaves"))).drop("_all_leaves")
+        return [F.expr(deeper_details_sql(TOP_DETAILS_SQL, first - 1)).alias("_details")]
 
     listed = listing.select(*FLIGHT_KEY).distinct()
-    chosen = chosen_replies(fetches, project, latest).join(listed, FLIGHT_KEY, "left_semi")
+    chosen = chosen_replies(fetches, project).join(listed, FLIGHT_KEY, "left_semi").select(*FLIGHT_KEY, "_details")
+    if depth > first:
+        require_checkpoint_dir(fetches.sparkSession)
+    # Deeper replies are rare; each further step starts from a written table, so no plan grows with the depth.
+    for done in range(first, depth, LEVELS):
+        chosen = chosen.checkpoint().withColumn("_details", F.expr(deeper_details_sql("_details", min(LEVELS, depth - done))))
+    # Projections of their own, so the leaves are built once and only read after that.
+    leaves = chosen.withColumn("_all", F.expr(f"filter(_details, x -> NOT {_is_object('x.node')})")).withColumn("_leaves", F.expr(latest_paths_sql("_all")))
     return (
-        chosen.select(*FLIGHT_KEY, F.explode("_leaves").alias("leaf"))
+        leaves.select(*FLIGHT_KEY, F.explode("_leaves").alias("leaf"))
         .select(*FLIGHT_KEY, F.col("leaf.path").alias("path"), V.integer_or_zero(F.col("leaf.node")).alias("value"))
     )
 

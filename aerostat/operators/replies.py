@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerostat.functions import duck
 from aerostat.functions import variant as V
+from aerostat.sources.fetcher import MOST_ATTEMPTS
 
 FLIGHT_KEY = ["snapshot_id", "flight_id"]
 
@@ -131,12 +132,14 @@ def flights_to_refetch(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
-def replay_requests(listing: DataFrame, recorded: DataFrame, most_attempts: int = 5) -> DataFrame:
+def replay_requests(listing: DataFrame, recorded: DataFrame, most_attempts: int = MOST_ATTEMPTS) -> DataFrame:
     """Every request that fetching the listed flights makes against recorded replies, with its outcome.
 
     ``recorded`` has one reply per (snapshot_id, flight_id, attempt), copies
     allowed.  A flight is asked for until its first valid reply, at most
-    ``most_attempts`` times; later recordings are never asked for.
+    ``most_attempts`` times; later recordings are never asked for.  A listed
+    flight without any recording gets one row: its first attempt, with the
+    outcome 'not_recorded'.
     """
     reason = V.reply_reason("http_status", "body", V.parse("body"))
     asked = recorded.where(F.col("attempt") <= most_attempts).select(
@@ -144,11 +147,12 @@ def replay_requests(listing: DataFrame, recorded: DataFrame, most_attempts: int
     )
     first_valid = asked.where("outcome = 'valid'").groupBy(*FLIGHT_KEY).agg(F.min("attempt").alias("_enough"))
     return (
-        asked.dropDuplicates([*FLIGHT_KEY, "attempt"])
-        .join(listing.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY)
+        listing.select(*FLIGHT_KEY).distinct()
+        .join(asked.dropDuplicates([*FLIGHT_KEY, "attempt"]), FLIGHT_KEY, "left")
         .join(first_valid, FLIGHT_KEY, "left")
         .where(F.col("_enough").isNull() | (F.col("attempt") <= F.col("_enough")))
         .drop("_enough")
+        .withColumns({"attempt": F.coalesce("attempt", F.lit(1)), "outcome": F.coalesce("outcome", F.lit("not_recorded"))})
     )
 
 

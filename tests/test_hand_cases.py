@@ -1,12 +1,17 @@
 """Hand-built replies, listing rows and reports with known results."""
 
 import datetime as dt
+import functools
 import json
 
+import pytest
+from pyspark.sql import DataFrame
+
 from aerostat.operators import cleaning, replies
 from aerostat.operators.listing import validate_listing_rows
 from aerostat.plans import report
 from aerostat.session import fresh_folder, work_folder
+from aerostat.sources.fetcher import fetch_details, land_fetches
 from aerostat.sources.tables import FETCHES_SCHEMA, LISTING_SCHEMA
 
 T0 = dt.datetime(2026, 3, 2)
@@ -58,8 +63,9 @@ def test_replay_stops_at_the_first_valid_reply(spark):
     recorded = [(1, "0000000a", k, s, b) for k, s, b in [(1, 503, None), (2, 200, "{}"), (2, 200, "{}"), (3, 200, "{}")]]
     recorded += [(1, "0000000b", k, 429, None) for k in range(1, 8)] + [(1, "0000000d", 1, 200, "{}")]
     table = spark.createDataFrame(recorded, "snapshot_id bigint, flight_id string, attempt int, http_status int, body string")
-    got = replies.replay_requests(listing(spark, ["0000000a", "0000000b"]), table).collect()
-    assert sorted((r["flight_id"][-1], r["attempt"]) for r in got) == [("a", 1), ("a", 2), *[("b", k) for k in range(1, 6)]]
+    got = replies.replay_requests(listing(spark, ["0000000a", "0000000b", "0000000e"]), table).collect()
+    assert sorted((r["flight_id"][-1], r["attempt"]) for r in got) == [("a", 1), ("a", 2), *[("b", k) for k in range(1, 6)], ("e", 1)]
+    assert {r["outcome"] for r in got if r["flight_id"] == "0000000e"} == {"not_recorded"}
 
 
 def test_reports_keep_text_and_order(spark, scratch):
@@ -80,3 +86,57 @@ def test_state_is_found_again_and_results_are_not_overwritten(spark):
         assert work_folder(spark, "state", "x").startswith("/tables/state/")
     finally:
         spark.conf.unset("spark.aerostat.workDir")
+
+
+@pytest.mark.parametrize("levels", [40, 130])
+def test_time_details_of_any_shape(spark, levels):
+    """Braces in a string, many objects side by side, and one reply that nests far deeper than all others."""
+    deep = 7
+    for _ in range(levels):
+        deep = {"k": deep}
+    many = {f"g{k}": {"x": k, "note": '{"' * 400 + "\\"} for k in range(300)}
+    tables = listing(spark, ["0000000a", "0000000b"]), fetches(spark, [json.dumps({"time_details": many})]).union(
+        fetches(spark, [json.dumps({"time_details": {"deep": deep, "e": {}}})], "0000000b").selectExpr("fetch_id + 10", "* except (fetch_id)")
+    )
+    got = {tuple(r)[1:] for r in cleaning.time_details_long(*tables).collect()}
+    want = {("0000000a", f"g{k}_x", k) for k in range(300)} | {("0000000a", f"g{k}_note", 0) for k in range(300)}
+    assert got == want | {("0000000b", "deep" + "_k" * levels, 7)}
+
+
+def test_text_of_other_json_values(spark):
+    values = {
+        '"true"': "true", "true": "True", "false": "False", "null": "None", "12": "12", "-7": "-7", "12345678901234567890": "12345678901234567890",
+        "1.50": "1.5", "1.0": "1.0", "1e3": "1000.0", "1E7": "10000000.0", "25e-5": "0.00025", "123456789.125": "123456789.125", "[1, true]": "[1,true]", '{"b": "x"}': '{"b":"x"}',
+    }
+    ids = [f"{k:08x}" for k in range(len(values))]
+    replies_ = [fetches(spark, [f'{{"airline_name": {v}}}'], i).selectExpr(f"fetch_id + {k} AS fetch_id", "* except (fetch_id)") for k, (i, v) in enumerate(zip(ids, values))]
+    flights = cleaning.clean_flight_records(listing(spark, ids), functools.reduce(DataFrame.union, replies_)).collect()
+    assert {r["flight_id"]: r["airline_name"] for r in flights} == dict(zip(ids, values.values()))
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    body = '{"airline_name": "A", "time_details": {"real": {"departure": 1, "departure": 2}}, "airline_name": "B"}'
+    flight = cleaning.clean_flight_records(listing(spark, ["0000000a"]), fetches(spark, [body])).first()
+    assert (flight["airline_name"], flight["time_details_real_departure"]) == ("B", 2)
+
+
+def test_fetching_asks_until_a_valid_reply(spark, scratch):
+    """A made-up client that fails first, always, or never."""
+
+    def make_client():
+        asked = {}
+
+        def client(flight_id):
+            asked[flight_id] = asked.get(flight_id, 0) + 1
+            if flight_id == "0000000b":
+                raise TimeoutError
+            return (200, "{}") if flight_id == "0000000a" or asked[flight_id] == 3 else (200, "<html>") if asked[flight_id] == 1 else (503, None)
+
+        return client
+
+    listed = listing(spark, ["0000000a", "0000000a", "0000000b", "0000000c"])
+    land_fetches(fetch_details(listed, make_client, concurrency=2, backoff_seconds=0), f"{scratch}/fetched")
+    got = spark.read.parquet(f"{scratch}/fetched").orderBy("flight_id", "fetch_id").collect()
+    assert len({r["fetch_id"] for r in got}) == len(got)
+    asked = {i: [r["http_status"] for r in got if r["flight_id"] == i] for i in ("0000000a", "0000000b", "0000000c")}
+    assert asked == {"0000000a": [200], "0000000b": [None] * 5, "0000000c": [200, 503, 200]}
