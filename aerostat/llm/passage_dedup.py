@@ -2,9 +2,10 @@
 
 A passage is a window of so many neighbouring words, wherever it starts in a
 line.  Each window is marked by the smallest hash among the shorter word runs
-in it, so equal windows have equal marks.  Few marks occur twice; only under
-those are the windows themselves compared.  One aggregation finds each
-window's earliest occurrence, and the words of all later ones are cut out.
+in it, so equal windows have equal marks, and the neighbouring windows with one
+mark form a segment.  One digest per segment is grouped over all documents.
+Where all segments of a mark are equal, the earliest stays and the others go.
+Only marks whose segments differ need their windows compared one by one.
 """
 
 from __future__ import annotations
@@ -19,13 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostat.llm import words
+from aerostat.session import require_checkpoint_dir
 
 _CUT_TYPE = "text string, removed array<struct<start:bigint,length:bigint>>, n_words_removed bigint"
 _WORD = re.compile(r"[^ \t\n\x0B\f\r]+")
 
 
-def _mark(min_words: int):
-    """Rows ``doc_id, _row, mark, at, windows``: hashes of the neighbouring windows from word ``at`` on that have the mark."""
+def _mark(min_words: int, windows: bool = False):
+    """Rows ``doc_id, _row, mark, at, n, digest`` of all segments: first word, number of windows and hash of these.
+
+    With ``windows``, only segments whose mark is in the row's ``marks`` are
+    given, and ``digest`` lists the hashes of their windows.
+    """
     run_words = max(1, min_words // 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,35 +41,40 @@ def _mark(min_words: int):
                 if len(starts) < min_words:
                     continue
                 hashes = words.word_hashes(data, starts, ends)
-                runs, windows = words.run_hashes(hashes, run_words), words.run_hashes(hashes, min_words)
-                at = np.arange(len(windows))
+                runs, whole = words.run_hashes(hashes, run_words), words.run_hashes(hashes, min_words)
+                at = np.arange(len(whole))
                 least = at + np.lib.stride_tricks.sliding_window_view(runs, min_words - run_words + 1).argmin(axis=1)
                 text = np.searchsorted(first, at, side="right") - 1
                 inside = at + min_words <= first[text + 1]
-                at, least, text, windows = at[inside], least[inside], text[inside], windows[inside]
+                at, least, text, whole = at[inside], least[inside], text[inside], whole[inside]
                 if not len(at):
                     continue
                 new = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
+                n, marks = np.diff(np.r_[new, len(at)]), runs[least[new]].view(np.int64)
+                if windows:
+                    lists = pa.ListArray.from_arrays(pa.array(np.r_[new, len(at)], pa.int32()), pa.array(whole.view(np.int64)))
+                    asked = [set(x) for x in batch.column("marks").slice(begin, len(offsets) - 1).to_pylist()]
+                    chosen = np.array([m in asked[t] for m, t in zip(marks.tolist(), text[new].tolist(), strict=True)], dtype=bool)
+                    lists, new, n, marks = lists.filter(pa.array(chosen)), new[chosen], n[chosen], marks[chosen]
+                else:
+                    # The windows' hashes weighed by their place, so that their order counts.
+                    place = np.arange(len(at)) - np.repeat(new, n)
+                    lists = pa.array(np.add.reduceat(whole * words.mix(place.astype(np.uint64) + np.uint64(1)), new).view(np.int64))
                 rows = pa.array(text[new] + begin)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").take(rows),
-                        batch.column("_row").take(rows),
-                        pa.array(runs[least[new]].view(np.int64)),
-                        pa.array(at[new] - first[text[new]], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(np.r_[new, len(at)], pa.int32()), pa.array(windows.view(np.int64))),
-                    ],
-                    names=["doc_id", "_row", "mark", "at", "windows"],
+                    [batch.column("doc_id").take(rows), batch.column("_row").take(rows), pa.array(marks), pa.array(at[new] - first[text[new]], pa.int64()), pa.array(n, pa.int64()), lists],
+                    names=["doc_id", "_row", "mark", "at", "n", "digest"],
                 )
 
     return run
 
 
-def _cut_text(text: str, repeats: np.ndarray, min_words: int) -> tuple[str, list[dict[str, int]], int]:
+def _cut_text(text: str, repeats: list[dict[str, int]], min_words: int) -> tuple[str, list[dict[str, int]], int]:
     spans = [m.span() for m in _WORD.finditer(text)]
     depth = np.zeros(len(spans) + 1, dtype=np.int64)
-    np.add.at(depth, repeats, 1)
-    np.add.at(depth, repeats + min_words, -1)
+    for segment in repeats:
+        depth[segment["at"]] += 1
+        depth[segment["at"] + segment["n"] + min_words - 1] -= 1
     gone = (np.cumsum(depth) > 0).tolist()
     kept, removed, start, word = [], [], 0, 0
     for line in text.split("\n"):
@@ -90,7 +101,7 @@ def _cut_text(text: str, repeats: np.ndarray, min_words: int) -> tuple[str, list
 
 
 def _cut(texts: pd.Series, repeats: pd.Series, min_words: int) -> pd.DataFrame:
-    rows = [(t, [], 0) if t is None or at is None else _cut_text(t, np.asarray(at), min_words) for t, at in zip(texts, repeats, strict=True)]
+    rows = [(t, [], 0) if t is None or at is None else _cut_text(t, at, min_words) for t, at in zip(texts, repeats, strict=True)]
     return pd.DataFrame(rows, columns=["text", "removed", "n_words_removed"])
 
 
@@ -110,30 +121,34 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     keep their passages together.  Existing columns of the new names are
     replaced.  An empty table stays empty.
     """
+    require_checkpoint_dir(documents.sparkSession)
     documents = documents.drop("removed", "n_words_removed")
     row_key = F.xxhash64("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    marked = documents.select("doc_id", row_key.alias("_row"), F.lower("text").alias("text")).mapInArrow(
-        _mark(min_words), f"doc_id {kind}, _row long, mark long, at long, windows array<long>"
-    )
-    often = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    units = marked.join(often, "mark").select("doc_id", "_row", "mark", "at", F.posexplode("windows").alias("k", "window"))
-    units = units.select("doc_id", "_row", "mark", "window", (F.col("at") + F.col("k")).alias("at"))
+    texts = documents.select("doc_id", row_key.alias("_row"), F.lower("text").alias("text"))
+    fields = f"doc_id {kind}, _row long, mark long, at long, n long, digest"
+    segments = texts.mapInArrow(_mark(min_words), f"{fields} long").checkpoint()
     # A null doc_id sorts after all others through the leading flag.
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"), "at")
-    first = units.groupBy("mark", "window").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = (
-        units.join(first, ["mark", "window"])
-        .where((F.col("_row") != F.col("first.row")) | (F.col("at") >= F.col("first.at") + min_words))
-        .groupBy("_row")
-        .agg(F.collect_set("at").alias("_repeats"))
-    )
-    joined = documents.withColumn("_row", row_key).join(repeats, "_row", "left")
+    marks = segments.groupBy("mark").agg(F.min(rank).alias("first"), F.count("*").alias("times"), (F.min("digest") != F.max("digest")).alias("differ"))
+    shared = segments.select("_row", "mark", "at", "n").join(marks.where("times > 1").select("mark", "first", "differ"), "mark")
+    later = (F.col("_row") != F.col("first.row")) | (F.col("at") >= F.col("first.at") + min_words)
+    equal = shared.where(~F.col("differ") & later).select("_row", "at", "n")
+
+    asked = shared.where("differ").groupBy("_row").agg(F.collect_set("mark").alias("marks"))
+    units = texts.join(asked, "_row").select("doc_id", "_row", "text", "marks").mapInArrow(_mark(min_words, windows=True), f"{fields} array<long>").checkpoint()
+    units = units.select("doc_id", "_row", "mark", "at", F.posexplode("digest").alias("k", "window"))
+    units = units.select("doc_id", "_row", "mark", "window", (F.col("at") + F.col("k")).alias("at"))
+    first = units.groupBy("mark", "window").agg(F.min(rank).alias("first"), F.count("*").alias("times")).where("times > 1")
+    single = units.join(first, ["mark", "window"]).where(later).select("_row", "at", F.lit(1).cast("long").alias("n"))
+    repeats = equal.union(single).groupBy("_row").agg(F.collect_set(F.struct("at", "n")).alias("_repeats"))
+    # The document's own columns stay in one struct, so none can clash with the columns used here.
+    joined = documents.select(F.struct("*").alias("document"), row_key.alias("_row")).join(repeats, "_row", "left")
 
     cut = F.pandas_udf(lambda text, at: _cut(text, at, min_words), _CUT_TYPE)
-    joined = joined.withColumn("_cut", cut("text", "_repeats"))
+    joined = joined.withColumn("_cut", cut("document.text", "_repeats"))
     return joined.select(
-        *[F.col("_cut.text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
+        *[F.col("_cut.text") if c == "text" else F.col("document")[c].alias(c) for c in documents.columns],
         "_cut.removed",
         "_cut.n_words_removed",
     )

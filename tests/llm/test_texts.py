@@ -61,6 +61,25 @@ def test_a_passage_inside_longer_lines_goes(make):
     assert got[4]["text"] == "x " * 50 and got[4]["n_words_removed"] == 70
 
 
+def test_repeated_passages_equal_a_plain_search(spark):
+    """Pieces of few words put together at random, so that passages overlap, repeat within a text and differ at their ends."""
+    rng, size = random.Random(8), 6
+    pieces = [[rng.choice("abcdefgh") * rng.randrange(1, 3) for _ in range(rng.randrange(2, 14))] for _ in range(12)]
+    texts = {k: [w for _ in range(rng.randrange(6)) for w in rng.choice(pieces) + rng.choices("xyz", k=rng.randrange(3))] for k in range(150)}
+    seen, gone = {}, {k: set() for k in texts}
+    for k, text in texts.items():
+        for at in range(len(text) - size + 1):
+            first = seen.setdefault(tuple(text[at : at + size]), (k, at))
+            if first[0] != k or at >= first[1] + size:
+                gone[k].update(range(at, at + size))
+    rows = [(k, " ".join(t), "x") for k, t in texts.items()]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, _row string").repartition(4), size)
+    assert got.columns == ["doc_id", "text", "_row", "removed", "n_words_removed"]
+    for r in got.collect():
+        assert r["text"].split() == [w for at, w in enumerate(texts[r["doc_id"]]) if at not in gone[r["doc_id"]]]
+        assert r["n_words_removed"] == len(gone[r["doc_id"]])
+
+
 def test_each_source_meets_its_target(make):
     rng = random.Random(2)
     rows = [(k, "w " * rng.randrange(60), None, rng.choice(["a", "a", "a", "b", "c", None])) for k in range(400)] + [(900, None, None, "a")]
