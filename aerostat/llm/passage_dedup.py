@@ -131,17 +131,24 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     # A null doc_id sorts after all others through the leading flag.
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"), "at")
     marks = segments.groupBy("mark").agg(F.min(rank).alias("first"), F.count("*").alias("times"), (F.min("digest") != F.max("digest")).alias("differ"))
-    shared = segments.select("_row", "mark", "at", "n").join(marks.where("times > 1").select("mark", "first", "differ"), "mark")
     later = (F.col("_row") != F.col("first.row")) | (F.col("at") >= F.col("first.at") + min_words)
-    equal = shared.where(~F.col("differ") & later).select("_row", "at", "n")
-
-    asked = shared.where("differ").groupBy("_row").agg(F.collect_set("mark").alias("marks"))
+    # One row per text: its repeated segments, and the marks under which it has to be looked at closer.
+    shared = (
+        segments.select("_row", "mark", "at", "n")
+        .join(marks.where("times > 1").select("mark", "first", "differ"), "mark")
+        .groupBy("_row")
+        .agg(F.collect_set(F.when(~F.col("differ") & later, F.struct("at", "n"))).alias("equal"), F.collect_set(F.when(F.col("differ"), F.col("mark"))).alias("marks"))
+        .checkpoint()
+    )
+    asked = shared.where(F.size("marks") > 0).select("_row", "marks")
     units = texts.join(asked, "_row").select("doc_id", "_row", "text", "marks").mapInArrow(_mark(min_words, windows=True), f"{fields} array<long>").checkpoint()
     units = units.select("doc_id", "_row", "mark", "at", F.posexplode("digest").alias("k", "window"))
     units = units.select("doc_id", "_row", "mark", "window", (F.col("at") + F.col("k")).alias("at"))
     first = units.groupBy("mark", "window").agg(F.min(rank).alias("first"), F.count("*").alias("times")).where("times > 1")
     single = units.join(first, ["mark", "window"]).where(later).select("_row", "at", F.lit(1).cast("long").alias("n"))
-    repeats = equal.union(single).groupBy("_row").agg(F.collect_set(F.struct("at", "n")).alias("_repeats"))
+    single = single.groupBy("_row").agg(F.collect_set(F.struct("at", "n")).alias("single"))
+    nothing = F.array().cast("array<struct<at:bigint,n:bigint>>")
+    repeats = shared.select("_row", "equal").join(single, "_row", "left").select("_row", F.concat("equal", F.coalesce("single", nothing)).alias("_repeats"))
     # The document's own columns stay in one struct, so none can clash with the columns used here.
     joined = documents.select(F.struct("*").alias("document"), row_key.alias("_row")).join(repeats, "_row", "left")
 
