@@ -127,7 +127,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", row_key.alias("_row"), F.lower("text").alias("text"))
     fields = f"doc_id {kind}, _row long, mark long, at long, n long, digest"
-    segments = texts.mapInArrow(_mark(min_words), f"{fields} long").checkpoint()
+    # Read twice below; marking the texts again costs less than keeping a row for every few words.
+    segments = texts.mapInArrow(_mark(min_words), f"{fields} long")
     # A null doc_id sorts after all others through the leading flag.
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"), "at")
     marks = segments.groupBy("mark").agg(F.min(rank).alias("first"), F.count("*").alias("times"), (F.min("digest") != F.max("digest")).alias("differ"))
