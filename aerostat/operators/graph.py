@@ -36,14 +36,24 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, steps: int = 10) -> DataFrame:
+def _then(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The links that lead over one of ``first`` and then one of ``second``, with their products summed."""
+    on = second.select(F.col("src").alias("_via"), F.col("dst").alias("_to"), F.col("p").alias("_p"))
+    return first.join(on, F.col("dst") == F.col("_via")).groupBy("src", F.col("_to").alias("dst")).agg(F.sum(F.col("p") * F.col("_p")).alias("p"))
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, doublings: int = 2, steps: int = 6) -> DataFrame:
     """Weighted PageRank of the nodes of ``edges`` (columns src, dst, weight), summing to 1.
 
-    Each step sets y(v) = (1 - d)/N + d * sum over u -> v of y(u) w(u,v)/W(u).
+    One step sets y(v) = (1 - d)/N + d * sum over u -> v of y(u) w(u,v)/W(u).
     What dead ends lose would be spread evenly, like the random jumps, so it
     only scales the result, and dividing by the sum at the end restores it.
-    Every ``steps`` steps the ranks are checkpointed and compared with those
-    of the checkpoint before, until the summed change is below ``tol``.
+
+    Most of the time goes into starting Spark jobs, not into a network of some
+    thousand airports.  So the links are first joined with themselves: after
+    two ``doublings`` each covers four flights, and one step does the work of
+    four.  Every ``steps`` steps the ranks are checkpointed and compared with
+    those of the checkpoint before, until the summed change is below ``tol``.
     """
     spark = edges.sparkSession
     require_checkpoint_dir(spark)
@@ -54,15 +64,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, steps:
         return spark.createDataFrame([], "airport_iata string, rank_score double")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     links = edges.join(out_w, "src").select("src", "dst", (damping * F.col("weight") / F.col("_w")).alias("p")).checkpoint()
-    base = (1.0 - damping) / n
-    ranks, change = nodes.select("node", F.lit(base).alias("r")), 1.0
+    # What the random jumps of the steps taken at once add up to.
+    jumps = nodes.select("node", F.lit((1.0 - damping) / n).alias("r"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        flow = ranks.join(links, F.col("node") == F.col("src")).select(F.col("dst").alias("node"), (F.col("r") * F.col("p")).alias("r"))
+        return flow.union(jumps).groupBy("node").agg(F.sum("r").alias("r"))
+
+    for _ in range(doublings):
+        jumps = step(jumps).checkpoint()
+        links = _then(links, links).checkpoint()
+    ranks, change = jumps, 1.0
     while change >= tol:
         before = ranks
         for _ in range(steps):
-            flow = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-                F.sum(F.col("r") * F.col("p")).alias("_in")
-            )
-            ranks = nodes.join(flow, "node", "left").select("node", (F.lit(base) + F.coalesce("_in", F.lit(0.0))).alias("r"))
+            ranks = step(ranks)
         ranks = ranks.checkpoint()
         change = ranks.join(before.withColumnRenamed("r", "prev"), "node").agg(F.sum(F.abs(F.col("r") - F.col("prev")))).first()[0]
     total = ranks.agg(F.sum("r")).first()[0]

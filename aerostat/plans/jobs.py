@@ -521,6 +521,13 @@ def publish_flight_facts(spark: SparkSession, folder: str) -> DataFrame:
     return write_flight_facts(spark, folder, fresh_folder(spark, "published", folder))
 
 
+def infer_unknown_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return each flight's most likely departure airport, learned from flights with a known one."""
+    from aerostat.plans.published import write_inferred_origins
+
+    return write_inferred_origins(spark, folder, fresh_folder(spark, "published", folder))
+
+
 def aircraft_register_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write the aircraft register and return it."""
     from aerostat.plans.published import write_aircraft_register

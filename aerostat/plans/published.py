@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.functions.time import utc_day
-from aerostat.operators import aircraft, cleaning, flight_facts, reference_lists, tracks
+from aerostat.operators import aircraft, cleaning, flight_facts, origins, reference_lists, tracks
 from aerostat.operators.replies import FLIGHT_KEY
 from aerostat.sources import read_airlines, read_airports, read_fetches, read_listing
 
@@ -42,6 +42,12 @@ def write_flight_facts(spark: SparkSession, folder: str, out_dir: str) -> DataFr
     return _written(facts.hint("rebalance", "first_day"), f"{out_dir}/flight_facts", "first_day")
 
 
+def write_inferred_origins(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The departure airport of every flight with a track, also where the listing doesn't know it."""
+    facts, flown = write_flight_facts(spark, folder, out_dir), write_tracks(spark, folder, out_dir)
+    return _written(origins.infer_origins(facts, flown, read_airports(spark, folder)), f"{out_dir}/origins")
+
+
 def write_aircraft_register(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Who flew each aircraft as which type, period by period."""
     return _written(aircraft.aircraft_register_history(read_listing(spark, folder)), f"{out_dir}/register")
