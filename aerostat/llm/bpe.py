@@ -31,17 +31,12 @@ from aerostat.llm.lexicon import Lexicon
 from aerostat.session import require_checkpoint_dir
 
 _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Scripts with characters whose case or accents the tokenizers library and Python treat by different versions of Unicode.
+_VERSIONED = re.compile("[\u07fd\u0860-\u08ff\u09fe\u0c3c\u0d3b\u0d3c\u0eba\u1715\u1ab0-\u1aff\u1c80-\u1c8f\u1dc0-\u1dff\ua7c0-\ua7ff\ua82c\U00010d00-\U0001efff]")
 #: Words outside the lexicon whose ids a worker keeps before it starts anew.
 MEMO_WORDS = 500_000
 
 
-def normalise(text: str) -> str:
-    """Composed letters, plain spaces, lower case letter by letter (so a final sigma stays an ordinary one)."""
-    if text.isascii():
-        return text.lower()
-    return _WIDE_SPACE.sub(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ").lower()
-
-
 class Merges:
     """The merges of a tokenizer file, for single words and for texts with special tokens."""
 
@@ -49,9 +44,18 @@ class Merges:
         spec = json.loads(tokenizer) | {"truncation": None, "padding": None}
         self.texts = Tokenizer.from_str(json.dumps(spec))
         self.words = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "added_tokens": []}))
+        self.normalizer = self.texts.normalizer
         self.special = re.compile("|".join(re.escape(x["content"]) for x in spec["added_tokens"]) or "(?!)")
         self.tokens = [self.texts.id_to_token(i) for i in range(self.texts.get_vocab_size())]
 
+    def normalise(self, text: str) -> str:
+        """Composed letters, plain spaces, lower case letter by letter (so a final sigma stays an ordinary one)."""
+        if text.isascii():
+            return text.lower()
+        if _VERSIONED.search(text):
+            return self.normalizer.normalize_str(text)
+        return _WIDE_SPACE.sub(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ").lower()
+
     def merge(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of normalised words, one after the other, and how many each word has."""
         if not new:
@@ -73,7 +77,7 @@ def frequent_words(documents: DataFrame, size: int) -> list[str]:
 
 def publish_lexicon(spark: SparkSession, merges: Merges, frequent: list[str]) -> str:
     """Compiles the words and their ids into one file that Spark hands to every executor; returns its name."""
-    ordered = sorted({w for x in frequent for w in normalise(x).split()}, key=str.encode)
+    ordered = sorted({w for x in frequent for w in merges.normalise(x).split()}, key=str.encode)
     lexicon = Lexicon.build([w.encode() for w in ordered])
     flat, sizes = merges.merge(ordered)
     offsets = np.cumsum([0, *sizes])
@@ -120,7 +124,7 @@ class Encoder:
         if len(self.memo) > MEMO_WORDS:
             self.forget()
         special = {k for k, t in enumerate(texts) if self.merges.special.search(t)}
-        raw = [b"" if k in special else normalise(t).encode() for k, t in enumerate(texts)]
+        raw = [b"" if k in special else self.merges.normalise(t).encode() for k, t in enumerate(texts)]
         joined, bounds = b"".join(raw), np.cumsum([0, *map(len, raw)])
         data = np.frombuffer(joined, dtype=np.uint8)
         starts, ends, first = words.word_bounds(data, bounds)

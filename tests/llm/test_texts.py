@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from aerostat.llm.bpe import decode_documents, encode_documents
+from aerostat.llm.bpe import Merges, decode_documents, encode_documents
 from aerostat.llm.language_id import identify_language, train_language_model
 from aerostat.llm.lexicon import Lexicon
 from aerostat.llm.licenses import find_licenses
@@ -141,6 +141,17 @@ def test_token_ids_are_those_of_the_tokenizers_library(make):
     assert len(rows) == len(texts) and encode_documents(make([]), spec).count() == 0
 
 
+def test_every_character_is_normalised_as_by_the_tokenizers_library():
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        merges = Merges(file.read())
+    for code in [*range(0xD800), *range(0xE000, 0x110000)]:
+        # Alone, and among accents that compose with a neighbour or change places.
+        text = "{0} É{0} e{0}\u0301 á{0}\u0323".format(chr(code))
+        assert re.split("[\t-\r ]+", merges.normalise(text)) == re.split("[\t-\r ]+", merges.normalizer.normalize_str(text)), hex(code)
+
+
 def plain_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
@@ -184,6 +195,13 @@ def test_rules_and_classifier_tell_noise_from_prose(make):
     assert {r["score"] for r in unlabelled.collect()} == {0.5}
 
 
+def test_a_rule_that_nearly_all_texts_pass_does_not_outvote_another(make):
+    rng = random.Random(12)
+    rows = [(k, re.sub("[0-9]", lambda x: "abcdefghij"[int(x[0])], prose(rng))) for k in range(400)]
+    rows = [(k, text.upper() if k % 5 == 0 else text) for k, text in rows]
+    assert all(r["kept"] == (r["doc_id"] % 5 != 0) for r in filter_by_rules(make(rows)).collect())
+
+
 def test_licence_phrases_and_notices(make):
     texts = ["Under the GNU General\nPublic License, version 3.", "MIT licensed", "mit license; MIT-License! cc BY-NC", "gnu general license", *ODD]
     got = {r["doc_id"]: r for r in find_licenses(make(list(enumerate(texts)))).collect()}
