@@ -212,6 +212,45 @@ def test_licence_phrases_and_notices(make):
     assert got[3]["n_words"] == 3 and find_licenses(make([])).count() == 0
 
 
+HEADERS = {
+    "gpl,gpl-3.0": """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version. */""",
+    "gpl,gpl-2.0": """# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or""",
+    "lgpl,lgpl-2.1": """under the terms of the GNU Lesser General Public License as published by
+the Free Software Foundation; either version 2.1 of the License, or""",
+    "apache,apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.',
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal""",
+    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice""",
+    "mpl,mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "": "This program is free software as published by the Foundation, either version 3 of it; permission is granted to any person.",
+}
+
+
+def test_usual_headers_get_their_labels(make):
+    rows = [(k, f"// Copyright someone\n{text}\nint x;") for k, text in enumerate(HEADERS.values())]
+    got = {r["doc_id"]: r for r in find_licenses(make(rows + list(enumerate(ODD, 100)))).collect()}
+    assert [got[k]["labels"] for k in range(len(rows))] == list(HEADERS)
+    assert got[0]["score"] == got[3]["score"] == got[5]["score"] == 1
+
+
+def test_licence_phrases_equal_a_plain_search(make):
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    rng, parts = random.Random(3), "GNU gnu General general Public public license License apache cc by mit é a9".split()
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "\n", "-", ", ", "_", ""]) for _ in range(rng.randrange(60))) for _ in range(300)]
+    texts += [" ".join([*phrases] * 40), "word " * 40_000 + "MIT License"]
+    for r in find_licenses(make(list(enumerate(texts)))).collect():
+        text = re.sub("[A-Z]", lambda x: x[0].lower(), texts[r["doc_id"]])
+        found = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", text)
+        at = sorted((k, label) for p, label in phrases.items() for k in range(len(found)) if found[k : k + len(p.split())] == p.split())
+        want = (len(found), len(at), at[0][0] if at else None, at[-1][0] if at else None, ",".join(sorted({x for _, x in at})))
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) == want
+
+
 def test_pipeline_runs_on_odd_and_empty_documents(spark, tmp_path, make):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
