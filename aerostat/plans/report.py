@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.operators import cleaning, snapshot_analyses as S
@@ -68,15 +68,17 @@ def write_report(report: dict[str, DataFrame], out_dir: str, parallel: int = 4)
 
     Polls are written by different tasks.  Up to ``parallel`` results are
     written as concurrent Spark jobs.  Returns name, folder and the number of
-    rows read back.
+    rows, counted while they are written.
     """
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, df = item
         path = f"{out_dir.rstrip('/')}/{name}"
         by_poll = df.withColumn("poll", F.col("snapshot_id")).repartition("poll").sortWithinPartitions("poll", *_largest_first(df))
-        by_poll.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("poll").csv(path)
-        return name, path, df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path).count()
+        written = Observation()
+        counted = by_poll.observe(written, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("poll").csv(path)
+        return name, path, written.get["rows"]
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         return list(pool.map(write, report.items()))

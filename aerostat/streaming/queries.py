@@ -24,8 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerostat.functions.text import EMERGENCY_SQUAWKS
 from aerostat.operators import cleaning
-from aerostat.operators.ranking import pick_per_group
-from aerostat.operators.replies import FLIGHT_KEY, parsed_replies, valid_replies
+from aerostat.operators.replies import FLIGHT_KEY, quarantine_bad_fetches, valid_replies
 from aerostat.sources.tables import FETCHES_SCHEMA
 from aerostat.streaming.sinks import AppendLog, KeyedTable
 from aerostat.streaming.sources import stream_table
@@ -216,94 +215,38 @@ def stream_clean_flights(
 ) -> DataFrame:
     """Keep the flights table current as listing rows and replies land, in any order.
 
-    Listing rows and replies share one stream.  Each micro-batch appends the
-    listing keys and the cleaned valid replies to logs, sets invalid replies
-    aside, and recomputes the flights rows of the (snapshot_id, flight_id)
-    keys it touched: the chosen reply (latest fetched_at, then largest
-    fetch_id) joined to the listing row.  A better reply arriving later
-    replaces the row; a listing row arriving after its reply creates it.
+    Listing rows and valid replies meet in the stream's state, which keeps for
+    each (snapshot_id, flight_id) the listing row and the chosen reply (latest
+    fetched_at, then largest fetch_id).  A batch writes the flights it
+    completes or changes and reads nothing that landed earlier: a better reply
+    arriving later replaces the row, a listing row arriving after its reply
+    creates it.  A second stream sets invalid replies aside in ``quarantine``.
     """
-    listing_cols = ["on_ground", "ground_speed", "airline_icao"]
-    lst = stream_table(spark, folder, "flight_listing", files_per_batch).select(
-        F.lit("listing").alias("kind"), *FLIGHT_KEY,
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in FETCHES_SCHEMA.fields if f.name not in FLIGHT_KEY],
-        *listing_cols,
+    fetches = stream_table(spark, folder, "detail_fetches", files_per_batch)
+    bad = quarantine_bad_fetches(fetches)
+    quarantine = AppendLog(f"{state_dir}/quarantine", _schema(bad))
+    aside = _start(bad, f"{state_dir}/set_aside", quarantine.write, "append", trigger, wait=False)
+
+    names = ["aircraft_model", "origin_airport_name", "destination_airport_name"]
+    cleaned = valid_replies(fetches).select(*FLIGHT_KEY, "fetched_at", "fetch_id", *cleaning.reply_columns(F.col("reply"), F.col("payload")))
+    replied = cleaned.select(*FLIGHT_KEY, F.struct("fetched_at", "fetch_id", *names).alias("reply"))
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("None")).alias(c) for c in ("on_ground", "ground_speed", "airline_icao")]
+    listed = stream_table(spark, folder, "flight_listing", files_per_batch).select(*FLIGHT_KEY, F.struct(*texts).alias("listed"))
+    flights = (
+        listed.unionByName(replied, allowMissingColumns=True)
+        .groupBy(*FLIGHT_KEY)
+        .agg(F.max("listed").alias("listed"), F.max("reply").alias("reply"))
+        .where("listed IS NOT NULL AND reply IS NOT NULL")
+        .select(*FLIGHT_KEY, "listed.*", "reply.*")
+        .select(*STREAM_FLIGHT_COLUMNS)
     )
-    rep = stream_table(spark, folder, "detail_fetches", files_per_batch).select(
-        F.lit("reply").alias("kind"), *FLIGHT_KEY,
-        *[F.col(f.name) for f in FETCHES_SCHEMA.fields if f.name not in FLIGHT_KEY],
-        F.lit(None).cast("int").alias("on_ground"), F.lit(None).cast("int").alias("ground_speed"),
-        F.lit(None).cast("string").alias("airline_icao"),
-    )
-    listed = AppendLog(f"{state_dir}/listed", T.StructType([
-        T.StructField("snapshot_id", T.LongType()), T.StructField("flight_id", T.StringType()),
-        T.StructField("on_ground", T.IntegerType()), T.StructField("ground_speed", T.IntegerType()),
-        T.StructField("airline_icao", T.StringType()),
-    ]))
-    quarantine = AppendLog(f"{state_dir}/quarantine", T.StructType([
-        T.StructField("fetch_id", T.LongType()), T.StructField("snapshot_id", T.LongType()),
-        T.StructField("flight_id", T.StringType()), T.StructField("http_status", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-    ]))
-    reply_fields = ["snapshot_id", "flight_id", "fetch_id", "fetched_at", *cleaning.REPLY_TEXT_KEYS,
-                    *cleaning.TIME_COLUMNS, *cleaning.TRAIL_COLUMNS]
-    reply_schema = T.StructType([T.StructField(c, t) for c, t in _reply_types(spark, reply_fields)])
-    replies_log = AppendLog(f"{state_dir}/replies", reply_schema)
-    table = KeyedTable(f"{state_dir}/flights", T.StructType([
-        T.StructField(c, T.LongType() if c in ("snapshot_id", "fetch_id") else T.StringType())
-        for c in STREAM_FLIGHT_COLUMNS
-    ]), FLIGHT_KEY)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        listed.write(batch.where(F.col("kind") == "listing").select(*FLIGHT_KEY, *listing_cols), batch_id)
-        fetched = batch.where(F.col("kind") == "reply").select(*FETCHES_SCHEMA.fieldNames())
-        # Status-200 replies are parsed once; the parse decides both the
-        # quarantine reason and the cleaned columns.
-        parsed = parsed_replies(fetched).persist()
-        failed = fetched.where(F.col("http_status").isNull() | (F.col("http_status") != 200)).select(
-            "fetch_id", "snapshot_id", "flight_id", "http_status",
-            F.when(F.col("http_status").isNull(), F.lit("timeout")).otherwise(F.lit("http_error")).alias("reason"),
-        )
-        unusable = parsed.where(~F.col("_valid")).select(
-            "fetch_id", "snapshot_id", "flight_id", "http_status",
-            F.when(F.col("reply").isNull(), F.lit("not_json")).otherwise(F.lit("not_object")).alias("reason"),
-        )
-        quarantine.write(failed.unionByName(unusable), batch_id)
-        shaped = parsed.where(F.col("_valid")).select(
-            "snapshot_id", "flight_id", "fetch_id", "fetched_at", *cleaning.reply_columns(F.col("reply"), F.col("payload"))
-        )
-        replies_log.write(cleaning.trail_arrays(shaped), batch_id)
-        parsed.unpersist()
-        touched = batch.select(*FLIGHT_KEY).distinct()
-        chosen = pick_per_group(
-            replies_log.read(spark).join(touched, FLIGHT_KEY, "left_semi"),
-            FLIGHT_KEY,
-            [-F.unix_micros("fetched_at"), -F.col("fetch_id")],
-            ["fetch_id", "aircraft_model", "origin_airport_name", "destination_airport_name"],
-        )
-        rows = listed.read(spark).join(touched, FLIGHT_KEY, "left_semi").dropDuplicates(FLIGHT_KEY)
-        rows = rows.select(*FLIGHT_KEY, *[F.coalesce(F.col(c).cast("string"), F.lit("None")).alias(c)
-                                          for c in listing_cols])
-        table.write(chosen.join(rows, FLIGHT_KEY).select(*STREAM_FLIGHT_COLUMNS), batch_id)
-        batch.unpersist()
-
-    _start(lst.unionByName(rep), state_dir, handle, "append", trigger, wait)
+    table = KeyedTable(f"{state_dir}/flights", _schema(flights), FLIGHT_KEY)
+    _start(flights, state_dir, table.write, "update", trigger, wait)
+    if wait:
+        aside.awaitTermination()
     return table.read(spark)
 
 
-def _reply_types(spark: SparkSession, fields: list[str]):
-    probe = spark.createDataFrame([], FETCHES_SCHEMA)
-    shaped = cleaning.trail_arrays(
-        valid_replies(probe).select(
-            "snapshot_id", "flight_id", "fetch_id", "fetched_at",
-            *cleaning.reply_columns(F.col("reply"), F.col("payload")),
-        )
-    )
-    types = {f.name: f.dataType for f in shaped.schema.fields}
-    return [(c, types[c]) for c in fields]
-
-
 LATE_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("flight_id", T.StringType()),

@@ -4,10 +4,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerostat.operators import cleaning, listing as L, replies
 from aerostat.sources import read_fetches, read_listing
 from aerostat.streaming import queries as Q
+from aerostat.streaming.sinks import KeyedTable
 from tests.compare import spark_rows
 
 
@@ -110,6 +112,22 @@ def test_an_alert_is_written_once(spark, scratch):
     assert spark.read.parquet(os.path.join(state, "table")).count() == 1
 
 
+@pytest.mark.parametrize("groups", [False, True])
+def test_a_keyed_table_reads_merged_batches_once(spark, scratch, groups):
+    table = KeyedTable(os.path.join(scratch, "t"), StructType.fromDDL("k long, v long"), ["k"], groups, merge_every=3)
+    want = {}
+    for batch in [0, 1, 2, 2, 3, 4, 5, 5, 6]:  # Two batches are replayed after their merge.
+        rows = [(k, 10 * batch + copy) for k in (batch % 4, 7) for copy in range(1 + groups)]
+        before = sorted(tuple(r) for r in table.read_before(spark, batch).collect())
+        if batch not in want:
+            assert before == (sorted(want[batch - 1]) if batch else [])
+        want[batch] = [r for r in want.get(batch - 1, []) if r[0] not in {k for k, _ in rows}] + rows
+        table.write(spark.createDataFrame(rows, "k long, v long"), batch)
+        assert sorted(tuple(r) for r in table.read(spark).collect()) == sorted(want[batch])
+    files = table.read(spark).inputFiles()
+    assert any("t_merged/batch=000000000005" in f for f in files)
+
+
 def test_late_rows_are_behind_the_watermark(spark, landed, scratch):
     out = Q.stream_late_row_audit(spark, landed, scratch, files_per_batch=1)
     assert out.where("polled_at >= watermark OR late_by_seconds <= 0").count() == 0
