@@ -61,11 +61,19 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the folder's documents; what lies between them goes to the checkpoint folder."""
+    """Applies all stages to the folder's documents.
+
+    What lies between them goes to the checkpoint folder.  Each stage's result
+    is deleted once the next one is written; the last of them stays, since the
+    returned table is read from it.
+    """
     docs, folder = read(spark, sf_dir, "documents"), f"{require_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for k, (_, stage) in enumerate(STAGES):
         docs = stage(spark, docs, sf_dir)
         if k < len(STAGES) - 1:
             docs.write.parquet(f"{folder}/{k}")
             docs = spark.read.schema(docs.schema).parquet(f"{folder}/{k}")
+            if k > 0:
+                done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{k - 1}")
+                done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(done, True)
     return docs
