@@ -155,25 +155,30 @@ def nearest_airport_on_ground(listing: DataFrame, airports: DataFrame, radius_km
 def airborne_proximity_pairs(listing: DataFrame, max_km: float = 9.26, max_feet: int = 1000) -> DataFrame:
     """Per poll, pairs of airborne flights closer than ``max_km`` and ``max_feet``.
 
-    Positions are bucketed per poll into grid cells of edge ``max_km``; one
-    side is copied to the 27 surrounding cells, so only nearby rows are ever
-    compared and the output is exactly the close pairs.  Cells are also cut
-    into altitude bands, which splits the many lost positions at (0, 0); a row
-    is copied to a second band only where its partners may lie in it.
+    Positions are bucketed per poll into grid cells and altitude bands, both
+    four times as wide as the limits.  One side is copied to every cell and
+    band that its partners may lie in, mostly just its own, so only nearby rows
+    are ever compared and the output is exactly the close pairs.  The bands
+    also split the many lost positions at (0, 0).  The copies are more than
+    Spark's size estimate knows of, so they are merged, never broadcast.
     """
     rows = distinct_rows(listing.where(airborne())).select(*KEY, "latitude", "longitude", "altitude")
-    height = 4 * max_feet
-    bands = F.sequence(F.floor((F.col("altitude") - max_feet) / height), F.floor((F.col("altitude") + max_feet) / height))
-    a = _home_cell(rows.withColumn("_band", F.floor(F.col("altitude") / height)), max_km).select(
-        "snapshot_id", "_band", *CELL, F.col("flight_id").alias("flight_id_a"),
+    # A metre more, so that rounding never hides a partner at the edge of a cell.
+    axes = {c: (x, 4 * max_km, max_km + 0.001) for c, x in zip(CELL, unit_vector_km("latitude", "longitude"))}
+    axes["_band"] = (F.col("altitude"), 4 * max_feet, max_feet)
+    a = rows.select(
+        "snapshot_id", *[F.floor(x / width).alias(c) for c, (x, width, _) in axes.items()], F.col("flight_id").alias("flight_id_a"),
         F.col("latitude").alias("lat_a"), F.col("longitude").alias("lng_a"), F.col("altitude").alias("alt_a"),
     )
-    b = _spread_to_neighbours(rows.withColumn("_band", F.explode(bands)), max_km).select(
-        "snapshot_id", "_band", *CELL, F.col("flight_id").alias("flight_id_b"),
+    b = rows
+    for c, (x, width, reach) in axes.items():
+        b = b.withColumn(c, F.explode(F.sequence(F.floor((x - reach) / width), F.floor((x + reach) / width))))
+    b = b.select(
+        "snapshot_id", *axes, F.col("flight_id").alias("flight_id_b"),
         F.col("latitude").alias("lat_b"), F.col("longitude").alias("lng_b"), F.col("altitude").alias("alt_b"),
     )
     pairs = (
-        a.join(b, ["snapshot_id", "_band", *CELL])
+        a.join(b.hint("merge"), ["snapshot_id", *axes])
         .where(F.col("flight_id_a") < F.col("flight_id_b"))
         .select(
             "snapshot_id", "flight_id_a", "flight_id_b",

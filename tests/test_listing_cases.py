@@ -1,10 +1,14 @@
 """Listing analyses on hand-built rows, including odd ones."""
 
 import datetime as dt
+import itertools
+import math
+import random
 
 from pyspark.sql import Row
 
 from aerostat.operators import listing as L
+from aerostat.operators.geospatial import airborne_proximity_pairs
 from aerostat.sources.tables import LISTING_SCHEMA
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -83,3 +87,23 @@ def test_latest_state_prefers_later_poll_time_then_snapshot(spark):
     r = L.upsert_latest_flight_state(df).first()
     assert (r.snapshot_id, r.latitude, r.sightings) == (3, 3.0, 3)
     assert r.first_seen == T0 + dt.timedelta(minutes=1) and r.last_seen == T0 + dt.timedelta(minutes=2)
+
+
+def test_close_pairs_equal_a_plain_search(spark):
+    """Flights crowded around a pole, the date line, (0, 0) and the edges of cells, compared all with all."""
+    rng = random.Random(5)
+    rows = []
+    for k, (lat, lng) in enumerate([(89.99, 0.0), (10.0, 179.99), (0.0, 0.0), (45.0, 45.0)] * 40):
+        lat, lng = min(lat + rng.uniform(-0.1, 0.1), 90.0), lng + rng.uniform(-0.1, 0.1)
+        rows.append(_row(k % 2, f"{k:08d}", latitude=lat, longitude=lng - 360 if lng > 180 else lng, altitude=rng.randrange(-500, 6000)))
+    pairs = airborne_proximity_pairs(_frame(spark, rows))
+    want = set()
+    for a, b in itertools.combinations(rows, 2):
+        p, q = math.radians(a.latitude), math.radians(b.latitude)
+        h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b.longitude - a.longitude) / 2) ** 2
+        if a.snapshot_id == b.snapshot_id and 2 * 6371 * math.asin(math.sqrt(h)) < 9.26 and abs(a.altitude - b.altitude) < 1000:
+            want.add((a.snapshot_id, a.flight_id, b.flight_id))
+    got = [(r.snapshot_id, r.flight_id_a, r.flight_id_b) for r in pairs.collect()]
+    assert len(want) > 100 and sorted(got) == sorted(want)
+    # The copies of a large table don't fit the memory of one process.
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().toString()
