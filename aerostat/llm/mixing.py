@@ -84,6 +84,7 @@ def mixing_plan(
     order.  The document at which the target is reached gives a part of its
     words, so a source's ``taken`` adds up to its target but for rounding.
     ``positions`` (each 0 to 1) tells when its copies are due in training.
+    The rows are range-sorted by the first of them, those not taken last.
 
     ``schedule`` has the columns ``source, start, end``, each source once, with
     positive weights; by default :func:`ranked_schedule`.  Null is a source
@@ -123,7 +124,8 @@ def mixing_plan(
         return training_position(F.least(given / F.col("target"), F.lit(1.0)), F.col("start"), F.col("end"))
 
     positions = F.when(copies > 0, F.transform(F.sequence(F.lit(1).cast("long"), copies.cast("long")), due)).otherwise(F.array())
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), positions.alias("positions"))
+    plan = placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), positions.alias("positions"))
+    return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def mix_sources(documents: DataFrame, schedule: DataFrame | None = None, total_share: float = 1.5, most_epochs: float = 2.0) -> DataFrame:

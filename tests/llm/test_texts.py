@@ -90,6 +90,9 @@ def test_each_source_meets_its_target(make):
         target[r["source"]], size[r["source"]] = r["target"], r["source_size"]
         assert 0 <= r["taken"] <= 2 * r["size"] and len(r["positions"]) == -(-r["taken"] // max(r["size"], 1))
         assert all(0 <= p <= 1 for p in r["positions"])
+    # In training order, documents that aren't taken last.
+    due = [r["positions"][0] if r["positions"] else 2 for r in plan]
+    assert due == sorted(due) and 2 in due
     assert abs(sum(target.values()) - 1.5 * total) < 1e-6 * total
     assert all(abs(taken[s] - target[s]) <= 1 and target[s] <= 2 * size[s] for s in target)
     assert sorted(plan) == sorted(mixing_plan(make(rows[::-1])).collect())
