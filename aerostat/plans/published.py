@@ -31,20 +31,33 @@ def write_tracks(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     return _written(tracks.merge_flight_tracks(flights), f"{out_dir}/tracks")
 
 
+def _write_flights(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The cleaned flights, written once for all tables that are made from them."""
+    return _written(cleaning.clean_flight_records(read_listing(spark, folder), read_fetches(spark, folder)), f"{out_dir}/flights")
+
+
+def _write_facts(spark: SparkSession, folder: str, out_dir: str, flights: DataFrame, flown: DataFrame) -> DataFrame:
+    facts = flight_facts.flight_facts(read_listing(spark, folder), flights, flown, read_airlines(spark, folder), read_airports(spark, folder))
+    return _written(facts.hint("rebalance", "first_day"), f"{out_dir}/flight_facts", "first_day")
+
+
 def write_flight_facts(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """One row per flight, in a folder for each day on which flights were first seen.
 
     The cleaned flights are written once and feed both the tracks and the times.
     """
-    listing = read_listing(spark, folder)
-    flights = _written(cleaning.clean_flight_records(listing, read_fetches(spark, folder)), f"{out_dir}/flights")
-    facts = flight_facts.flight_facts(listing, flights, tracks.merge_flight_tracks(flights), read_airlines(spark, folder), read_airports(spark, folder))
-    return _written(facts.hint("rebalance", "first_day"), f"{out_dir}/flight_facts", "first_day")
+    flights = _write_flights(spark, folder, out_dir)
+    return _write_facts(spark, folder, out_dir, flights, tracks.merge_flight_tracks(flights))
 
 
 def write_inferred_origins(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """The departure airport of every flight with a track, also where the listing doesn't know it."""
-    facts, flown = write_flight_facts(spark, folder, out_dir), write_tracks(spark, folder, out_dir)
+    """The departure airport of every flight with a track, also where the listing doesn't know it.
+
+    The flight table and the guesses read the same written tracks.
+    """
+    flights = _write_flights(spark, folder, out_dir)
+    flown = _written(tracks.merge_flight_tracks(flights), f"{out_dir}/tracks")
+    facts = _write_facts(spark, folder, out_dir, flights, flown)
     return _written(origins.infer_origins(facts, flown, read_airports(spark, folder)), f"{out_dir}/origins")
 
 

@@ -1,5 +1,7 @@
 """Guessed departure airports against the airport nearest to the start of the track."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from aerostat.operators.origins import infer_origins, nearest_airports
 from aerostat.plans import published
 from aerostat.plans.jobs import infer_unknown_origins
 from aerostat.sources import read_airports
+from aerostat.sources.tables import SCHEMAS
 
 
 def km(a, b):
@@ -49,3 +52,25 @@ def test_nearest_airports_in_order(spark):
     airports = spark.createDataFrame([("A", 0.0, 179.0), ("B", 0.0, -178.5), ("C", 0.0, 170.0)], "airport_iata string, latitude double, longitude double")
     near = nearest_airports(spark.createDataFrame([(0.0, 179.9)], "lat double, lng double"), airports, 2).first()["near"]
     assert [x["airport_iata"] for x in near] == ["A", "B"]
+
+
+def test_replies_are_cleaned_and_tracks_merged_once(spark, scratch, monkeypatch):
+    """One flight, first seen near A, with a made-up reply."""
+    at = dt.datetime(2026, 3, 2, 10)
+    reply = '{"trail": [{"lat": 1.0, "lng": 1.1, "ts": 200}, {"lat": 1.0, "lng": 1.0, "ts": 100}]}'
+    rows = {
+        "flight_listing": [{"snapshot_id": 1, "flight_id": "0000000a", "polled_at": at, "airline_icao": "X"}],
+        "detail_fetches": [{"fetch_id": 1, "snapshot_id": 1, "flight_id": "0000000a", "fetched_at": at, "http_status": 200, "payload": reply}],
+        "airports": [{"airport_iata": c, "airport_name": c, "country_code": c, "latitude": x, "longitude": x} for c, x in (("A", 1.0), ("B", 9.0))],
+        "airlines": [],
+    }
+    for name, table in rows.items():
+        whole = [{f: row.get(f) for f in SCHEMAS[name].names} for row in table]
+        spark.createDataFrame(whole, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    calls = []
+    for module, name in ((published.cleaning, "clean_flight_records"), (published.tracks, "merge_flight_tracks")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *tables, step=step, name=name: calls.append(name) or step(*tables))
+    got = published.write_inferred_origins(spark, scratch, f"{scratch}/out").collect()
+    assert [tuple(r) for r in got] == [("0000000a", None, False, "A")]
+    assert calls == ["clean_flight_records", "merge_flight_tracks"]
