@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostat.operators import cleaning, snapshot_analyses as S
@@ -63,35 +63,36 @@ def _largest_first(df: DataFrame) -> list[Column]:
     return [*[F.desc(c) for c in numbers[-1:]], *df.columns]
 
 
-def write_report(report: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> list[tuple[str, str, int]]:
+def write_report(report: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> list[tuple[str, str, int, int]]:
     """Write every result below ``out_dir/<name>/`` as one headed CSV file per poll, largest values first (overwriting).
 
-    Polls are written by different tasks.  Up to ``parallel`` results are
-    written as concurrent Spark jobs.  Returns name, folder and the number of
-    rows, counted while they are written.
+    Polls are dealt in ranges over as many tasks as the session shuffles with:
+    creating the files takes longer than filling them, so a task's share is
+    not judged by its bytes.  Up to ``parallel`` results are written as concurrent Spark
+    jobs.  Returns name, folder and the numbers of rows and files, counted
+    while they are written.
     """
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int, int]:
         name, df = item
         path = f"{out_dir.rstrip('/')}/{name}"
-        by_poll = df.withColumn("poll", F.col("snapshot_id")).repartition("poll").sortWithinPartitions("poll", *_largest_first(df))
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = df.withColumn("poll", F.col("snapshot_id")).repartitionByRange(tasks, "poll")
+        # Each poll's first row opens its file.
+        place = F.row_number().over(Window.partitionBy("poll").orderBy(*_largest_first(df)))
+        by_poll = dealt.withColumn("_place", place).sortWithinPartitions("poll", *_largest_first(df))
         written = Observation()
-        counted = by_poll.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("poll").csv(path)
-        return name, path, written.get["rows"]
+        counted = by_poll.observe(written, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_place") == 1).alias("files"))
+        counted.drop("_place").write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("poll").csv(path)
+        return name, path, written.get["rows"], written.get["files"]
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         return list(pool.map(write, report.items()))
 
 
-def read_report_summary(spark: SparkSession, written: list[tuple[str, str, int]]) -> DataFrame:
+def read_report_summary(spark: SparkSession, written: list[tuple[str, str, int, int]]) -> DataFrame:
     """One row per written report: name, folder, rows and CSV files."""
-    names = spark.createDataFrame(written, "report string, path string, rows bigint")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-    files = found.load([p for _, p, _ in written]).select(F.regexp_extract("path", r"/([^/]+)/poll=[^/]+/[^/]+$", 1).alias("report"))
-    return names.join(files.groupBy("report").agg(F.count("*").alias("files")), "report", "left").select(
-        "report", "path", "rows", F.coalesce("files", F.lit(0)).alias("files")
-    )
+    return spark.createDataFrame(written, "report string, path string, rows bigint, files bigint")
 
 
 def export_report_csv(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:

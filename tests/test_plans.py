@@ -95,3 +95,12 @@ def test_landing_writes_rejects_apart_from_accepted(spark, odd, scratch):
     keys = listing.select("snapshot_id", "flight_id").distinct().count()
     assert accepted.count() + rejected.select("snapshot_id", "flight_id").distinct().count() == keys
     assert accepted.join(rejected, ["snapshot_id", "flight_id"]).count() == 0
+
+
+def test_report_files_are_written_by_several_tasks(spark, scratch):
+    """Small polls too: creating a file for each takes longer than filling it."""
+    counts = spark.range(80).selectExpr("id % 40 AS snapshot_id", "id AS count")
+    summary = report.read_report_summary(spark, report.write_report({"counts": counts}, scratch)).first()
+    files = glob.glob(os.path.join(scratch, "counts", "poll=*", "part-*.csv"))
+    assert (summary.rows, summary.files) == (80, 40) and len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 4
