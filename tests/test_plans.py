@@ -104,3 +104,12 @@ def test_report_files_are_written_by_several_tasks(spark, scratch):
     files = glob.glob(os.path.join(scratch, "counts", "poll=*", "part-*.csv"))
     assert (summary.rows, summary.files) == (80, 40) and len(files) == 40
     assert len({os.path.basename(f).split("-")[1] for f in files}) > 4
+
+
+def test_report_files_have_no_checksum_files_beside_them(spark, scratch):
+    """Each would cost as much time as the report file itself."""
+    counts = spark.range(6).selectExpr("id % 3 AS snapshot_id", "id AS count")
+    for _ in range(2):
+        report.write_report({"counts": counts}, scratch)
+    names = sorted(name for _, _, files in os.walk(scratch) for name in files)
+    assert names[0] == "_SUCCESS" and len(names) == 4 and all(n.endswith(".csv") for n in names[1:])
