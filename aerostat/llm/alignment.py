@@ -16,8 +16,7 @@ import functools
 import hashlib
 import json
 import re
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,17 +65,18 @@ class Aligner:
         self.patient = Tokenizer.from_str(byte_level)
         self.patient.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        first_bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
-            self.first_bytes[i] = token
+            first_bytes[i] = token
         ids = range(self.second.get_piece_size())
-        self.second_bytes = [
+        second_bytes = [
             bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i in ids for p in [self.second.id_to_piece(i)]
         ]
-        self.lengths = [list(map(len, x)) for x in (self.first_bytes, self.second_bytes)]
-        self.size = max(len(self.first_bytes), len(self.second_bytes))
+        self.token_bytes = [pa.array(x, pa.large_binary()) for x in (first_bytes, second_bytes)]
+        self.lengths = [np.array(list(map(len, x))) for x in (first_bytes, second_bytes)]
+        self.size = max(len(first_bytes), len(second_bytes))
         # Each id as text, followed by what comes after it within and at the end of its side of a group.
-        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.size)]
+        self.written = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(self.size)], pa.large_binary())
 
     def encode_bytes(self, text: str) -> list[int]:
         """The ids of the byte-level vocabulary."""
@@ -88,20 +88,21 @@ class Aligner:
         """The ids of both, or none when either doesn't keep all bytes of a space and the text."""
         if not text:
             return [], []
-        whole = f" {text}".encode()
+        whole = pa.py_buffer(f" {text}".encode())
         ids = self.encode_bytes(f" {text}"), self.second.encode(text)
-        for side, tokens in zip(ids, (self.first_bytes, self.second_bytes), strict=True):
-            if b"".join(map(tokens.__getitem__, side)) != whole:
+        for side, tokens in zip(ids, self.token_bytes, strict=True):
+            if not _joined(tokens, np.array(side, dtype=np.int64)).equals(whole):
                 return [], []
         return ids
 
-    def cuts(self, first: list[int], second: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def cuts(self, first: Sequence[int], second: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """How many tokens of each side lie before every common end, in order."""
-        before = [dict(zip(accumulate(map(n.__getitem__, ids)), range(1, len(ids) + 1))) for ids, n in zip((first, second), self.lengths, strict=True)]
-        common = sorted(before[0].keys() & before[1].keys())
-        return tuple(np.array(list(map(b.__getitem__, common)), dtype=np.int64) for b in before)
+        ends = [np.cumsum(n[np.asarray(ids, dtype=np.int64)]) for ids, n in zip((first, second), self.lengths, strict=True)]
+        is_end = np.zeros((2, max(ends[0][-1], ends[1][-1]) + 1), dtype=bool)
+        is_end[0, ends[0]] = is_end[1, ends[1]] = True
+        return np.flatnonzero(is_end[1, ends[0]]) + 1, np.flatnonzero(is_end[0, ends[1]]) + 1
 
-    def groups_text(self, first: np.ndarray, second: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> str:
+    def groups_text(self, first: np.ndarray, second: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> pa.Buffer:
         """The groups as ``a1,a2|b1;a3|b2``."""
         sizes = [np.diff(c, prepend=0) for c in cuts]
         codes = np.empty(len(first) + len(second), dtype=np.int64)
@@ -111,7 +112,8 @@ class Aligner:
             last = np.zeros(len(ids), dtype=np.int64)
             last[np.cumsum(size) - 1] = mark * self.size
             codes[at] = ids + last
-        return "".join(map(self.written.__getitem__, codes.tolist()))[:-1]
+        text = _joined(self.written, codes)
+        return text.slice(0, text.size - 1)
 
 
 def linked_pairs(first: np.ndarray, second: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +135,13 @@ def linked_pairs(first: np.ndarray, second: np.ndarray, cuts: tuple[np.ndarray,
     return pairs, np.bincount(which, np.concatenate(times), len(pairs)).astype(np.int64)
 
 
+def _joined(table: pa.Array, ids: np.ndarray) -> pa.Buffer:
+    """The bytes of the entries ``ids`` of ``table``, one after the other."""
+    taken = table.take(pa.array(ids))
+    ends = np.frombuffer(taken.buffers()[1], dtype=np.int64)
+    return taken.buffers()[2].slice(0, int(ends[len(ids)]))
+
+
 @functools.lru_cache(maxsize=1)
 def _aligner(byte_level: str, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
@@ -149,13 +158,13 @@ def _align_block(aligner: Aligner, ids: pa.Array, texts: list[str | None]) -> di
             pairs.append(np.zeros(0, np.int64))
             times.append(np.zeros(0, np.int64))
             continue
-        cuts = aligner.cuts(first, second)
         first, second = np.array(first, dtype=np.int64), np.array(second, dtype=np.int64)
+        cuts = aligner.cuts(first, second)
         found, often = linked_pairs(first, second, cuts)
         pairs.append(found)
         times.append(often)
         counts.append((len(first), len(second), len(cuts[0]), int(often.sum())))
-        digests.append(hashlib.sha256(aligner.groups_text(first, second, cuts).encode()).hexdigest())
+        digests.append(hashlib.sha256(aligner.groups_text(first, second, cuts)).hexdigest())
     distinct, which, documents = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
     bounds = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int64())
     lists = [pa.LargeListArray.from_arrays(bounds, pa.array(x, pa.int64())) for x in (which, np.concatenate(times))]

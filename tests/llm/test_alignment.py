@@ -5,6 +5,8 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -115,3 +117,10 @@ def test_very_long_runs(files):
         first, second = aligner.encode(text)
         cuts = aligner.cuts(first, second)
         assert first and cuts[0][-1] == len(first) and cuts[1][-1] == len(second)
+
+
+def test_bytes_of_taken_tokens():
+    table = pa.array([b"", b"a", b" bc", "é".encode()], pa.large_binary())
+    for ids in ([], [0], [2], [3, 0, 2, 2, 1]):
+        joined = alignment._joined(table, np.array(ids, dtype=np.int64))
+        assert joined.to_pybytes() == b"".join(table[i].as_py() for i in ids)
